@@ -23,6 +23,7 @@ from ridebuckets.sources.parquet_sink import write_report
 from ridebuckets.sources.scratch import fresh_dir
 from ridebuckets.sources.trip_csv import csv_scan as _csv_scan
 from ridebuckets.sources.trip_csv import ingest
+from ridebuckets.streaming import feed as feed_streams
 
 
 # --- reports over the typed trips -------------------------------------------
@@ -205,3 +206,26 @@ def passenger_profile_preview_job(spark: SparkSession, folder: str, **kw) -> Dat
 def monthly_share_reports_job(spark: SparkSession, folder: str, **kw) -> DataFrame:
     """Daily shares per month from the CSV files, each month in its own folder."""
     return jobs.monthly_share_reports_job(spark, tables.trip_csv(spark, folder), **kw)
+
+
+# --- the trip feed, as a stream -----------------------------------------------
+
+
+def feed_dedup_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """Each trip of the feed once, with its first message, appended as it arrives."""
+    return feed_streams.feed_dedup(spark, tables.table_path(folder, "trip_feed"), **kw)
+
+
+def daily_share_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """Daily shares kept current over the feed, each trip counted once."""
+    return feed_streams.daily_shares_from_feed(spark, tables.table_path(folder, "trip_feed"), **kw)
+
+
+def daily_extremes_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """Daily shares and bucket extremes kept current over the feed."""
+    return feed_streams.daily_shares_from_feed(spark, tables.table_path(folder, "trip_feed"), extremes=True, **kw)
+
+
+def daily_count_extremes_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """Trips and extremes per (day, passenger count) kept current over the feed."""
+    return feed_streams.daily_count_extremes_from_feed(spark, tables.table_path(folder, "trip_feed"), **kw)

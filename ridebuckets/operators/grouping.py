@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, FloatType
+from pyspark.sql.types import DecimalType, DoubleType, FloatType, StringType
 
-from ridebuckets.functions.days import within_days
+from ridebuckets.functions.days import wallclock, within_days
 
 
 def _keys(keys) -> list[str]:
@@ -25,8 +25,12 @@ def trips_in_window(
     """Keep trips whose pickup day is in ``[start, end]`` and add that day.
 
     NULL pickup times never pass. The predicate reaches the Parquet scan as
-    a timestamp range, so row groups outside the window are skipped.
+    a timestamp range, so row groups outside the window are skipped. A
+    text time column is first read as ``yyyy-MM-dd HH:mm:ss`` wall-clock
+    time; other text gives NULL and drops out.
     """
+    if isinstance(trips.schema[ts].dataType, StringType):
+        trips = trips.withColumn(ts, wallclock(ts))
     return trips.filter(within_days(ts, start, end)).withColumn(day, F.to_date(F.col(ts)))
 
 

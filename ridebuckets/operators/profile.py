@@ -14,8 +14,9 @@ one row per (key, category) and task is shuffled and a hot key cannot
 skew it. The second spreads those few rows into bucket columns with
 conditional aggregates. The alternative, one pass of conditional
 aggregates over the raw rows, evaluates three expressions per bucket for
-every input row; the long form is cheaper per row and its cost does not
-grow with the number of buckets.
+every input row; the long form is cheaper per row once extremes are
+wanted, and its cost does not grow with the number of buckets. Shares
+alone over the six fixed buckets are cheapest as one pass of ``count_if``.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ from ridebuckets.functions.shares import cast_decimal, pct, percent_of_total, ro
 
 EXTREMES = (None, "true", "summed")
 
+# Share-only profiles with at most this many buckets aggregate in one pass.
+DIRECT_BUCKET_LIMIT = 8
+
 
 @dataclass(frozen=True)
 class ProfileSpec:
@@ -131,6 +135,39 @@ def spread_buckets(
     return summary.groupBy(*keys).agg(*aggs)
 
 
+def spread_rows(
+    df: DataFrame,
+    keys,
+    category: str,
+    measure: str | None,
+    buckets,
+    extremes: str | None,
+    with_category_sum: bool = False,
+    with_max_category: bool = False,
+) -> DataFrame:
+    """The same columns as :func:`spread_buckets`, in one pass over raw rows.
+
+    Conditional aggregates over the rows themselves: one aggregation
+    instead of two, which is what a streaming query allows. Summed
+    extremes need the per-count extremes first and are not available here.
+    """
+    if extremes == "summed":
+        raise ValueError("summed extremes need the long summary; use spread_buckets")
+    c = F.col(category)
+    aggs: list[Column] = []
+    for i, b in enumerate(buckets):
+        p = b.predicate(c)
+        aggs.append(F.count_if(p).alias(f"_n{i}"))
+        if extremes == "true":
+            aggs.append(F.max(F.when(p, F.col(measure))).alias(f"_mx{i}"))
+            aggs.append(F.min(F.when(p, F.col(measure))).alias(f"_mn{i}"))
+    if with_category_sum:
+        aggs.append(F.sum(c).alias("_catsum"))
+    if with_max_category:
+        aggs.append(F.max(c).alias("_maxcat"))
+    return df.groupBy(*keys).agg(*aggs)
+
+
 def shape_profile(spread: DataFrame, keys, spec: ProfileSpec) -> DataFrame:
     """Final projection: shares and extremes under the report's names."""
     counts = []
@@ -163,6 +200,7 @@ def bucket_profile(
     category: str = "passenger_count",
     measure: str = "total_amount",
     max_allowed: int | None = None,
+    strategy: str = "auto",
 ) -> DataFrame:
     """Per key, each bucket's share (and extremes) as one wide row.
 
@@ -170,18 +208,24 @@ def bucket_profile(
     With ``max_allowed``, a group holding a count above it fails the job
     with an error naming the limit and the count found; the check rides in
     the same aggregation, so it costs no extra scan.
+
+    ``strategy`` is "long" (aggregate by key and category, then spread the
+    few resulting rows), "direct" (one pass of conditional aggregates, as
+    streaming queries need) or "auto": direct for shares alone over a few
+    buckets, where one ``count_if`` per bucket is cheaper than a second
+    aggregation, and long as soon as extremes are wanted.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    summary = long_summary(df, keys, category, measure if spec.extremes else None)
-    spread = spread_buckets(
-        summary,
-        keys,
-        category,
-        spec.buckets,
-        spec.extremes,
-        with_category_sum=spec.divisor == "category_sum",
-        with_max_category=max_allowed is not None,
-    )
+    if strategy == "auto":
+        strategy = "direct" if (spec.extremes is None and len(spec.buckets) <= DIRECT_BUCKET_LIMIT) else "long"
+    extra = dict(with_category_sum=spec.divisor == "category_sum", with_max_category=max_allowed is not None)
+    if strategy == "direct" and spec.extremes != "summed":
+        spread = spread_rows(df, keys, category, measure, spec.buckets, spec.extremes, **extra)
+    elif strategy in ("long", "direct"):
+        summary = long_summary(df, keys, category, measure if spec.extremes else None)
+        spread = spread_buckets(summary, keys, category, spec.buckets, spec.extremes, **extra)
+    else:
+        raise ValueError("strategy must be 'long' or 'direct'")
     if max_allowed is not None:
         spread = spread.filter(
             F.when(

@@ -190,14 +190,14 @@ def classify_lines(
     return data.select(*keep, *values, reason.alias("reason"), n_fields.alias("_n_fields"))
 
 
-def text_lines(text: DataFrame) -> DataFrame:
+def text_lines(text: DataFrame, file_col: str = "_metadata.file_path") -> DataFrame:
     """Lines of real CSV files read with the text source, as (file_name, line_no, line).
 
     The text source knows no line numbers, so ``line_no`` is NULL and each
     file's header is recognised by its content (see :func:`file_headers`).
     """
     return text.select(
-        F.col("_metadata.file_path").alias("file_name"),
+        F.col(file_col).alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("value").alias("line"),
     )
