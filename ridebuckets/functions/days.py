@@ -60,8 +60,16 @@ def pickup_day(ts: str | Column = "tpep_pickup_datetime") -> Column:
 
 
 def pickup_hour(ts: str | Column = "tpep_pickup_datetime") -> Column:
-    """Pickup time truncated to the start of its hour, named ``hour``."""
-    return F.date_trunc("hour", _col(ts)).alias("hour")
+    """Pickup time truncated to the start of its hour, named ``hour``.
+
+    Built from the wall-clock fields rather than ``date_trunc``, which
+    returns a zoned timestamp and would shift hours around a daylight
+    saving change in the session zone.
+    """
+    c = _col(ts)
+    return F.make_timestamp_ntz(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0)
+    ).alias("hour")
 
 
 def pickup_month(ts: str | Column = "tpep_pickup_datetime") -> Column:
