@@ -22,7 +22,7 @@ from ridebuckets.sources import tables
 from ridebuckets.sources.parquet_sink import write_report
 from ridebuckets.sources.scratch import fresh_dir
 from ridebuckets.sources.trip_csv import csv_scan as _csv_scan
-from ridebuckets.sources.trip_csv import ingest
+from ridebuckets.sources.trip_csv import ingest, read_ingest, write_ingest
 from ridebuckets.streaming import feed as feed_streams
 
 
@@ -153,14 +153,13 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 def trip_csv_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Accepted CSV lines as a typed trips table; quarantined lines go beside it.
 
-    Writes ``<output>/trips`` and ``<output>/quarantine`` as Parquet and
-    returns the accepted rows read back.
+    Types every line once and writes ``<output>/status=accepted`` (the
+    trips) and ``<output>/status=quarantined`` (the lines set aside, with
+    their reason) as Parquet; returns the accepted rows read back.
     """
     out = (output or fresh_dir(spark, "trip_csv_ingest")).rstrip("/")
-    accepted, quarantined = ingest(tables.trip_csv(spark, folder))
-    accepted.write.mode("errorifexists").parquet(f"{out}/trips")
-    quarantined.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/trips")
+    write_ingest(tables.trip_csv(spark, folder), out)
+    return read_ingest(spark, out)[0]
 
 
 def csv_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:

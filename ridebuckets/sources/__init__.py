@@ -11,8 +11,11 @@ from ridebuckets.sources.trip_csv import (
     file_headers,
     header_table,
     ingest,
+    ingest_rows,
     quarantined_lines,
+    read_ingest,
     text_lines,
+    write_ingest,
 )
 
 __all__ = [
@@ -24,14 +27,17 @@ __all__ = [
     "fresh_dir",
     "header_table",
     "ingest",
+    "ingest_rows",
     "load_table",
     "path_exists",
     "quarantined_lines",
+    "read_ingest",
     "shared_dir",
     "table_path",
     "text_lines",
     "trip_csv",
     "trip_feed",
     "trips",
+    "write_ingest",
     "write_report",
 ]

@@ -14,8 +14,8 @@ entirely in Spark expressions:
   decimals) and ``try_cast``: a bad field never fails the job.
 
 Each file's header row is joined to its lines. There is one header per
-file, so that table is tiny; it is broadcast after its row count has been
-checked, and above the limit the join falls back to a shuffle in which
+file, so that table is tiny; it is broadcast after its size has been
+measured, and above the limit the join falls back to a shuffle in which
 adaptive execution splits files with many lines.
 """
 
@@ -62,27 +62,31 @@ TRIP_CSV_COLUMNS: tuple[CsvColumn, ...] = (
 SPARK_TYPES = {"time": "timestamp_ntz", "whole": "int", "int": "int", "double": "double", "string": "string"}
 PICKUP = "tpep_pickup_datetime"
 
-# Above this many files the header table is joined by shuffle, not broadcast.
-BROADCAST_FILE_LIMIT = 200_000
+# The header table is broadcast only while its text, summed over all
+# files, stays under this many bytes; above it the join shuffles.
+BROADCAST_HEADER_BYTES = 32 * 1024 * 1024
 
 _WHOLE = r"^[+-]?[0-9]+(\.0*)?$"
 _INT = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_SPACE = " \t\r\n"
 
 
 def _strip(c: Column) -> Column:
-    return F.trim(c, F.lit(" \t\r\n"))
+    return F.trim(c, F.lit(_SPACE))
 
 
 def clean_field(raw: Column) -> Column:
     """Trim white space, drop one pair of surrounding double quotes, trim again."""
-    return _strip(F.regexp_replace(_strip(raw), r'^"(.*)"$', "$1"))
+    t = _strip(raw)
+    quoted = t.startswith(F.lit('"')) & t.endswith(F.lit('"')) & (F.length(t) >= 2)
+    return _strip(F.when(quoted, F.substring(t, F.lit(2), F.length(t) - 2)).otherwise(t))
 
 
 def line_text(line: str | Column = "line") -> Column:
     """The line without a leading byte-order mark."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, "^\ufeff", "")
+    return F.when(c.startswith(F.lit("\ufeff")), F.substring(c, 2, 1 << 30)).otherwise(c)
 
 
 def raw_fields(line: str | Column = "line") -> Column:
@@ -135,9 +139,37 @@ def looks_like_header(line: str | Column = "line") -> Column:
     ).otherwise(F.lit(False))
 
 
-def _join_headers(lines: DataFrame, heads: DataFrame, file_col: str, broadcast_limit: int) -> DataFrame:
-    n_files = heads.count()
-    small = F.broadcast(heads) if n_files <= broadcast_limit else heads
+def spread_lines(lines: DataFrame, min_share: float = 0.25) -> DataFrame:
+    """Spread the lines over the cluster when their scan gives few tasks.
+
+    Parquet splits a table by row group, so a small table of lines may
+    scan in one or two tasks, while typing a line costs far more than
+    reading it. When the scan has fewer partitions than ``min_share`` of
+    Spark's default parallelism, the lines are spread round-robin over the
+    default parallelism. That shuffle is bounded: such a scan holds at
+    most that many partitions of ``spark.sql.files.maxPartitionBytes``
+    each. Large inputs already scan in enough tasks and are left alone.
+    """
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < max(2, int(target * min_share)):
+        return lines.repartition(target)
+    return lines
+
+
+def _join_headers(lines: DataFrame, heads: DataFrame, file_col: str, broadcast_bytes: int) -> DataFrame:
+    """Attach each file's header to its lines.
+
+    The header table has one row per file. Its size is measured first (one
+    small aggregate over the header rows); it is broadcast only below
+    ``broadcast_bytes``, otherwise the join shuffles on the file name and
+    adaptive execution splits files with very many lines.
+    """
+    size = heads.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.coalesce(F.sum(F.length(F.array_join("_header", ",")) + F.length("_hfile")), F.lit(0)).alias("chars"),
+    ).first()
+    estimate = size["chars"] + 96 * size["files"]
+    small = F.broadcast(heads) if estimate <= broadcast_bytes else heads
     return lines.join(small, F.col(file_col) == F.col("_hfile"), "inner")
 
 
@@ -145,7 +177,7 @@ def classify_lines(
     lines: DataFrame,
     file_col: str = "file_name",
     heads: DataFrame | None = None,
-    broadcast_limit: int = BROADCAST_FILE_LIMIT,
+    broadcast_bytes: int = BROADCAST_HEADER_BYTES,
 ) -> DataFrame:
     """Every data line with its typed fields and the reason it cannot be read.
 
@@ -155,39 +187,58 @@ def classify_lines(
     readable line, else ``field_count`` (not 18 fields), ``pickup_time``
     (pickup missing or not ``yyyy-MM-dd HH:mm:ss``) or ``bad_value``
     (another non-empty field unreadable as its type).
+
+    The work is staged in three projections -- split the line once, clean
+    each field once, then type it -- so no expression is evaluated twice
+    per line; Catalyst keeps the stages apart because each stage's columns
+    are read several times by the next.
     """
     if heads is None:
         heads = header_table(lines, file_col)
-    joined = _join_headers(lines, heads, file_col, broadcast_limit)
-    raw = raw_fields("line")
+    keep = list(lines.columns)
+    n_cols = len(TRIP_CSV_COLUMNS)
+    joined = _join_headers(spread_lines(lines), heads, file_col, broadcast_bytes)
+
+    split = joined.select(
+        *keep,
+        "_header",
+        *[f"_pos{i}" for i in range(n_cols)],
+        raw_fields("line").alias("_raw"),
+        _strip(line_text("line")).alias("_body"),
+    )
+    raw = F.col("_raw")
     n_fields = F.size(raw)
-    n_header = F.size(F.col("_header"))
     first_equal = clean_field(raw[0]) == F.col("_header")[0]
-    is_copy = F.when((n_fields == n_header) & first_equal, cleaned_fields("line") == F.col("_header")).otherwise(
-        F.lit(False)
+    is_copy = F.when(
+        (n_fields == F.size(F.col("_header"))) & first_equal, F.transform(raw, clean_field) == F.col("_header")
+    ).otherwise(F.lit(False))
+    data = split.filter((F.col("_body") != F.lit("")) & ~is_copy)
+
+    fields = data.select(
+        *keep,
+        n_fields.alias("_n_fields"),
+        *[
+            F.when(F.col(f"_pos{i}") > 0, clean_field(F.try_element_at(raw, F.col(f"_pos{i}")))).alias(f"_t{i}")
+            for i in range(n_cols)
+        ],
     )
-    is_empty = _strip(line_text("line")) == F.lit("")
-    data = joined.filter(~is_empty & ~is_copy)
 
-    texts, values, bad = [], [], []
+    values, bad = [], []
+    pickup_i = next(i for i, c in enumerate(TRIP_CSV_COLUMNS) if c.header == PICKUP)
     for i, c in enumerate(TRIP_CSV_COLUMNS):
-        pos = F.col(f"_pos{i}")
-        text = F.when(pos > 0, clean_field(F.try_element_at(raw, pos)))
+        text = F.col(f"_t{i}")
         value = parse_field(text, c.kind)
-        texts.append(text)
         values.append(value.alias(f"_v{i}"))
-        if c.header != PICKUP:
+        if i != pickup_i:
             bad.append((text != F.lit("")) & value.isNull())
-    pickup_i = next(i for i, c in enumerate(TRIP_CSV_COLUMNS) if c.header == PICKUP)
-    pickup_value = parse_field(texts[pickup_i], "time")
-    any_bad = F.coalesce(*[F.when(b, F.lit(True)) for b in bad], F.lit(False)) if bad else F.lit(False)
+    any_bad = F.coalesce(*[F.when(b, F.lit(True)) for b in bad], F.lit(False))
+    checked = fields.select(*keep, "_n_fields", *values, any_bad.alias("_any_bad"))
     reason = (
-        F.when(n_fields != F.lit(len(TRIP_CSV_COLUMNS)), F.lit("field_count"))
-        .when(pickup_value.isNull(), F.lit("pickup_time"))
-        .when(any_bad, F.lit("bad_value"))
+        F.when(F.col("_n_fields") != F.lit(n_cols), F.lit("field_count"))
+        .when(F.col(f"_v{pickup_i}").isNull(), F.lit("pickup_time"))
+        .when(F.col("_any_bad"), F.lit("bad_value"))
     )
-    keep = [c for c in lines.columns]
-    return data.select(*keep, *values, reason.alias("reason"), n_fields.alias("_n_fields"))
+    return checked.select(*keep, *[f"_v{i}" for i in range(n_cols)], reason.alias("reason"), "_n_fields")
 
 
 def text_lines(text: DataFrame, file_col: str = "_metadata.file_path") -> DataFrame:
@@ -252,6 +303,53 @@ def ingest(lines: DataFrame, file_col: str = "file_name") -> tuple[DataFrame, Da
     return accepted_trips(classified, file_col), quarantined_lines(classified, file_col)
 
 
+ACCEPTED = "accepted"
+QUARANTINED = "quarantined"
+
+
+def ingest_rows(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
+    """Every data line once, as a row of either output, tagged by ``status``.
+
+    Accepted lines carry their typed values and a NULL ``line`` and
+    ``reason``; quarantined lines carry the original text and reason and
+    NULL values. Writing this one DataFrame partitioned by ``status`` types
+    each line once and yields both tables, instead of parsing the input
+    once per table.
+    """
+    classified = classify_lines(lines, file_col)
+    ok = F.col("reason").isNull()
+    return classified.select(
+        F.col(file_col).alias("file_name"),
+        F.col("line_no").cast("bigint").alias("line_no"),
+        *[
+            F.when(ok, F.col(f"_v{i}")).cast(SPARK_TYPES[c.kind]).alias(c.name)
+            for i, c in enumerate(TRIP_CSV_COLUMNS)
+        ],
+        F.when(~ok, F.col("line")).alias("line"),
+        F.col("reason"),
+        F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED)).alias("status"),
+    )
+
+
+def write_ingest(lines: DataFrame, output: str, file_col: str = "file_name", mode: str = "errorifexists"):
+    """Type the lines in one pass and write both tables under ``output``.
+
+    ``<output>/status=accepted`` holds the typed trips and
+    ``<output>/status=quarantined`` the unreadable lines with their reason;
+    each folder reads as a table of its own (see :func:`read_ingest`).
+    """
+    ingest_rows(lines, file_col).write.mode(mode).partitionBy("status").parquet(output)
+
+
+def read_ingest(spark, output: str) -> tuple[DataFrame, DataFrame]:
+    """The (accepted trips, quarantined lines) tables written by :func:`write_ingest`."""
+    out = output.rstrip("/")
+    trip_cols = ["file_name", "line_no", *[c.name for c in TRIP_CSV_COLUMNS]]
+    accepted = spark.read.parquet(f"{out}/status={ACCEPTED}").select(*trip_cols)
+    quarantined = spark.read.parquet(f"{out}/status={QUARANTINED}").select("file_name", "line_no", "line", "reason")
+    return accepted, quarantined
+
+
 def csv_trips_for_reports(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
     """The three columns the share reports read, from CSV lines as csv_scan types them."""
     return csv_scan(lines, file_col).select(PICKUP, "passenger_count", "total_amount")

@@ -6,11 +6,13 @@ are done. Every line of a file arrives in the same micro-batch, so each
 batch is parsed exactly like a batch of CSV lines -- header found by its
 content, columns bound by name -- and reduced to per-day bucket counts.
 
-Those counts are appended per batch to ``<output>/counts/batch=<id>``
-(replaying a batch overwrites its own folder, so a restart never counts a
-file twice), and the result table is recomputed from all counts -- a few
-rows per day and file -- and written as a new version. Days spanning
-several files add up their counts.
+Each batch adds its counts to the running counts of the batch before it
+and writes the sum as version ``<output>/counts/v<id>``, then the share
+table computed from it as ``<output>/table/v<id>``. A replayed batch
+reads the version before its own id again and overwrites its own
+version, so a restart never counts a file twice; each batch reads one
+small table (a row per day), however many files came before. Days
+spanning several files add up their counts.
 """
 
 from __future__ import annotations
@@ -24,13 +26,17 @@ from ridebuckets.operators.profile import ProfileSpec, shape_profile, spread_row
 from ridebuckets.plans.reports import DEFAULT_END, DEFAULT_START, SHARE
 from ridebuckets.sources.trip_csv import classify_lines, csv_scan, file_headers, text_lines
 from ridebuckets.streaming.feed import StreamRun, run_to_end
-from ridebuckets.streaming.tables import read_latest, stream_source
+from ridebuckets.streaming.tables import latest_version, prune_versions, read_latest, stream_source, version_path
 
 
 def csv_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Lines of CSV files landing in ``folder``, with the path of their file."""
+    """Lines of CSV files landing in ``folder``, with the path of their file.
+
+    A file is known by its name: one arriving again under a name already
+    read is skipped.
+    """
     reader, path = stream_source(spark, folder, "text", files_per_batch)
-    return reader.load(path).select("value", F.col("_metadata.file_path").alias("_file"))
+    return reader.option("fileNameOnly", "true").load(path).select("value", F.col("_metadata.file_path").alias("_file"))
 
 
 def batch_counts(batch: DataFrame, spec: ProfileSpec, start, end) -> DataFrame:
@@ -41,22 +47,33 @@ def batch_counts(batch: DataFrame, spec: ProfileSpec, start, end) -> DataFrame:
     return spread_rows(in_window, ("date",), "passenger_count", "total_amount", spec.buckets, None)
 
 
-def share_table(counts: DataFrame, spec: ProfileSpec) -> DataFrame:
-    """Shares from counts summed over all batches so far."""
+def add_counts(counts: DataFrame) -> DataFrame:
+    """Per-day bucket counts summed over the rows given (several batches)."""
     n_cols = [c for c in counts.columns if c.startswith("_n")]
-    summed = counts.groupBy("date").agg(*[F.sum(c).cast("bigint").alias(c) for c in n_cols])
-    return shape_profile(summed, ("date",), spec)
+    return counts.groupBy("date").agg(*[F.sum(c).cast("bigint").alias(c) for c in n_cols])
+
+
+def share_table(counts: DataFrame, spec: ProfileSpec) -> DataFrame:
+    """Shares from per-day bucket counts."""
+    return shape_profile(add_counts(counts), ("date",), spec)
 
 
 def counts_writer(spark: SparkSession, run: StreamRun, spec: ProfileSpec, start, end):
-    """``foreachBatch`` function: store this batch's counts, then refresh the result."""
+    """``foreachBatch`` function: add this batch's counts to the running ones, then refresh the result."""
     counts_dir = f"{run.output}/counts"
     table_dir = f"{run.output}/table"
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch_counts(batch, spec, start, end).write.mode("overwrite").parquet(f"{counts_dir}/batch={batch_id:012d}")
-        all_counts = spark.read.parquet(counts_dir).drop("batch")
-        share_table(all_counts, spec).write.mode("overwrite").parquet(f"{table_dir}/v{batch_id:012d}")
+        counts = batch_counts(batch, spec, start, end)
+        before = latest_version(spark, counts_dir, below=batch_id)
+        if before is not None:
+            counts = counts.unionByName(spark.read.parquet(before))
+        add_counts(counts).write.mode("overwrite").parquet(version_path(counts_dir, batch_id))
+        running = spark.read.parquet(version_path(counts_dir, batch_id))
+        shape_profile(running, ("date",), spec).write.mode("overwrite").parquet(version_path(table_dir, batch_id))
+        written.append(batch_id)
+        prune_versions(spark, (counts_dir, table_dir), written)
 
     return write
 

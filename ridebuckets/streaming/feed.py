@@ -9,8 +9,10 @@ stream here counts each trip once:
   seen), then aggregate per day in the same query; the result table is
   rewritten completely at each micro-batch as a new version;
 * the de-duplicated trips table keeps, per trip, its first message
-  (earliest ``received_at``, then lowest ``msg_id``) and appends it once,
-  through a small per-trip state function and the exactly-once file sink;
+  (earliest ``received_at``, then lowest ``msg_id``): a vectorised
+  per-partition step picks it within each micro-batch, streaming
+  de-duplication drops trips already emitted, and the exactly-once file
+  sink appends it;
 * the watermarked stream finalises each pickup day once event time has
   passed its end by a lateness limit, then drops messages for it; its
   de-duplication state expires with the watermark, so state stays bounded.
@@ -27,13 +29,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ridebuckets.functions.days import event_time, within_days
 from ridebuckets.operators.profile import bucket_profile
 from ridebuckets.plans.reports import DEFAULT_END, DEFAULT_START, SHARE, SHARE_EXTREMES
 from ridebuckets.sources.scratch import fresh_dir
-from ridebuckets.streaming.tables import read_latest, read_parquet_stream, version_writer
+from ridebuckets.streaming.tables import prefer_rocksdb_state, read_latest, read_parquet_stream, version_writer
 
 PICKUP = "tpep_pickup_datetime"
 
@@ -104,6 +105,7 @@ def start_complete_report(
     report: DataFrame, run: StreamRun, available_now: bool = True, processing_time: str | None = None, name=None
 ) -> StreamingQuery:
     """Start a streaming aggregation whose result table is rewritten per batch."""
+    prefer_rocksdb_state(report.sparkSession)
     writer = report.writeStream.outputMode("complete").foreachBatch(version_writer(run.output))
     writer = writer.option("checkpointLocation", run.checkpoint)
     if name:
@@ -122,44 +124,49 @@ def run_to_end(query: StreamingQuery) -> None:
 # --- first message per trip --------------------------------------------------
 
 
-def first_messages(feed: DataFrame) -> DataFrame:
+def earliest_per_trip(pdfs):
+    """``mapInPandas`` function: per partition, each trip's earliest message.
+
+    Rows of one trip share a partition (the input is hash-partitioned on
+    ``trip_uid``), so one sort by (trip, arrival, message id) and keeping
+    the first row of each trip is the per-trip minimum -- vectorised, with
+    no Python call per trip.
+    """
+    import pandas as pd
+
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return
+    part = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    part = part.sort_values(["trip_uid", "received_at", "msg_id"], kind="mergesort")
+    yield part.drop_duplicates("trip_uid", keep="first")
+
+
+def first_messages(feed: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each trip's first message, emitted once, as the stream arrives.
 
-    Within a micro-batch the earliest message wins; across batches the
-    first batch holding a trip decides, which is the earliest message as
-    long as batches follow arrival order, as a feed is consumed. The state
-    per trip is one flag. The state function is a closure so it travels to
-    the executors by value.
+    Within a micro-batch the messages are hash-partitioned on ``trip_uid``
+    and reduced to each trip's earliest one (earliest ``received_at``,
+    then lowest ``msg_id``) by :func:`earliest_per_trip`. Across batches,
+    Spark's streaming de-duplication remembers every trip already emitted
+    (its state holds only the key), so a redelivery in a later batch adds
+    nothing. The first batch holding a trip therefore decides, which is
+    the trip's earliest message as long as batches follow arrival order,
+    as a feed is consumed; how messages are split into batches does not
+    matter.
     """
     columns = list(TRIP_COLUMNS)
     trips = feed.select(*columns)
-
-    def first_message(key, batches, state):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for pdf in batches:
-            top = pdf.sort_values(["received_at", "msg_id"], kind="mergesort").head(1)
-            if best is None or (top["received_at"].iloc[0], top["msg_id"].iloc[0]) < (
-                best["received_at"].iloc[0],
-                best["msg_id"].iloc[0],
-            ):
-                best = top
-        state.update((True,))
-        if best is not None:
-            yield best[columns]
-
-    return trips.groupBy("trip_uid").applyInPandasWithState(
-        first_message, trips.schema, "emitted boolean", "append", GroupStateTimeout.NoTimeout
-    )
+    spread = trips.repartition(partitions, "trip_uid") if partitions else trips.repartition("trip_uid")
+    earliest = spread.mapInPandas(earliest_per_trip, trips.schema)
+    return earliest.dropDuplicates(["trip_uid"])
 
 
 def start_first_messages(
     feed: DataFrame, run: StreamRun, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
     """Append each new trip to a Parquet table once (exactly-once file sink)."""
+    prefer_rocksdb_state(feed.sparkSession)
     writer = (
         first_messages(feed)
         .writeStream.outputMode("append")
@@ -195,6 +202,7 @@ def start_finalised_shares(
     available_now: bool = True, processing_time: str | None = None,
 ) -> StreamingQuery:
     """Append each finalised day to a Parquet table once."""
+    prefer_rocksdb_state(feed.sparkSession)
     writer = (
         finalised_share_stream(feed, start, end, lateness)
         .writeStream.outputMode("append")

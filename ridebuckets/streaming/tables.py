@@ -20,6 +20,27 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> str:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    The de-duplication state of the feed streams holds every trip seen, so
+    it grows with the feed; the default provider keeps it on the executor
+    heap, RocksDB keeps it on local disk and checkpoints it incrementally.
+    A query records its provider in its checkpoint at first start, so
+    this only affects new queries. Returns the provider in effect.
+    """
+    current = spark.conf.get(STATE_PROVIDER_KEY, IN_MEMORY_STATE)
+    if current == IN_MEMORY_STATE:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_STATE)
+        return ROCKSDB_STATE
+    return current
+
+
 def stream_source(spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None):
     """A streaming reader over a folder of files, or over one file.
 
@@ -46,17 +67,48 @@ def read_parquet_stream(
     return reader.schema(schema).load(folder)
 
 
+# Versions of a result table written by this process that are kept; older
+# ones it wrote are removed once a newer version has committed.
+KEEP_VERSIONS = 2
+
+
+def version_path(table: str, batch_id: int) -> str:
+    """Folder of the version of ``table`` written by micro-batch ``batch_id``."""
+    return f"{table}/v{batch_id:012d}"
+
+
 def version_writer(table: str):
-    """A ``foreachBatch`` function writing each batch as a new version of ``table``."""
+    """A ``foreachBatch`` function writing each batch as a new version of ``table``.
+
+    Versions this writer made, except the newest ``KEEP_VERSIONS``, are
+    removed after each commit so a long-running stream does not pile up
+    copies of its result.
+    """
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/v{batch_id:012d}")
+        batch.write.mode("overwrite").parquet(version_path(table, batch_id))
+        written.append(batch_id)
+        prune_versions(batch.sparkSession, (table,), written)
 
     return write
 
 
-def latest_version(spark: SparkSession, table: str) -> str | None:
-    """Path of the newest committed version of ``table``, or None."""
+def prune_versions(spark: SparkSession, tables, written: list[int], keep: int = KEEP_VERSIONS) -> None:
+    """Remove versions this process wrote, all but the newest ``keep``."""
+    while len(written) > keep:
+        old = written.pop(0)
+        for table in tables:
+            hpath, fs = _fs(spark, version_path(table, old))
+            if fs.exists(hpath):
+                fs.delete(hpath, True)
+
+
+def latest_version(spark: SparkSession, table: str, below: int | None = None) -> str | None:
+    """Path of the newest committed version of ``table``, or None.
+
+    With ``below``, only versions written by earlier micro-batches count.
+    """
     if not path_exists(spark, table):
         return None
     hpath, fs = _fs(spark, table)
@@ -65,6 +117,8 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
         for st in fs.listStatus(hpath)
         if st.isDirectory() and st.getPath().getName().startswith("v")
     )
+    if below is not None:
+        versions = [v for v in versions if int(v[1:]) < below]
     for name in reversed(versions):
         if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/{name}/_SUCCESS")):
             return f"{table}/{name}"
