@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridebuckets.functions.buckets import FIXED_BUCKETS, dynamic_buckets
-from ridebuckets.operators.profile import long_summary, spread_buckets
+from ridebuckets.operators.profile import long_summary, spread_buckets, summary_and_width
 
 
 def pivot_fixed(
@@ -24,7 +24,7 @@ def pivot_fixed(
 
 def pivot_dynamic(
     df: DataFrame,
-    max_count: int | None,
+    max_count: int | None = None,
     keys=("date",),
     category: str = "passenger_count",
     measure: str = "total_amount",
@@ -33,11 +33,14 @@ def pivot_dynamic(
     """Per key: rows, highest and lowest ``measure`` for NULL and each count ``0..max_count``.
 
     Every bucket gets its three columns even where no row has that count:
-    ``trips_<b>`` is then 0 and ``maxP<b>``/``minP<b>`` are NULL.
+    ``trips_<b>`` is then 0 and ``maxP<b>``/``minP<b>`` are NULL. Without
+    ``max_count``, the largest count is read from the long summary, which
+    is materialised once (see :func:`summary_and_width`).
     """
     keys = list(keys)
+    summary, max_count = summary_and_width(df, keys, category, measure, max_count)
     buckets = dynamic_buckets(max_count, cap)
-    spread = spread_buckets(long_summary(df, keys, category, measure), keys, category, buckets, "true")
+    spread = spread_buckets(summary, keys, category, buckets, "true")
     cols = list(keys)
     for i, b in enumerate(buckets):
         cols += [

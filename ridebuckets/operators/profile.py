@@ -296,3 +296,59 @@ def bucket_profile_long(
         F.col("_mx").alias("max_amount"),
         F.col("_mn").alias("min_amount"),
     )
+
+
+def can_materialise(spark) -> bool:
+    """Whether the session names a shared folder for checkpoints."""
+    return spark.sparkContext.getCheckpointDir() is not None
+
+
+def summary_and_width(
+    df: DataFrame, keys, category: str, measure: str | None, max_count: int | None
+) -> tuple[DataFrame, int | None]:
+    """The long summary of ``df`` and the largest count ``M`` of its buckets.
+
+    When the caller does not fix ``M``, it is read from the long summary --
+    one row per (key, count), a few hundred rows for a month of days --
+    which is computed once and written to the session's shared checkpoint
+    folder. The rows are therefore scanned once: the width of a report
+    comes from the small summary, and its wide row is spread from it too.
+    Without a checkpoint folder the summary is recomputed for the width,
+    which costs a second scan.
+    """
+    from ridebuckets.operators.grouping import largest_count
+
+    summary = long_summary(df, keys, category, measure)
+    if max_count is None:
+        if can_materialise(df.sparkSession):
+            summary = summary.checkpoint(eager=True)
+        max_count = largest_count(summary, category)
+    return summary, max_count
+
+
+def dynamic_profile(
+    df: DataFrame,
+    keys,
+    spec_for,
+    category: str = "passenger_count",
+    measure: str = "total_amount",
+    max_count: int | None = None,
+    cap: int = 100,
+) -> DataFrame:
+    """A profile whose buckets are NULL and every count ``0..M``.
+
+    ``spec_for(M)`` gives the :class:`ProfileSpec` for a largest count
+    ``M``; see :func:`summary_and_width` for how ``M`` is found.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    summary, max_count = summary_and_width(df, keys, category, measure, max_count)
+    spec = spec_for(max_count)
+    spread = spread_buckets(
+        summary,
+        keys,
+        category,
+        spec.buckets,
+        spec.extremes,
+        with_category_sum=spec.divisor == "category_sum",
+    )
+    return shape_profile(spread, keys, spec)

@@ -24,14 +24,17 @@ def bucket_quantiles(
     measure: str = "total_amount",
     quantiles=(0.5, 0.95),
     names=("median_amount", "p95_amount"),
-    accuracy: int = 10000,
+    accuracy: int = 1000,
 ) -> DataFrame:
     """Per key and bucket: rows with an amount, and approximate quantiles.
 
     ``percentile_approx`` keeps a mergeable quantile summary per group, so
     the aggregation is partial per task like a sum and never gathers a
-    group's amounts in one place. Each result is one of the group's
-    amounts, with a rank error of at most ``n / accuracy``.
+    group's amounts in one place; a bucket holding most trips costs no
+    more than any other. Each result is one of the group's amounts, with a
+    rank error of at most ``n / accuracy``. Every map task ships one
+    summary per group, whose size grows with ``accuracy``: the default of
+    1000 (0.1% rank error) keeps them to a few kilobytes.
     """
     keys = list(keys)
     labelled = df.select(*keys, bucket_label(category).alias("bucket"), F.col(measure).alias("_m")).filter(

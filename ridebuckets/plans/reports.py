@@ -7,8 +7,9 @@ trips are absent. ``n`` is a bucket's trips that day and ``N`` the sum over
 all buckets; shares are ``round(n / N * 100, 2)``, NULL when ``N`` is 0.
 
 Reports whose width follows the data (one bucket per count up to the
-largest ``M``) find ``M`` with one small eager job over the pushed-down
-scan unless the caller passes it.
+largest ``M``) aggregate the trips once to a small per-(day, count)
+summary, written to the shared checkpoint folder, and read ``M`` from it
+unless the caller passes ``M``.
 """
 
 from __future__ import annotations
@@ -25,12 +26,11 @@ from ridebuckets.operators.grouping import (
     group_count,
     group_count_extremes,
     group_sum,
-    largest_count,
     trips_in_window,
 )
 from ridebuckets.operators.ordering import first_rows, sort_by
 from ridebuckets.operators.pivot import pivot_dynamic, pivot_fixed
-from ridebuckets.operators.profile import ProfileSpec, bucket_profile, bucket_profile_long
+from ridebuckets.operators.profile import ProfileSpec, bucket_profile, bucket_profile_long, dynamic_profile
 from ridebuckets.operators.quantiles import bucket_quantiles
 
 DEFAULT_START = _dt.date(2025, 1, 1)
@@ -49,10 +49,6 @@ def _window(trips: DataFrame, start, end) -> DataFrame:
     return trips_in_window(trips, start, end, PICKUP)
 
 
-def _max_count(in_window: DataFrame, max_count: int | None) -> int | None:
-    return largest_count(in_window, COUNT) if max_count is None else max_count
-
-
 # --- long summaries --------------------------------------------------------
 
 
@@ -86,8 +82,7 @@ def pivot_dynamic_report(
     trips: DataFrame, start=DEFAULT_START, end=DEFAULT_END, max_count: int | None = None, cap: int = DEFAULT_BUCKET_CAP
 ) -> DataFrame:
     """Trips and extreme amounts per day for NULL and every count 0..M."""
-    w = _window(trips, start, end)
-    return sort_by(pivot_dynamic(w, _max_count(w, max_count), ("date",), COUNT, AMOUNT, cap))
+    return sort_by(pivot_dynamic(_window(trips, start, end), max_count, ("date",), COUNT, AMOUNT, cap))
 
 
 # --- fixed-bucket share reports --------------------------------------------
@@ -160,8 +155,10 @@ def daily_profile(
     Shares are doubles; an empty bucket's extremes are 0.0.
     """
     w = _window(trips, start, end)
-    spec = _dynamic_spec(_max_count(w, max_count), cap, empty_extreme="zero")
-    return sort_by(bucket_profile(w, ("date",), spec, COUNT, AMOUNT))
+    out = dynamic_profile(
+        w, ("date",), lambda m: _dynamic_spec(m, cap, empty_extreme="zero"), COUNT, AMOUNT, max_count, cap
+    )
+    return sort_by(out)
 
 
 def daily_trips_per_100_passengers(
@@ -174,8 +171,10 @@ def daily_trips_per_100_passengers(
     day's counts are all NULL or sum to 0. Empty buckets have NULL extremes.
     """
     w = _window(trips, start, end)
-    spec = _dynamic_spec(_max_count(w, max_count), cap, divisor="category_sum")
-    return sort_by(bucket_profile(w, ("date",), spec, COUNT, AMOUNT))
+    out = dynamic_profile(
+        w, ("date",), lambda m: _dynamic_spec(m, cap, divisor="category_sum"), COUNT, AMOUNT, max_count, cap
+    )
+    return sort_by(out)
 
 
 def passenger_profile_preview(
@@ -216,12 +215,14 @@ def monthly_profile(
 ) -> DataFrame:
     """The dynamic profile per calendar month (``month`` is its first day)."""
     w = _window(trips, start, end).withColumn("month", pickup_month(PICKUP))
-    spec = _dynamic_spec(_max_count(w, max_count), cap, empty_extreme="zero")
-    return sort_by(bucket_profile(w, ("month",), spec, COUNT, AMOUNT), ("month",))
+    out = dynamic_profile(
+        w, ("month",), lambda m: _dynamic_spec(m, cap, empty_extreme="zero"), COUNT, AMOUNT, max_count, cap
+    )
+    return sort_by(out, ("month",))
 
 
 def daily_amount_quantiles(
-    trips: DataFrame, start=DEFAULT_START, end=DEFAULT_END, accuracy: int = 10000
+    trips: DataFrame, start=DEFAULT_START, end=DEFAULT_END, accuracy: int = 1000
 ) -> DataFrame:
     """Median and 95th percentile amount per day and fixed bucket (approximate)."""
     return bucket_quantiles(_window(trips, start, end), ("date",), COUNT, AMOUNT, accuracy=accuracy)

@@ -2,8 +2,10 @@
 
 The trips are registered as a temporary view and the statement reads it
 through ``IDENTIFIER(:view)`` with typed date parameters, so no value is
-ever pasted into SQL text. The dynamic profile's statement is generated
-for the buckets 0..M, one conditional aggregate per bucket and measure.
+ever pasted into SQL text. The dynamic profile first summarises the view
+per (day, count) with a packaged statement, then answers with a statement
+generated for the buckets 0..M, one conditional aggregate per bucket and
+measure over that small summary.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridebuckets.functions.buckets import DEFAULT_BUCKET_CAP, dynamic_buckets
 from ridebuckets.functions.days import as_date
-from ridebuckets.operators.grouping import largest_count, trips_in_window
+from ridebuckets.operators.profile import can_materialise
 from ridebuckets.plans.reports import DEFAULT_END, DEFAULT_START
 
 
@@ -39,17 +41,18 @@ def daily_share_sql(
 
 
 def profile_statement(buckets) -> str:
-    """SQL for the dynamic daily profile over ``buckets``.
+    """SQL for the dynamic daily profile over ``buckets``, read from the summary view.
 
-    Shares are ``n / N * 100`` cast to ``decimal(6,2)``; an empty bucket's
-    extremes are 0.0.
+    The view named ``:summary`` holds one row per (date, passenger_count)
+    with trips and extreme amounts. Shares are ``n / N * 100`` cast to
+    ``decimal(6,2)``; an empty bucket's extremes are 0.0.
     """
     aggs, shares = [], []
     for i, b in enumerate(buckets):
         p = b.sql_predicate("passenger_count")
-        aggs.append(f"count_if({p}) AS n_{i}")
-        aggs.append(f"max(total_amount) FILTER (WHERE {p}) AS mx_{i}")
-        aggs.append(f"min(total_amount) FILTER (WHERE {p}) AS mn_{i}")
+        aggs.append(f"coalesce(sum(trips) FILTER (WHERE {p}), 0) AS n_{i}")
+        aggs.append(f"max(max_amount) FILTER (WHERE {p}) AS mx_{i}")
+        aggs.append(f"min(min_amount) FILTER (WHERE {p}) AS mn_{i}")
         shares.append(f"try_cast(try_divide(n_{i}, n_all) * 100 AS DECIMAL(6,2)) AS percentage_{b.share}")
         shares.append(f"coalesce(mx_{i}, 0.0) AS maxP{b.extreme}")
         shares.append(f"coalesce(mn_{i}, 0.0) AS minP{b.extreme}")
@@ -57,11 +60,9 @@ def profile_statement(buckets) -> str:
     sep = ",\n         "
     return (
         "WITH day_counts AS (\n"
-        "  SELECT to_date(tpep_pickup_datetime) AS date,\n"
-        f"         {sep.join(aggs)}\n"
-        "  FROM IDENTIFIER(:view)\n"
-        "  WHERE to_date(tpep_pickup_datetime) BETWEEN :start_date AND :end_date\n"
-        "  GROUP BY to_date(tpep_pickup_datetime)\n"
+        f"  SELECT date,\n         {sep.join(aggs)}\n"
+        "  FROM IDENTIFIER(:summary)\n"
+        "  GROUP BY date\n"
         "),\n"
         f"day_totals AS (SELECT *, {total} AS n_all FROM day_counts)\n"
         f"SELECT date,\n       {sep.join(shares)}\n"
@@ -69,6 +70,9 @@ def profile_statement(buckets) -> str:
     )
 
 
+LARGEST_COUNT = "SELECT max(passenger_count) AS m FROM IDENTIFIER(:summary)"
+
+
 def daily_profile_sql(
     spark: SparkSession,
     trips: DataFrame,
@@ -80,11 +84,19 @@ def daily_profile_sql(
 ) -> DataFrame:
     """Per day, decimal shares and extreme amounts for unknown and each count 0..M, via SQL.
 
-    ``M`` is the largest count in the window unless given; it decides the
+    Two statements: the first summarises the trips view per (day, count);
+    that summary is written once to the shared checkpoint folder and named
+    ``<view>_day_counts``. ``M`` (unless given) and the wide row are both
+    read from it, so the trips are scanned once. ``M`` decides the second
     statement's columns. Rows come in no particular order.
     """
-    if max_count is None:
-        max_count = largest_count(trips_in_window(trips, start, end), "passenger_count")
     register_trips(trips, view)
-    args = {"view": view, "start_date": as_date(start), "end_date": as_date(end)}
-    return spark.sql(profile_statement(dynamic_buckets(max_count, cap)), args=args)
+    window = {"view": view, "start_date": as_date(start), "end_date": as_date(end)}
+    summary = spark.sql(statement("daily_count_extremes"), args=window)
+    if max_count is None and can_materialise(spark):
+        summary = summary.checkpoint(eager=True)
+    summary_view = f"{view}_day_counts"
+    summary.createOrReplaceTempView(summary_view)
+    if max_count is None:
+        max_count = spark.sql(LARGEST_COUNT, args={"summary": summary_view}).first()["m"]
+    return spark.sql(profile_statement(dynamic_buckets(max_count, cap)), args={"summary": summary_view})

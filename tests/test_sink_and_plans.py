@@ -118,7 +118,7 @@ def test_quantiles_within_rank_error(spark, small_dir):
             allowed = max(1, 0.01 * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, f"{v} is not an amount of the bucket"
-            assert min(abs(k - q * n) for k in ranks) <= allowed + 1
+            assert min(abs(k - q * n) for k in ranks) <= allowed
 
 
 def test_quantiles_of_a_hot_bucket(spark):
