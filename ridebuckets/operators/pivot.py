@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridebuckets.functions.buckets import FIXED_BUCKETS, dynamic_buckets
-from ridebuckets.operators.profile import long_summary, spread_buckets, summary_and_width
+from ridebuckets.operators.profile import spread_buckets, spread_rows, summary_and_width
 
 
 def pivot_fixed(
@@ -14,11 +14,12 @@ def pivot_fixed(
 ) -> DataFrame:
     """Per key, the row count of each fixed bucket; an empty bucket is 0.
 
-    A negative count is in no bucket, so the columns may total less than
+    One aggregation of one ``count_if`` per bucket, combined map-side. A
+    negative count is in no bucket, so the columns may total less than
     the key's rows.
     """
     keys = list(keys)
-    spread = spread_buckets(long_summary(df, keys, category, None), keys, category, buckets, None)
+    spread = spread_rows(df, keys, category, None, buckets, None)
     return spread.select(*keys, *[F.col(f"_n{i}").alias(prefix + b.share) for i, b in enumerate(buckets)])
 
 

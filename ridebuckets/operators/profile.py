@@ -26,7 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridebuckets.functions.buckets import FIXED_BUCKETS, Bucket
+from ridebuckets.functions.buckets import FIXED_BUCKETS, Bucket, check_bucket_cap
 from ridebuckets.functions.shares import cast_decimal, pct, percent_of_total, row_total
 
 EXTREMES = (None, "true", "summed")
@@ -248,53 +248,63 @@ def bucket_profile_long(
     measure: str = "total_amount",
     cap: int = 100,
     bucket_name: str = "bucket",
+    max_count: int | None = None,
 ) -> DataFrame:
     """One row per (key, bucket) over the NULL bucket and counts ``0..M``.
 
-    ``M`` is the largest count in ``df`` and is found inside the plan as a
-    scalar subquery over the already aggregated summary, so the width of
-    the output never depends on the data and no eager job runs. Buckets
-    without rows appear with ``trips`` 0 and NULL extremes; a NULL or
-    negative ``M`` leaves only the NULL bucket. More than ``cap`` buckets
-    fail the job with an error naming the cap.
+    ``M`` is the largest count in ``df`` unless given; it is read from the
+    materialised long summary (see :func:`summary_and_width`), so the rows
+    are scanned once. Buckets without rows appear with ``trips`` 0 and NULL
+    extremes; a NULL or negative ``M`` leaves only the NULL bucket. More
+    than ``cap`` buckets fail with an error naming the cap.
+
+    Every key's buckets are laid out as a grid row per bucket and merged
+    with the summary rows by one aggregation on (key, bucket), whose groups
+    hold at most two rows each: no join, and the output width never
+    depends on the data.
 
     Columns: keys, bucket (int, NULL for unknown), trips, share,
     max_amount, min_amount.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    summary = long_summary(df, keys, category, measure)
+    summary, m = summary_and_width(df, keys, category, measure, max_count)
+    check_bucket_cap(m, cap)
+    values = [None] if m is None or m < 0 else [None, *range(m + 1)]
     c = F.col(category)
-    m = summary.agg(F.max(c)).scalar()
-    counted = c.isNull() | (c >= 0)
+    counted = c.isNull() | (c >= F.lit(0))
+    amount_type = summary.schema["_mx"].dataType
     days = summary.groupBy(*keys).agg(
         F.coalesce(F.sum(F.when(counted, F.col("_n"))), F.lit(0)).cast("bigint").alias("_total")
     )
-    width_ok = F.when(
-        m.isNotNull() & (m + F.lit(2) > F.lit(cap)),
-        F.raise_error(F.concat(F.lit(f"more buckets than the bucket cap of {cap}: largest count "), m.cast("string"))),
-    ).otherwise(F.lit(True))
-    bucket_list = F.when(
-        m.isNull() | (m < 0), F.array(F.lit(None).cast("int"))
-    ).otherwise(F.concat(F.array(F.lit(None).cast("int")), F.sequence(F.lit(0), m)))
-    grid = days.filter(width_ok).select(*keys, "_total", F.explode(bucket_list).alias(bucket_name))
-    right = summary.select(
-        *[F.col(k).alias(f"_r{i}") for i, k in enumerate(keys)],
-        c.alias("_rb"),
-        "_n",
+    grid = days.select(
+        *keys,
+        F.explode(F.array(*[F.lit(v).cast("int") for v in values])).alias(bucket_name),
+        F.lit(0).cast("bigint").alias("_n"),
+        F.lit(None).cast(amount_type).alias("_mx"),
+        F.lit(None).cast(amount_type).alias("_mn"),
+        "_total",
+    )
+    seen = summary.filter(counted).select(
+        *keys,
+        c.cast("int").alias(bucket_name),
+        F.col("_n").cast("bigint").alias("_n"),
         "_mx",
         "_mn",
+        F.lit(None).cast("bigint").alias("_total"),
+    )
+    merged = grid.unionByName(seen).groupBy(*keys, bucket_name).agg(
+        F.sum("_n").alias("trips"),
+        F.max("_mx").alias("max_amount"),
+        F.min("_mn").alias("min_amount"),
+        F.max("_total").alias("_total"),
     )
-    cond = [F.col(k).eqNullSafe(F.col(f"_r{i}")) for i, k in enumerate(keys)]
-    cond.append(F.col(bucket_name).eqNullSafe(F.col("_rb")))
-    joined = grid.join(right, cond, "left")
-    trips = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
-    return joined.select(
+    return merged.select(
         *keys,
         bucket_name,
-        trips.alias("trips"),
-        pct(trips, F.col("_total")).alias("share"),
-        F.col("_mx").alias("max_amount"),
-        F.col("_mn").alias("min_amount"),
+        F.col("trips").cast("bigint").alias("trips"),
+        pct(F.col("trips"), F.col("_total")).alias("share"),
+        "max_amount",
+        "min_amount",
     )
 
 
