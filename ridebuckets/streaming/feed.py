@@ -76,24 +76,38 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 
 
 def unique_trips(feed: DataFrame) -> DataFrame:
-    """The feed with each ``trip_uid`` once (redeliveries carry the same trip values)."""
+    """The feed with each ``trip_uid`` once (redeliveries carry the same trip values).
+
+    The de-duplication state holds only the key of each trip seen.
+    """
     return feed.dropDuplicates(["trip_uid"])
 
 
+def _report_columns(feed: DataFrame) -> DataFrame:
+    """The four feed columns the reports read."""
+    return feed.select("trip_uid", PICKUP, "passenger_count", "total_amount")
+
+
 def _in_window(trips: DataFrame, start, end) -> DataFrame:
+    """Trips whose pickup day is in the window, with that day.
+
+    All messages of a trip carry the same pickup time, so filtering before
+    de-duplication keeps or drops a trip as a whole, and the
+    de-duplication state holds only trips inside the window.
+    """
     return trips.filter(within_days(PICKUP, start, end)).withColumn("date", F.to_date(PICKUP))
 
 
 def share_stream(feed: DataFrame, start=DEFAULT_START, end=DEFAULT_END, extremes: bool = False) -> DataFrame:
     """Streaming daily shares (and bucket extremes) over unique trips."""
     spec = SHARE_EXTREMES if extremes else SHARE
-    trips = _in_window(unique_trips(feed), start, end)
+    trips = unique_trips(_in_window(_report_columns(feed), start, end))
     return bucket_profile(trips, ("date",), spec, "passenger_count", "total_amount", strategy="direct")
 
 
 def count_extremes_stream(feed: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Streaming trips and extreme amounts per (day, passenger count)."""
-    trips = _in_window(unique_trips(feed), start, end)
+    trips = unique_trips(_in_window(_report_columns(feed), start, end))
     return trips.groupBy("date", "passenger_count").agg(
         F.count(F.lit(1)).alias("trips_count"),
         F.max("total_amount").alias("max_amount"),
@@ -130,7 +144,8 @@ def earliest_per_trip(pdfs):
     Rows of one trip share a partition (the input is hash-partitioned on
     ``trip_uid``), so one sort by (trip, arrival, message id) and keeping
     the first row of each trip is the per-trip minimum -- vectorised, with
-    no Python call per trip.
+    no Python call per trip. It holds one partition of one micro-batch,
+    which the stream source's per-batch limit keeps bounded.
     """
     import pandas as pd
 

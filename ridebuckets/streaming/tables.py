@@ -41,11 +41,25 @@ def prefer_rocksdb_state(spark: SparkSession) -> str:
     return current
 
 
-def stream_source(spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None):
+# Input read per micro-batch when the caller sets no limit: a backlog is
+# then worked off in bounded batches, so per-batch work and memory stay
+# bounded however much has piled up.
+DEFAULT_BYTES_PER_TRIGGER = 4 * 1024**3
+
+
+def stream_source(
+    spark: SparkSession,
+    source: str,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = DEFAULT_BYTES_PER_TRIGGER,
+):
     """A streaming reader over a folder of files, or over one file.
 
     A single file is read through its folder with a glob filter on its
-    name, since file streams watch folders.
+    name, since file streams watch folders. Micro-batches take at most
+    ``max_files_per_trigger`` files if given, else files up to about
+    ``max_bytes_per_trigger`` bytes (at least one file).
     """
     hpath, fs = _fs(spark, source)
     reader = spark.readStream.format(fmt)
@@ -55,6 +69,8 @@ def stream_source(spark: SparkSession, source: str, fmt: str = "parquet", max_fi
         reader = reader.option("pathGlobFilter", hpath.getName())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader, folder
 
 
