@@ -75,39 +75,29 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer
 
 
-def unique_trips(feed: DataFrame) -> DataFrame:
-    """The feed with each ``trip_uid`` once (redeliveries carry the same trip values).
-
-    The de-duplication state holds only the key of each trip seen.
-    """
-    return feed.dropDuplicates(["trip_uid"])
+REPORT_COLUMNS = (PICKUP, "passenger_count", "total_amount")
 
 
-def _report_columns(feed: DataFrame) -> DataFrame:
-    """The four feed columns the reports read."""
-    return feed.select("trip_uid", PICKUP, "passenger_count", "total_amount")
+def unique_trips(feed: DataFrame) -> DataFrame:
+    """Each trip of the feed once, with the report columns of its first message."""
+    return first_messages(feed, REPORT_COLUMNS)
 
 
 def _in_window(trips: DataFrame, start, end) -> DataFrame:
-    """Trips whose pickup day is in the window, with that day.
-
-    All messages of a trip carry the same pickup time, so filtering before
-    de-duplication keeps or drops a trip as a whole, and the
-    de-duplication state holds only trips inside the window.
-    """
+    """Trips whose pickup day is in the window, with that day."""
     return trips.filter(within_days(PICKUP, start, end)).withColumn("date", F.to_date(PICKUP))
 
 
 def share_stream(feed: DataFrame, start=DEFAULT_START, end=DEFAULT_END, extremes: bool = False) -> DataFrame:
     """Streaming daily shares (and bucket extremes) over unique trips."""
     spec = SHARE_EXTREMES if extremes else SHARE
-    trips = unique_trips(_in_window(_report_columns(feed), start, end))
+    trips = _in_window(unique_trips(feed), start, end)
     return bucket_profile(trips, ("date",), spec, "passenger_count", "total_amount", strategy="direct")
 
 
 def count_extremes_stream(feed: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Streaming trips and extreme amounts per (day, passenger count)."""
-    trips = unique_trips(_in_window(_report_columns(feed), start, end))
+    trips = _in_window(unique_trips(feed), start, end)
     return trips.groupBy("date", "passenger_count").agg(
         F.count(F.lit(1)).alias("trips_count"),
         F.max("total_amount").alias("max_amount"),
@@ -157,24 +147,36 @@ def earliest_per_trip(pdfs):
     yield part.drop_duplicates("trip_uid", keep="first")
 
 
-def first_messages(feed: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Each trip's first message, emitted once, as the stream arrives.
+ORDER_COLUMNS = ("trip_uid", "received_at", "msg_id")
 
-    Within a micro-batch the messages are hash-partitioned on ``trip_uid``
-    and reduced to each trip's earliest one (earliest ``received_at``,
-    then lowest ``msg_id``) by :func:`earliest_per_trip`. Across batches,
-    Spark's streaming de-duplication remembers every trip already emitted
-    (its state holds only the key), so a redelivery in a later batch adds
-    nothing. The first batch holding a trip therefore decides, which is
-    the trip's earliest message as long as batches follow arrival order,
-    as a feed is consumed; how messages are split into batches does not
-    matter.
+
+def earliest_in_batch(feed: DataFrame, columns=TRIP_COLUMNS, partitions: int | None = None) -> DataFrame:
+    """Each trip's earliest message within each micro-batch (stateless).
+
+    The messages are hash-partitioned on ``trip_uid`` and reduced by
+    :func:`earliest_per_trip` to each trip's earliest one (earliest
+    ``received_at``, then lowest ``msg_id``), keeping ``columns``.
     """
-    columns = list(TRIP_COLUMNS)
+    columns = [*columns, *[c for c in ORDER_COLUMNS if c not in columns]]
     trips = feed.select(*columns)
     spread = trips.repartition(partitions, "trip_uid") if partitions else trips.repartition("trip_uid")
-    earliest = spread.mapInPandas(earliest_per_trip, trips.schema)
-    return earliest.dropDuplicates(["trip_uid"])
+    return spread.mapInPandas(earliest_per_trip, trips.schema)
+
+
+def first_messages(feed: DataFrame, columns=TRIP_COLUMNS, partitions: int | None = None) -> DataFrame:
+    """Each trip's first message, emitted once, as the stream arrives.
+
+    Within a micro-batch each trip is reduced to its earliest message by
+    :func:`earliest_in_batch`. Across batches, Spark's streaming
+    de-duplication remembers every trip already emitted (its state holds
+    only the key), so a redelivery in a later batch adds nothing. The
+    first batch holding a trip therefore decides, which is the trip's
+    earliest message as long as batches follow arrival order, as a feed
+    is consumed; how messages are split into batches does not matter.
+    Redeliveries whose trip values differ from the first message's are
+    ignored too: every value comes from the first message.
+    """
+    return earliest_in_batch(feed, columns, partitions).dropDuplicates(["trip_uid"])
 
 
 def start_first_messages(
@@ -200,13 +202,16 @@ def finalised_share_stream(
 ) -> DataFrame:
     """Daily shares emitted once per day, after event time passes it by ``lateness``.
 
+    Each micro-batch is first reduced to each trip's earliest message.
     Pickups outside the window are removed before the watermark, so a
-    stray far-future pickup cannot push it forward. Messages for a day
-    already finalised are dropped, and so is de-duplication state older
-    than the watermark.
+    stray far-future pickup cannot push it forward. A trip is then counted
+    once while its de-duplication state lives (until the watermark passes
+    its pickup by ``lateness``); messages for a day already finalised are
+    dropped, so all state stays bounded.
     """
-    trips = _in_window(feed, start, end).withColumn("_event", event_time(PICKUP))
-    trips = trips.withWatermark("_event", lateness).dropDuplicates(["trip_uid", "_event"])
+    trips = earliest_in_batch(feed, REPORT_COLUMNS)
+    trips = _in_window(trips, start, end).withColumn("_event", event_time(PICKUP))
+    trips = trips.withWatermark("_event", lateness).dropDuplicatesWithinWatermark(["trip_uid"])
     keyed = trips.withColumn("_day", F.window("_event", "1 day"))
     report = bucket_profile(keyed, ("_day", "date"), SHARE, "passenger_count", "total_amount", strategy="direct")
     return report.drop("_day")

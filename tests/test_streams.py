@@ -127,3 +127,49 @@ def test_csv_folder_stream(spark, small_dir, tmp_path):
     os.utime(path, (BASE_MTIME + 100, BASE_MTIME + 100))
     got = csv_folder.csv_folder_shares(spark, folder, run)
     assert spark_rows(got) == want
+
+
+def test_first_message_values_win(spark, tmp_path):
+    """Made-up messages: a redelivery whose values differ never replaces the first message."""
+    import datetime as dt
+
+    import pyarrow as pa
+
+    t = dt.datetime
+    schema = pa.schema(
+        [
+            ("msg_id", pa.int64()),
+            ("trip_uid", pa.string()),
+            ("received_at", pa.timestamp("us")),
+            ("vendor_id", pa.int32()),
+            ("tpep_pickup_datetime", pa.timestamp("us")),
+            ("tpep_dropoff_datetime", pa.timestamp("us")),
+            ("passenger_count", pa.int32()),
+            ("pu_location_id", pa.int32()),
+            ("do_location_id", pa.int32()),
+            ("trip_distance", pa.float64()),
+            ("total_amount", pa.float64()),
+        ]
+    )
+    # a: first message outside the window, redelivery inside it.
+    # b: the redelivery is listed before the original in the file and changes the count.
+    # c: two messages arriving at the same time; the lower msg_id wins.
+    rows = [
+        (1, "a", t(2025, 1, 1, 0, 5), 1, t(2024, 12, 31, 23, 50), t(2025, 1, 1, 0, 2), 1, 1, 2, 1.0, 10.0),
+        (7, "a", t(2025, 1, 3), 1, t(2025, 1, 5, 8), t(2025, 1, 5, 9), 1, 1, 2, 1.0, 10.0),
+        (9, "b", t(2025, 1, 6, 12), 2, t(2025, 1, 6, 9), t(2025, 1, 6, 10), 4, 1, 2, 1.0, 99.0),
+        (3, "b", t(2025, 1, 6, 11), 2, t(2025, 1, 6, 9), t(2025, 1, 6, 10), 2, 1, 2, 1.0, 20.0),
+        (5, "c", t(2025, 1, 6, 13), 2, t(2025, 1, 6, 12), t(2025, 1, 6, 12, 30), 3, 1, 2, 1.0, 30.0),
+        (4, "c", t(2025, 1, 6, 13), 2, t(2025, 1, 6, 12), t(2025, 1, 6, 12, 30), 0, 1, 2, 1.0, 31.0),
+    ]
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), folder / "part-0.parquet")
+    run = feed.StreamRun(str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = feed.daily_count_extremes_from_feed(spark, str(folder), run).collect()
+    assert sorted((r["date"], r["passenger_count"], r["trips_count"], r["max_amount"]) for r in got) == [
+        (dt.date(2025, 1, 6), 0, 1, 31.0),
+        (dt.date(2025, 1, 6), 2, 1, 20.0),
+    ]
+    dedup = feed.feed_dedup(spark, str(folder), feed.StreamRun(str(tmp_path / "o2"), str(tmp_path / "c2")))
+    assert sorted((r["trip_uid"], r["msg_id"]) for r in dedup.collect()) == [("a", 1), ("b", 3), ("c", 4)]
