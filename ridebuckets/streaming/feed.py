@@ -153,13 +153,17 @@ ORDER_COLUMNS = ("trip_uid", "received_at", "msg_id")
 def earliest_in_batch(feed: DataFrame, columns=TRIP_COLUMNS, partitions: int | None = None) -> DataFrame:
     """Each trip's earliest message within each micro-batch (stateless).
 
-    The messages are hash-partitioned on ``trip_uid`` and reduced by
-    :func:`earliest_per_trip` to each trip's earliest one (earliest
+    Each input partition is first reduced to its earliest message per
+    trip -- a map-side combine, so a trip redelivered very many times
+    sends one row per task, not all its copies, through the shuffle. The
+    rows are then hash-partitioned on ``trip_uid`` and reduced again by
+    :func:`earliest_per_trip` to each trip's earliest message (earliest
     ``received_at``, then lowest ``msg_id``), keeping ``columns``.
     """
     columns = [*columns, *[c for c in ORDER_COLUMNS if c not in columns]]
     trips = feed.select(*columns)
-    spread = trips.repartition(partitions, "trip_uid") if partitions else trips.repartition("trip_uid")
+    local = trips.mapInPandas(earliest_per_trip, trips.schema)
+    spread = local.repartition(partitions, "trip_uid") if partitions else local.repartition("trip_uid")
     return spread.mapInPandas(earliest_per_trip, trips.schema)
 
 
