@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridebuckets.plans import jobs, reports, sql_reports
+from ridebuckets.plans import jobs, reports, sql_reports, steps
 from ridebuckets.sources import tables
 from ridebuckets.sources.parquet_sink import write_report
 from ridebuckets.sources.scratch import fresh_dir
@@ -142,6 +142,109 @@ def parquet_sink(
     return write_report(reports.daily_share(tables.trips(spark, folder)), out, files, mode)
 
 
+# --- the building steps, each over the whole trips table ---------------------
+
+
+def to_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trip's pickup time and calendar day."""
+    return steps.pickup_days(tables.trips(spark, folder))
+
+
+def derive_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trip with its pickup day appended."""
+    return steps.with_pickup_day(tables.trips(spark, folder))
+
+
+def date_range_filter(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """The trips whose pickup day is in the window, with that day."""
+    return steps.window_trips(tables.trips(spark, folder), **kw)
+
+
+def project_alias(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """The window's trips under the names a bucket profile uses."""
+    return steps.profile_columns(tables.trips(spark, folder), **kw)
+
+
+def bucket_predicates(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """Per trip in the window, whether it falls in each fixed bucket."""
+    return steps.bucket_flags(tables.trips(spark, folder), **kw)
+
+
+def conditional_sql_if(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """Per trip in the window, its bucket's name, chosen with SQL if()."""
+    return steps.bucket_names_sql_if(tables.trips(spark, folder), **kw)
+
+
+def conditional_when(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """Per trip in the window, its bucket's name, chosen with when()."""
+    return steps.bucket_names_when(tables.trips(spark, folder), **kw)
+
+
+def regroup_sum(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """Trips per day, summed again from the per-(day, count) summary."""
+    return steps.trips_per_day(tables.trips(spark, folder), **kw)
+
+
+def conditional_count(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """Per day, trips with an unknown count, with none and with passengers."""
+    return steps.conditional_counts(tables.trips(spark, folder), **kw)
+
+
+def conditional_extremes(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """Per day, extreme amounts of trips with an unknown count and with 4+."""
+    return steps.conditional_extremes(tables.trips(spark, folder), **kw)
+
+
+def sort_by_date(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """The daily shares in date order."""
+    return steps.daily_share_by_date(tables.trips(spark, folder), **kw)
+
+
+def sort_multi_key(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """Trips per (day, count) in day, then count order, NULL first."""
+    return steps.group_count_by_date_and_count(tables.trips(spark, folder), **kw)
+
+
+def repartition_n(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """The daily shares spread round-robin over two partitions."""
+    return steps.daily_share_spread(tables.trips(spark, folder), **kw)
+
+
+def first_rows(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """The first 20 days of the daily shares."""
+    return steps.first_days(tables.trips(spark, folder), **kw)
+
+
+def row_total(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """Per day, each fixed bucket's trips and their total."""
+    return steps.bucket_totals(tables.trips(spark, folder), **kw)
+
+
+def percent_of_total(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """Per day, each fixed bucket's share before rounding."""
+    return steps.unrounded_shares(tables.trips(spark, folder), **kw)
+
+
+def round_double(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """Per day, each fixed bucket's share rounded half up to 2 places."""
+    return steps.rounded_shares(tables.trips(spark, folder), **kw)
+
+
+def cast_decimal(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """Per day, each fixed bucket's share as decimal(6,2)."""
+    return steps.decimal_shares(tables.trips(spark, folder), **kw)
+
+
+def temp_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The trips named as a SQL view and read back through it."""
+    return steps.trips_view(spark, tables.trips(spark, folder))
+
+
+def sql_over_views(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """Trips per day through chained SQL statements over views."""
+    return steps.trips_per_day_sql(spark, tables.trips(spark, folder), **kw)
+
+
 # --- the delivered CSV files ------------------------------------------------
 
 

@@ -259,3 +259,69 @@ FEED_DEDUP = first_messages_statement()
 DAILY_SHARE_FEED = over_feed(DAILY_SHARE)
 DAILY_EXTREMES_FEED = over_feed(DAILY_SHARE_EXTREMES)
 DAILY_COUNT_EXTREMES_FEED = over_feed(GROUP_COUNT_EXTREMES)
+
+
+# --- the building steps, over the whole trips table ---------------------------
+
+_DAY = "CAST(tpep_pickup_datetime AS DATE)"
+_IN_JANUARY = f"{_DAY} BETWEEN DATE '2025-01-01' AND DATE '2025-01-31'"
+_WINDOW_TRIPS = f"SELECT *, {_DAY} AS date FROM trips WHERE {_IN_JANUARY}"
+_BUCKET_NAME = (
+    "CASE WHEN passenger_count IS NULL THEN 'null' WHEN passenger_count = 0 THEN 'zero' "
+    "WHEN passenger_count = 1 THEN '1p' WHEN passenger_count = 2 THEN '2p' "
+    "WHEN passenger_count = 3 THEN '3p' WHEN passenger_count > 3 THEN '4p_plus' END"
+)
+_SHARES = [s for s, _, _ in _FIXED]
+
+PICKUP_DAYS = f"SELECT tpep_pickup_datetime, {_DAY} AS date FROM trips"
+WITH_PICKUP_DAY = f"SELECT *, {_DAY} AS date FROM trips"
+WINDOW_TRIPS = _WINDOW_TRIPS
+PROFILE_COLUMNS = (
+    f"SELECT {_DAY} AS date, tpep_pickup_datetime AS pickup_time, passenger_count AS category, "
+    f"total_amount AS amount FROM trips WHERE {_IN_JANUARY}"
+)
+BUCKET_FLAGS = (
+    "SELECT date, passenger_count, "
+    + ", ".join(
+        f"{p.replace('pc', 'passenger_count')} AS in_{s}"
+        if s == "null"
+        else f"coalesce({p.replace('pc', 'passenger_count')}, false) AS in_{s}"
+        for s, _, p in _FIXED
+    )
+    + f" FROM ({_WINDOW_TRIPS})"
+)
+BUCKET_NAMES = f"SELECT date, passenger_count, {_BUCKET_NAME} AS bucket FROM ({_WINDOW_TRIPS})"
+TRIPS_PER_DAY = f"SELECT date, CAST(count(*) AS BIGINT) AS trips_count FROM ({_WINDOW_TRIPS}) GROUP BY date"
+CONDITIONAL_COUNTS = (
+    "SELECT date, "
+    "CAST(count(*) FILTER (WHERE passenger_count IS NULL) AS BIGINT) AS trips_unknown, "
+    "CAST(count(*) FILTER (WHERE passenger_count = 0) AS BIGINT) AS trips_without_passengers, "
+    "CAST(count(*) FILTER (WHERE passenger_count >= 1) AS BIGINT) AS trips_with_passengers "
+    f"FROM ({_WINDOW_TRIPS}) GROUP BY date"
+)
+CONDITIONAL_EXTREMES = (
+    "SELECT date, "
+    "max(total_amount) FILTER (WHERE passenger_count IS NULL) AS max_amount_unknown, "
+    "min(total_amount) FILTER (WHERE passenger_count IS NULL) AS min_amount_unknown, "
+    "max(total_amount) FILTER (WHERE passenger_count > 3) AS max_amount_4p_plus, "
+    "min(total_amount) FILTER (WHERE passenger_count > 3) AS min_amount_4p_plus "
+    f"FROM ({_WINDOW_TRIPS}) GROUP BY date"
+)
+FIRST_DAYS = f"SELECT * FROM ({DAILY_SHARE}) ORDER BY date LIMIT 20"
+BUCKET_TOTALS = (
+    f"SELECT *, {' + '.join(f'trips_{s}' for s in _SHARES)} AS trips_total FROM ({PIVOT_FIXED})"
+)
+UNROUNDED_SHARES = (
+    "SELECT date, "
+    + ", ".join(f"CAST(trips_{s} AS DOUBLE) / nullif(trips_total, 0) * 100 AS percentage_{s}" for s in _SHARES)
+    + f" FROM ({BUCKET_TOTALS})"
+)
+DECIMAL_SHARES = (
+    "SELECT date, "
+    + ", ".join(
+        f"CAST(CAST(trips_{s} AS DOUBLE) / nullif(trips_total, 0) * 100 AS DECIMAL(6,2)) AS percentage_{s}"
+        for s in _SHARES
+    )
+    + f" FROM ({BUCKET_TOTALS})"
+)
+ALL_TRIPS = "SELECT * FROM trips"

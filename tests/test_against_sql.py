@@ -40,6 +40,26 @@ CASES = {
     "summed_extremes_report_job": (catalog.summed_extremes_report_job, expected.SUMMED_EXTREMES_REPORT_JOB),
     "monthly_share_reports_job": (catalog.monthly_share_reports_job, expected.MONTHLY_SHARE_REPORTS_JOB),
     "parquet_sink": (catalog.parquet_sink, expected.DAILY_SHARE),
+    "to_day": (catalog.to_day, expected.PICKUP_DAYS),
+    "derive_column": (catalog.derive_column, expected.WITH_PICKUP_DAY),
+    "date_range_filter": (catalog.date_range_filter, expected.WINDOW_TRIPS),
+    "project_alias": (catalog.project_alias, expected.PROFILE_COLUMNS),
+    "bucket_predicates": (catalog.bucket_predicates, expected.BUCKET_FLAGS),
+    "conditional_sql_if": (catalog.conditional_sql_if, expected.BUCKET_NAMES),
+    "conditional_when": (catalog.conditional_when, expected.BUCKET_NAMES),
+    "regroup_sum": (catalog.regroup_sum, expected.TRIPS_PER_DAY),
+    "conditional_count": (catalog.conditional_count, expected.CONDITIONAL_COUNTS),
+    "conditional_extremes": (catalog.conditional_extremes, expected.CONDITIONAL_EXTREMES),
+    "sort_by_date": (catalog.sort_by_date, expected.DAILY_SHARE),
+    "sort_multi_key": (catalog.sort_multi_key, expected.GROUP_COUNT),
+    "repartition_n": (catalog.repartition_n, expected.DAILY_SHARE),
+    "first_rows": (catalog.first_rows, expected.FIRST_DAYS),
+    "row_total": (catalog.row_total, expected.BUCKET_TOTALS),
+    "percent_of_total": (catalog.percent_of_total, expected.UNROUNDED_SHARES),
+    "round_double": (catalog.round_double, expected.DAILY_SHARE),
+    "cast_decimal": (catalog.cast_decimal, expected.DECIMAL_SHARES),
+    "temp_view": (catalog.temp_view, expected.ALL_TRIPS),
+    "sql_over_views": (catalog.sql_over_views, expected.TRIPS_PER_DAY),
     "feed_dedup_stream": (catalog.feed_dedup_stream, expected.FEED_DEDUP),
     "daily_share_stream": (catalog.daily_share_stream, expected.DAILY_SHARE_FEED),
     "daily_extremes_stream": (catalog.daily_extremes_stream, expected.DAILY_EXTREMES_FEED),

@@ -233,3 +233,30 @@ def test_hourly_and_keyed_shares(spark, edge):
     keyed = edge.withColumn("vendor_id", F.lit(2))
     per_vendor = reports.vendor_daily_share(keyed, START, END).drop("vendor_id")
     assert sorted(per_vendor.collect()) == sorted(reports.daily_share(edge, START, END).collect())
+
+
+def test_steps_on_edge_rows(spark, edge):
+    from ridebuckets.plans import steps
+
+    text = edge.withColumn("tpep_pickup_datetime", F.date_format("tpep_pickup_datetime", "yyyy-MM-dd HH:mm:ss"))
+    assert sorted(r["date"] for r in steps.pickup_days(text).collect() if r["date"]) == sorted(
+        r["date"] for r in steps.pickup_days(edge).collect() if r["date"]
+    )
+    odd_text = edge.withColumn("tpep_pickup_datetime", F.lit("2020-01-01T10:00:00"))
+    assert all(r["date"] is None for r in steps.pickup_days(odd_text).collect())
+    by_if = sorted(steps.bucket_names_sql_if(edge, START, END).collect(), key=str)
+    by_when = sorted(steps.bucket_names_when(edge, START, END).collect(), key=str)
+    assert by_if == by_when
+    names = {(r["passenger_count"], r["bucket"]) for r in by_when}
+    assert (None, "null") in names and (-1, None) in names and (6, "4p_plus") in names
+    flags = [r for r in steps.bucket_flags(edge, START, END).collect() if r["passenger_count"] is None]
+    assert all(r["in_null"] and not r["in_zero"] and not r["in_4p_plus"] for r in flags)
+    totals = {r["date"]: r["trips_total"] for r in steps.bucket_totals(edge, START, END).collect()}
+    assert totals[day("2020-01-01")] == 9 and totals[day("2020-01-04")] == 0
+    dec = {r["date"]: r for r in steps.decimal_shares(edge, START, END).collect()}
+    assert str(dec[day("2020-01-01")]["percentage_4p_plus"]) == "33.33"
+    assert dec[day("2020-01-04")]["percentage_null"] is None
+    assert [r["date"] for r in steps.first_days(edge, START, END, n=2).collect()] == [
+        day("2020-01-01"),
+        day("2020-01-02"),
+    ]
