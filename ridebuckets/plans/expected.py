@@ -73,21 +73,56 @@ def share_statement(
     return f"{counted} SELECT {', '.join(cols)} FROM d"
 
 
-def given_max_statement(source: str = "trips", start="2025-01-01", end="2025-01-31", max_count: int = 9) -> str:
-    """The dynamic profile for buckets NULL and 0..max_count, extremes 0.0 when empty."""
-    buckets = [("null", "null", "pc IS NULL")] + [(f"{i}p", str(i), f"pc = {i}") for i in range(max_count + 1)]
-    aggs, cols = [], ["date"]
+def dynamic_statement(
+    max_count: int | None,
+    source: str = "trips",
+    start="2025-01-01",
+    end="2025-01-31",
+    key: str = "date",
+    key_expr: str = "CAST(tpep_pickup_datetime AS DATE)",
+    divisor: str = "trips",
+    empty_extreme: str = "zero",
+    layout: str = "profile",
+) -> str:
+    """A dynamic-bucket report for buckets NULL and 0..max_count, for a known largest count.
+
+    ``divisor`` is "trips" (the buckets' trips) or "passengers" (the sum of
+    the day's counts); ``empty_extreme`` is "zero" or "null"; ``layout`` is
+    "profile" (share, maxP, minP per bucket) or "pivot" (trips, maxP, minP).
+    """
+    buckets = [("null", "null", "pc IS NULL")]
+    if max_count is not None and max_count >= 0:
+        buckets += [(f"{i}p", str(i), f"pc = {i}") for i in range(max_count + 1)]
+    aggs = ["CAST(sum(pc) AS BIGINT) AS passengers"]
     for s, e, p in buckets:
         aggs.append(f"CAST(count(*) FILTER (WHERE {p}) AS BIGINT) AS n_{e}")
         aggs.append(f"max(amt) FILTER (WHERE {p}) AS mx_{e}")
         aggs.append(f"min(amt) FILTER (WHERE {p}) AS mn_{e}")
-    total = "(" + " + ".join(f"n_{e}" for _, e, _ in buckets) + ")"
+    total = "(" + " + ".join(f"n_{e}" for _, e, _ in buckets) + ")" if divisor == "trips" else "passengers"
+    cols = [key]
     for s, e, _ in buckets:
-        cols.append(f"{_pct(f'n_{e}', total)} AS percentage_{s}")
-        cols.append(f"coalesce(mx_{e}, 0.0) AS maxP{e}")
-        cols.append(f"coalesce(mn_{e}, 0.0) AS minP{e}")
-    rows = _window_rows(source, start, end)
-    return f"WITH w AS ({rows}), d AS (SELECT date, {', '.join(aggs)} FROM w GROUP BY date) SELECT {', '.join(cols)} FROM d"
+        if layout == "pivot":
+            cols.append(f"n_{e} AS trips_{s}")
+        else:
+            cols.append(f"{_pct(f'n_{e}', total)} AS percentage_{s}")
+        for m, prefix in (("mx", "maxP"), ("mn", "minP")):
+            value = f"coalesce({m}_{e}, 0.0)" if empty_extreme == "zero" else f"{m}_{e}"
+            cols.append(f"{value} AS {prefix}{e}")
+    rows = _window_rows(source, start, end, f"{key_expr} AS {key}")
+    return (
+        f"WITH w AS ({rows}), d AS (SELECT {key}, {', '.join(aggs)} FROM w GROUP BY {key}) "
+        f"SELECT {', '.join(cols)} FROM d"
+    )
+
+
+def given_max_statement(source: str = "trips", start="2025-01-01", end="2025-01-31", max_count: int = 9) -> str:
+    """The dynamic profile for buckets NULL and 0..max_count, extremes 0.0 when empty."""
+    return dynamic_statement(max_count, source, start, end)
+
+
+def largest_count_statement(source: str = "trips", start="2025-01-01", end="2025-01-31") -> str:
+    """The largest passenger count in the window, which sets the dynamic reports' width."""
+    return f"SELECT max(pc) FROM ({_window_rows(source, start, end)})"
 
 
 def long_profile_statement(source: str = "trips", start="2025-01-01", end="2025-01-31") -> str:

@@ -92,3 +92,45 @@ def test_report_jobs_over_csv_equal_reports_over_typed_csv(spark, small_dir):
         assert spark_rows(job(spark, small_dir)) == spark_rows(report(trips))
     sql_rows = spark_rows(catalog.profile_report_sql_job(spark, small_dir))
     assert sql_rows == spark_rows(reports.daily_profile(trips))
+
+
+DYNAMIC = {
+    "daily_profile": (catalog.daily_profile, {}),
+    "daily_profile_sql": (catalog.daily_profile_sql, {}),
+    "daily_trips_per_100_passengers": (
+        catalog.daily_trips_per_100_passengers,
+        {"divisor": "passengers", "empty_extreme": "null"},
+    ),
+    "pivot_dynamic": (catalog.pivot_dynamic, {"empty_extreme": "null", "layout": "pivot"}),
+    "monthly_profile": (
+        catalog.monthly_profile,
+        {
+            "end": "2025-03-31",
+            "key": "month",
+            "key_expr": "CAST(date_trunc('month', tpep_pickup_datetime) AS DATE)",
+        },
+    ),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(DYNAMIC))
+def test_dynamic_report_matches_sql_for_its_width(spark, duck_for, name, folder):
+    """Reports whose width follows the data equal a statement written for the largest count found."""
+    run, options = DYNAMIC[name]
+    path = data_dir(folder)
+    con = duck_for(path)
+    end = options.get("end", "2025-01-31")
+    m = con.execute(expected.largest_count_statement(end=end)).fetchone()[0]
+    statement = expected.dynamic_statement(m, **options)
+    df = run(spark, path)
+    assert df.columns == duck_columns(con, statement)
+    assert_same_rows(spark_rows(df), duck_rows(con, statement), name)
+
+
+def test_csv_profile_jobs_match_sql(spark, duck_for, small_dir):
+    con = duck_for(small_dir)
+    m = con.execute(expected.over_csv(expected.largest_count_statement())).fetchone()[0]
+    statement = expected.over_csv(expected.dynamic_statement(m))
+    for job in (catalog.profile_report_job, catalog.profile_report_sql_job):
+        assert_same_rows(spark_rows(job(spark, small_dir)), duck_rows(con, statement), job.__name__)
