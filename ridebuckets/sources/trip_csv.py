@@ -26,7 +26,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridebuckets.functions.days import wallclock
 
 
 @dataclass(frozen=True)
@@ -66,54 +65,78 @@ PICKUP = "tpep_pickup_datetime"
 # files, stays under this many bytes; above it the join shuffles.
 BROADCAST_HEADER_BYTES = 32 * 1024 * 1024
 
-_WHOLE = r"^[+-]?[0-9]+(\.0*)?$"
-_INT = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_SPACE = " \t\r\n"
+# The field rules are SQL expression templates over column names. Each
+# stage of the parser is then one projection built from a few strings,
+# rather than hundreds of column objects assembled one call at a time;
+# only our own column names are ever substituted, never data values.
 
+# Characters trimmed around lines and fields: space, tab, carriage return, newline.
+_SPACE = "' \t\r\n'"
+_BOM = "\ufeff"
 
-def _strip(c: Column) -> Column:
-    return F.trim(c, F.lit(_SPACE))
+# Accepted text forms: whole numbers (2 or 2.0), integers, plain decimals.
+_WHOLE = "^[+-]?[0-9]+([.]0*)?$"
+_INT = "^[+-]?[0-9]+$"
+_DECIMAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+_WALLCLOCK = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
-def clean_field(raw: Column) -> Column:
-    """Trim white space, drop one pair of surrounding double quotes, trim again."""
-    t = _strip(raw)
-    quoted = t.startswith(F.lit('"')) & t.endswith(F.lit('"')) & (F.length(t) >= 2)
-    return _strip(F.when(quoted, F.substring(t, F.lit(2), F.length(t) - 2)).otherwise(t))
+def strip_sql(x: str) -> str:
+    """``x`` without surrounding white space."""
+    return f"btrim({x}, {_SPACE})"
 
 
-def line_text(line: str | Column = "line") -> Column:
-    """The line without a leading byte-order mark."""
-    c = F.col(line) if isinstance(line, str) else line
-    return F.when(c.startswith(F.lit("\ufeff")), F.substring(c, 2, 1 << 30)).otherwise(c)
+def clean_field_sql(x: str) -> str:
+    """Field ``x`` trimmed, without one pair of surrounding double quotes, trimmed again."""
+    t = strip_sql(x)
+    unquoted = (
+        f"CASE WHEN startswith({t}, '\"') AND endswith({t}, '\"') AND length({t}) >= 2 "
+        f"THEN substring({t}, 2, length({t}) - 2) ELSE {t} END"
+    )
+    return strip_sql(unquoted)
+
+
+def line_text_sql(line: str = "line") -> str:
+    """Line ``line`` without a leading byte-order mark."""
+    return f"CASE WHEN startswith({line}, '{_BOM}') THEN substring({line}, 2) ELSE {line} END"
 
 
-def raw_fields(line: str | Column = "line") -> Column:
+def raw_fields_sql(line: str = "line") -> str:
     """The comma-separated fields of a line, uncleaned."""
-    return F.split(line_text(line), ",", -1)
+    return f"split({line_text_sql(line)}, ',', -1)"
 
 
-def cleaned_fields(line: str | Column = "line") -> Column:
+def cleaned_fields_sql(line: str = "line") -> str:
     """All fields of a line, cleaned (used for headers and header copies)."""
-    return F.transform(raw_fields(line), clean_field)
+    return f"transform({raw_fields_sql(line)}, f -> {clean_field_sql('f')})"
 
 
-def parse_field(text: Column, kind: str) -> Column:
-    """A cleaned field typed by ``kind``; empty or unreadable gives NULL."""
+def parse_field_sql(text: str, kind: str) -> str:
+    """Cleaned field ``text`` typed by ``kind``; empty or unreadable gives NULL."""
     if kind == "time":
-        return wallclock(text)
+        return f"CASE WHEN {text} RLIKE '{_WALLCLOCK}' THEN try_cast({text} AS TIMESTAMP_NTZ) END"
     if kind == "whole":
-        return F.when(text.rlike(_WHOLE), F.regexp_extract(text, r"^([+-]?[0-9]+)", 1).try_cast("int"))
+        whole = f"regexp_extract({text}, '^([+-]?[0-9]+)', 1)"
+        return f"CASE WHEN {text} RLIKE '{_WHOLE}' THEN try_cast({whole} AS INT) END"
     if kind == "int":
-        return F.when(text.rlike(_INT), text.try_cast("int"))
+        return f"CASE WHEN {text} RLIKE '{_INT}' THEN try_cast({text} AS INT) END"
     if kind == "double":
-        return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+        return f"CASE WHEN {text} RLIKE '{_DECIMAL}' THEN try_cast({text} AS DOUBLE) END"
     if kind == "string":
-        return F.when(text != F.lit(""), text)
+        return f"CASE WHEN {text} <> '' THEN {text} END"
     raise ValueError(f"unknown field kind {kind}")
 
 
+def line_text(line: str = "line") -> Column:
+    """The line without a leading byte-order mark."""
+    return F.expr(line_text_sql(line))
+
+
+def cleaned_fields(line: str = "line") -> Column:
+    """All fields of a line, cleaned."""
+    return F.expr(cleaned_fields_sql(line))
+
+
 def header_table(lines: DataFrame, file_col: str = "file_name", first_line=None) -> DataFrame:
     """One row per file: its cleaned header and each column's 1-based position.
 
@@ -123,20 +146,20 @@ def header_table(lines: DataFrame, file_col: str = "file_name", first_line=None)
     sel = first_line if first_line is not None else (F.col("line_no") == F.lit(1))
     heads = lines.filter(sel).select(F.col(file_col).alias("_hfile"), cleaned_fields("line").alias("_header"))
     heads = heads.groupBy("_hfile").agg(F.min("_header").alias("_header"))
-    return heads.select(
+    return heads.selectExpr(
         "_hfile",
         "_header",
-        *[F.array_position(F.col("_header"), c.header).cast("int").alias(f"_pos{i}") for i, c in enumerate(TRIP_CSV_COLUMNS)],
+        *[f"CAST(array_position(_header, '{c.header}') AS INT) AS _pos{i}" for i, c in enumerate(TRIP_CSV_COLUMNS)],
     )
 
 
-def looks_like_header(line: str | Column = "line") -> Column:
+def looks_like_header(line: str = "line") -> Column:
     """Whether a line names only known trip columns (for lines without numbers)."""
-    names = F.array(*[F.lit(c.header) for c in TRIP_CSV_COLUMNS])
-    return F.when(
-        line_text(line).rlike(r'^\s*"?[A-Za-z_]'),
-        F.forall(cleaned_fields(line), lambda f: F.array_contains(names, f)),
-    ).otherwise(F.lit(False))
+    names = ", ".join(f"'{c.header}'" for c in TRIP_CSV_COLUMNS)
+    return F.expr(
+        f"CASE WHEN {line_text_sql(line)} RLIKE '^[ \t]*\"?[A-Za-z_]' "
+        f"THEN forall({cleaned_fields_sql(line)}, f -> array_contains(array({names}), f)) ELSE false END"
+    )
 
 
 def spread_lines(lines: DataFrame, min_share: float = 0.25) -> DataFrame:
@@ -159,11 +182,14 @@ def spread_lines(lines: DataFrame, min_share: float = 0.25) -> DataFrame:
 def _join_headers(lines: DataFrame, heads: DataFrame, file_col: str, broadcast_bytes: int) -> DataFrame:
     """Attach each file's header to its lines.
 
-    The header table has one row per file. Its size is measured first (one
-    small aggregate over the header rows); it is broadcast only below
-    ``broadcast_bytes``, otherwise the join shuffles on the file name and
+    The header table has one row per file. It is computed once -- written
+    to the shared checkpoint folder when the session names one -- and its
+    size is measured on that small copy. It is broadcast only below
+    ``broadcast_bytes``; otherwise the join shuffles on the file name and
     adaptive execution splits files with very many lines.
     """
+    if heads.sparkSession.sparkContext.getCheckpointDir() is not None:
+        heads = heads.checkpoint(eager=True)
     size = heads.agg(
         F.count(F.lit(1)).alias("files"),
         F.coalesce(F.sum(F.length(F.array_join("_header", ",")) + F.length("_hfile")), F.lit(0)).alias("chars"),
@@ -188,57 +214,53 @@ def classify_lines(
     (pickup missing or not ``yyyy-MM-dd HH:mm:ss``) or ``bad_value``
     (another non-empty field unreadable as its type).
 
-    The work is staged in three projections -- split the line once, clean
-    each field once, then type it -- so no expression is evaluated twice
-    per line; Catalyst keeps the stages apart because each stage's columns
-    are read several times by the next.
+    The work is staged in projections -- split the line once, clean each
+    field once, type it, then judge the line -- so no expression is
+    evaluated twice per line; Catalyst keeps the stages apart because each
+    stage's columns are read several times by the next.
     """
     if heads is None:
         heads = header_table(lines, file_col)
     keep = list(lines.columns)
     n_cols = len(TRIP_CSV_COLUMNS)
+    pickup_i = next(i for i, c in enumerate(TRIP_CSV_COLUMNS) if c.header == PICKUP)
     joined = _join_headers(spread_lines(lines), heads, file_col, broadcast_bytes)
+    quoted = [f"`{c}`" for c in keep]
 
-    split = joined.select(
-        *keep,
+    split = joined.selectExpr(
+        *quoted,
         "_header",
         *[f"_pos{i}" for i in range(n_cols)],
-        raw_fields("line").alias("_raw"),
-        _strip(line_text("line")).alias("_body"),
+        f"{raw_fields_sql('line')} AS _raw",
+        f"{strip_sql(line_text_sql('line'))} AS _body",
+    )
+    is_copy = (
+        f"CASE WHEN size(_raw) = size(_header) AND {clean_field_sql('_raw[0]')} = _header[0] "
+        f"THEN transform(_raw, f -> {clean_field_sql('f')}) = _header ELSE false END"
     )
-    raw = F.col("_raw")
-    n_fields = F.size(raw)
-    first_equal = clean_field(raw[0]) == F.col("_header")[0]
-    is_copy = F.when(
-        (n_fields == F.size(F.col("_header"))) & first_equal, F.transform(raw, clean_field) == F.col("_header")
-    ).otherwise(F.lit(False))
-    data = split.filter((F.col("_body") != F.lit("")) & ~is_copy)
-
-    fields = data.select(
-        *keep,
-        n_fields.alias("_n_fields"),
+    data = split.filter(f"_body <> '' AND NOT ({is_copy})")
+
+    fields = data.selectExpr(
+        *quoted,
+        "size(_raw) AS _n_fields",
         *[
-            F.when(F.col(f"_pos{i}") > 0, clean_field(F.try_element_at(raw, F.col(f"_pos{i}")))).alias(f"_t{i}")
+            f"CASE WHEN _pos{i} > 0 THEN {clean_field_sql(f'try_element_at(_raw, _pos{i})')} END AS _t{i}"
             for i in range(n_cols)
         ],
     )
-
-    values, bad = [], []
-    pickup_i = next(i for i, c in enumerate(TRIP_CSV_COLUMNS) if c.header == PICKUP)
-    for i, c in enumerate(TRIP_CSV_COLUMNS):
-        text = F.col(f"_t{i}")
-        value = parse_field(text, c.kind)
-        values.append(value.alias(f"_v{i}"))
-        if i != pickup_i:
-            bad.append((text != F.lit("")) & value.isNull())
-    any_bad = F.coalesce(*[F.when(b, F.lit(True)) for b in bad], F.lit(False))
-    checked = fields.select(*keep, "_n_fields", *values, any_bad.alias("_any_bad"))
+    typed = fields.selectExpr(
+        *quoted,
+        "_n_fields",
+        *[f"_t{i}" for i in range(n_cols)],
+        *[f"{parse_field_sql(f'_t{i}', c.kind)} AS _v{i}" for i, c in enumerate(TRIP_CSV_COLUMNS)],
+    )
+    bad = " OR ".join(f"(_t{i} <> '' AND _v{i} IS NULL)" for i in range(n_cols) if i != pickup_i)
     reason = (
-        F.when(F.col("_n_fields") != F.lit(n_cols), F.lit("field_count"))
-        .when(F.col(f"_v{pickup_i}").isNull(), F.lit("pickup_time"))
-        .when(F.col("_any_bad"), F.lit("bad_value"))
+        f"CASE WHEN _n_fields <> {n_cols} THEN 'field_count' "
+        f"WHEN _v{pickup_i} IS NULL THEN 'pickup_time' "
+        f"WHEN coalesce({bad}, false) THEN 'bad_value' END AS reason"
     )
-    return checked.select(*keep, *[f"_v{i}" for i in range(n_cols)], reason.alias("reason"), "_n_fields")
+    return typed.selectExpr(*quoted, *[f"_v{i}" for i in range(n_cols)], reason, "_n_fields")
 
 
 def text_lines(text: DataFrame, file_col: str = "_metadata.file_path") -> DataFrame:
