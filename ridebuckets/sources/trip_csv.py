@@ -179,16 +179,19 @@ def spread_lines(lines: DataFrame, min_share: float = 0.25) -> DataFrame:
     return lines
 
 
-def _join_headers(lines: DataFrame, heads: DataFrame, file_col: str, broadcast_bytes: int) -> DataFrame:
+def _join_headers(
+    lines: DataFrame, heads: DataFrame, file_col: str, broadcast_bytes: int, materialise: bool = True
+) -> DataFrame:
     """Attach each file's header to its lines.
 
-    The header table has one row per file. It is computed once -- written
-    to the shared checkpoint folder when the session names one -- and its
-    size is measured on that small copy. It is broadcast only below
-    ``broadcast_bytes``; otherwise the join shuffles on the file name and
-    adaptive execution splits files with very many lines.
+    The header table has one row per file. With ``materialise`` it is
+    computed once -- written to the shared checkpoint folder when the
+    session names one -- and its size is measured on that small copy. It
+    is broadcast only below ``broadcast_bytes``; otherwise the join
+    shuffles on the file name and adaptive execution splits files with
+    very many lines.
     """
-    if heads.sparkSession.sparkContext.getCheckpointDir() is not None:
+    if materialise and heads.sparkSession.sparkContext.getCheckpointDir() is not None:
         heads = heads.checkpoint(eager=True)
     size = heads.agg(
         F.count(F.lit(1)).alias("files"),
@@ -204,6 +207,7 @@ def classify_lines(
     file_col: str = "file_name",
     heads: DataFrame | None = None,
     broadcast_bytes: int = BROADCAST_HEADER_BYTES,
+    materialise_heads: bool = True,
 ) -> DataFrame:
     """Every data line with its typed fields and the reason it cannot be read.
 
@@ -224,7 +228,7 @@ def classify_lines(
     keep = list(lines.columns)
     n_cols = len(TRIP_CSV_COLUMNS)
     pickup_i = next(i for i, c in enumerate(TRIP_CSV_COLUMNS) if c.header == PICKUP)
-    joined = _join_headers(spread_lines(lines), heads, file_col, broadcast_bytes)
+    joined = _join_headers(spread_lines(lines), heads, file_col, broadcast_bytes, materialise_heads)
     quoted = [f"`{c}`" for c in keep]
 
     split = joined.selectExpr(
@@ -281,14 +285,16 @@ def file_headers(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
     return header_table(lines, file_col, first_line=looks_like_header("line"))
 
 
-def csv_scan(lines: DataFrame, file_col: str = "file_name", heads: DataFrame | None = None) -> DataFrame:
+def csv_scan(
+    lines: DataFrame, file_col: str = "file_name", heads: DataFrame | None = None, materialise_heads: bool = True
+) -> DataFrame:
     """Typed trip rows from CSV lines, one per line with exactly 18 fields.
 
     Columns keep the header's names and file order. A field that cannot be
     read as its column's type is NULL and the row stays; repeated lines
     give repeated rows.
     """
-    parsed = classify_lines(lines, file_col, heads)
+    parsed = classify_lines(lines, file_col, heads, materialise_heads=materialise_heads)
     rows = parsed.filter(F.col("_n_fields") == F.lit(len(TRIP_CSV_COLUMNS)))
     return rows.select(
         *[F.col(f"_v{i}").cast(SPARK_TYPES[c.kind]).alias(c.header) for i, c in enumerate(TRIP_CSV_COLUMNS)]

@@ -42,7 +42,8 @@ def csv_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
 def batch_counts(batch: DataFrame, spec: ProfileSpec, start, end) -> DataFrame:
     """Per-day bucket counts of one batch of CSV lines."""
     lines = text_lines(batch, "_file")
-    trips = csv_scan(lines, "file_name", heads=file_headers(lines))
+    # A batch's header table is a few rows read right away: it is not materialised.
+    trips = csv_scan(lines, "file_name", heads=file_headers(lines), materialise_heads=False)
     in_window = trips_in_window(trips.select("tpep_pickup_datetime", "passenger_count", "total_amount"), start, end)
     return spread_rows(in_window, ("date",), "passenger_count", "total_amount", spec.buckets, None)
 
