@@ -8,15 +8,20 @@ passenger-count bucket it yields
   buckets (or, as an option, the sum of the counts themselves),
 * optionally the bucket's highest and lowest amount.
 
-Execution is two aggregations. The first groups the raw rows by key and
-category -- three cheap aggregates per row, combined map-side, so only
-one row per (key, category) and task is shuffled and a hot key cannot
-skew it. The second spreads those few rows into bucket columns with
-conditional aggregates. The alternative, one pass of conditional
-aggregates over the raw rows, evaluates three expressions per bucket for
-every input row; the long form is cheaper per row once extremes are
-wanted, and its cost does not grow with the number of buckets. Shares
-alone over the six fixed buckets are cheapest as one pass of ``count_if``.
+Two execution forms give the same columns:
+
+* direct: one aggregation of conditional aggregates over the rows
+  (``count_if`` and ``max``/``min`` of ``when`` per bucket), combined
+  map-side, so one shuffle of one row per key and task;
+* long: group the rows by key and category first -- three plain
+  aggregates per row -- then spread those few rows into bucket columns.
+
+For the six fixed buckets both cost the same per row (measured on 9
+million trips), so the direct form wins by its single shuffle. Its work
+per row grows with the number of buckets, and very wide aggregations
+leave whole-stage code generation, so reports with many buckets use the
+long form, whose cost per row does not depend on the bucket count.
+Either way a hot key cannot skew the shuffle.
 """
 
 from __future__ import annotations
@@ -31,7 +36,7 @@ from ridebuckets.functions.shares import cast_decimal, pct, percent_of_total, ro
 
 EXTREMES = (None, "true", "summed")
 
-# Share-only profiles with at most this many buckets aggregate in one pass.
+# Profiles with at most this many buckets aggregate in one pass.
 DIRECT_BUCKET_LIMIT = 8
 
 
@@ -211,13 +216,14 @@ def bucket_profile(
 
     ``strategy`` is "long" (aggregate by key and category, then spread the
     few resulting rows), "direct" (one pass of conditional aggregates, as
-    streaming queries need) or "auto": direct for shares alone over a few
-    buckets, where one ``count_if`` per bucket is cheaper than a second
-    aggregation, and long as soon as extremes are wanted.
+    streaming queries need) or "auto": direct for up to
+    ``DIRECT_BUCKET_LIMIT`` buckets, long for more, and long for summed
+    extremes, which need each count's extremes first.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if strategy == "auto":
-        strategy = "direct" if (spec.extremes is None and len(spec.buckets) <= DIRECT_BUCKET_LIMIT) else "long"
+        few = len(spec.buckets) <= DIRECT_BUCKET_LIMIT
+        strategy = "direct" if (few and spec.extremes != "summed") else "long"
     extra = dict(with_category_sum=spec.divisor == "category_sum", with_max_category=max_allowed is not None)
     if strategy == "direct" and spec.extremes != "summed":
         spread = spread_rows(df, keys, category, measure, spec.buckets, spec.extremes, **extra)
