@@ -134,3 +134,13 @@ def test_csv_profile_jobs_match_sql(spark, duck_for, small_dir):
     statement = expected.over_csv(expected.dynamic_statement(m))
     for job in (catalog.profile_report_job, catalog.profile_report_sql_job):
         assert_same_rows(spark_rows(job(spark, small_dir)), duck_rows(con, statement), job.__name__)
+
+
+def test_preview_job_matches_sql(spark, duck_for, small_dir):
+    con = duck_for(small_dir)
+    m = con.execute(expected.over_csv(expected.largest_count_statement())).fetchone()[0]
+    per_100 = expected.dynamic_statement(m, divisor="passengers", empty_extreme="null")
+    statement = expected.over_csv(f"SELECT * FROM ({per_100}) ORDER BY date LIMIT 20")
+    got = catalog.passenger_profile_preview_job(spark, small_dir)
+    assert got.columns == duck_columns(con, statement)
+    assert_same_rows(spark_rows(got), duck_rows(con, statement), "passenger_profile_preview_job")
