@@ -38,15 +38,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
-    """Names of the files directly inside ``path`` ending with ``suffix``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(
-        st.getPath().getName()
-        for st in fs.listStatus(hpath)
-        if st.isFile() and st.getPath().getName().endswith(suffix)
-    )

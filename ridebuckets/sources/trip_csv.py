@@ -127,11 +127,6 @@ def parse_field_sql(text: str, kind: str) -> str:
     raise ValueError(f"unknown field kind {kind}")
 
 
-def line_text(line: str = "line") -> Column:
-    """The line without a leading byte-order mark."""
-    return F.expr(line_text_sql(line))
-
-
 def cleaned_fields(line: str = "line") -> Column:
     """All fields of a line, cleaned."""
     return F.expr(cleaned_fields_sql(line))

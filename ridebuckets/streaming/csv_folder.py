@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ridebuckets.operators.grouping import trips_in_window
 from ridebuckets.operators.profile import ProfileSpec, shape_profile, spread_rows
 from ridebuckets.plans.reports import DEFAULT_END, DEFAULT_START, SHARE
-from ridebuckets.sources.trip_csv import classify_lines, csv_scan, file_headers, text_lines
+from ridebuckets.sources.trip_csv import csv_scan, file_headers, text_lines
 from ridebuckets.streaming.feed import StreamRun, run_to_end
 from ridebuckets.streaming.tables import latest_version, prune_versions, read_latest, stream_source, version_path
 
@@ -54,11 +54,6 @@ def add_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("date").agg(*[F.sum(c).cast("bigint").alias(c) for c in n_cols])
 
 
-def share_table(counts: DataFrame, spec: ProfileSpec) -> DataFrame:
-    """Shares from per-day bucket counts."""
-    return shape_profile(add_counts(counts), ("date",), spec)
-
-
 def counts_writer(spark: SparkSession, run: StreamRun, spec: ProfileSpec, start, end):
     """``foreachBatch`` function: add this batch's counts to the running ones, then refresh the result."""
     counts_dir = f"{run.output}/counts"
