@@ -243,7 +243,7 @@ def classify_lines(
         *quoted,
         "size(_raw) AS _n_fields",
         *[
-            f"CASE WHEN _pos{i} > 0 THEN {clean_field_sql(f'try_element_at(_raw, _pos{i})')} END AS _t{i}"
+            f"{clean_field_sql(f'try_element_at(_raw, nullif(_pos{i}, 0))')} AS _t{i}"
             for i in range(n_cols)
         ],
     )
