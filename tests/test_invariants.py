@@ -89,3 +89,19 @@ def test_group_count_and_long_profile_laws(table):
         shares = [r["share"] for r in rows if r["share"] is not None]
         if shares:
             assert abs(sum(shares) - 100) <= 0.005 * len(rows) + 1e-9
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_session_time_zone_changes_nothing(spark, zone):
+    folder = data_dir("sf0.001")
+    from ridebuckets import catalog
+
+    queries = (catalog.daily_share, catalog.hourly_share, catalog.csv_scan, catalog.daily_share_extremes)
+    before = {q.__name__: spark_rows(q(spark, folder)) for q in queries}
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        after = {q.__name__: spark_rows(q(spark, folder)) for q in queries}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert after == before
