@@ -159,3 +159,17 @@ def test_spread_lines_only_when_few_tasks(spark, lines):
 def test_bom_only_at_line_start(lines):
     first = lines.filter(F.col("line_no") == 1).filter(F.col("file_name") == "a.csv").first()
     assert first["line"].startswith("﻿")
+
+
+def test_method_limit_applied_only_over_the_default(spark):
+    from ridebuckets.sources.trip_csv import METHOD_LIMIT_KEY, prefer_jit_sized_methods
+
+    old = spark.conf.get(METHOD_LIMIT_KEY)
+    try:
+        spark.conf.set(METHOD_LIMIT_KEY, "20000")
+        assert prefer_jit_sized_methods(spark) == "20000"
+        assert spark.conf.get(METHOD_LIMIT_KEY) == "20000"
+        spark.conf.set(METHOD_LIMIT_KEY, "65535")
+        assert prefer_jit_sized_methods(spark) == "8000"
+    finally:
+        spark.conf.set(METHOD_LIMIT_KEY, old)
