@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridebuckets.functions.buckets import FIXED_BUCKETS, dynamic_buckets
-from ridebuckets.operators.profile import spread_buckets, spread_rows, summary_and_width
+from ridebuckets.operators.profile import fail_above, spread_buckets, spread_rows, summary_and_width
 
 
 def pivot_fixed(
@@ -36,12 +36,16 @@ def pivot_dynamic(
     Every bucket gets its three columns even where no row has that count:
     ``trips_<b>`` is then 0 and ``maxP<b>``/``minP<b>`` are NULL. Without
     ``max_count``, the largest count is read from the long summary, which
-    is materialised once (see :func:`summary_and_width`).
+    is materialised once (see :func:`summary_and_width`); with it, a count
+    above ``max_count`` fails the job.
     """
     keys = list(keys)
+    fixed = max_count is not None
     summary, max_count = summary_and_width(df, keys, category, measure, max_count)
     buckets = dynamic_buckets(max_count, cap)
-    spread = spread_buckets(summary, keys, category, buckets, "true")
+    spread = spread_buckets(summary, keys, category, buckets, "true", with_max_category=fixed)
+    if fixed:
+        spread = fail_above(spread, category, max_count)
     cols = list(keys)
     for i, b in enumerate(buckets):
         cols += [

@@ -233,20 +233,29 @@ def bucket_profile(
     else:
         raise ValueError("strategy must be 'long' or 'direct'")
     if max_allowed is not None:
-        spread = spread.filter(
-            F.when(
-                F.col("_maxcat") > F.lit(max_allowed),
-                F.raise_error(
-                    F.concat(
-                        F.lit(f"{category} above the largest bucket {max_allowed}: found "),
-                        F.col("_maxcat").cast("string"),
-                    )
-                ),
-            ).otherwise(F.lit(True))
-        )
+        spread = fail_above(spread, category, max_allowed)
     return shape_profile(spread, keys, spec)
 
 
+def fail_above(spread: DataFrame, category: str, max_allowed: int) -> DataFrame:
+    """Fail the job if a group's largest count (``_maxcat``) exceeds ``max_allowed``.
+
+    The check rides in the aggregation that already runs, so it costs no
+    scan; the error names the limit and the count found.
+    """
+    return spread.filter(
+        F.when(
+            F.col("_maxcat") > F.lit(max_allowed),
+            F.raise_error(
+                F.concat(
+                    F.lit(f"{category} above the largest bucket {max_allowed}: found "),
+                    F.col("_maxcat").cast("string"),
+                )
+            ),
+        ).otherwise(F.lit(True))
+    )
+
+
 def bucket_profile_long(
     df: DataFrame,
     keys,
@@ -354,9 +363,12 @@ def dynamic_profile(
     """A profile whose buckets are NULL and every count ``0..M``.
 
     ``spec_for(M)`` gives the :class:`ProfileSpec` for a largest count
-    ``M``; see :func:`summary_and_width` for how ``M`` is found.
+    ``M``; see :func:`summary_and_width` for how ``M`` is found. When the
+    caller fixes ``M``, a count above it fails the job rather than falling
+    silently outside every bucket.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    fixed = max_count is not None
     summary, max_count = summary_and_width(df, keys, category, measure, max_count)
     spec = spec_for(max_count)
     spread = spread_buckets(
@@ -366,5 +378,8 @@ def dynamic_profile(
         spec.buckets,
         spec.extremes,
         with_category_sum=spec.divisor == "category_sum",
+        with_max_category=fixed,
     )
+    if fixed:
+        spread = fail_above(spread, category, max_count)
     return shape_profile(spread, keys, spec)

@@ -40,14 +40,16 @@ def daily_share_sql(
     return spark.sql(statement("daily_share"), args=args)
 
 
-def profile_statement(buckets) -> str:
+def profile_statement(buckets, check_max: bool = False) -> str:
     """SQL for the dynamic daily profile over ``buckets``, read from the summary view.
 
     The view named ``:summary`` holds one row per (date, passenger_count)
     with trips and extreme amounts. Shares are ``n / N * 100`` cast to
-    ``decimal(6,2)``; an empty bucket's extremes are 0.0.
+    ``decimal(6,2)``; an empty bucket's extremes are 0.0. With
+    ``check_max``, a count above the parameter ``:max_count`` fails the
+    statement instead of falling outside every bucket.
     """
-    aggs, shares = [], []
+    aggs, shares = ["max(passenger_count) AS top_count"], []
     for i, b in enumerate(buckets):
         p = b.sql_predicate("passenger_count")
         aggs.append(f"coalesce(sum(trips) FILTER (WHERE {p}), 0) AS n_{i}")
@@ -67,6 +69,12 @@ def profile_statement(buckets) -> str:
         f"day_totals AS (SELECT *, {total} AS n_all FROM day_counts)\n"
         f"SELECT date,\n       {sep.join(shares)}\n"
         "FROM day_totals"
+        + (
+            "\nWHERE CASE WHEN top_count > :max_count THEN raise_error(concat("
+            "'passenger_count above the largest bucket ', :max_count, ': found ', top_count)) ELSE true END"
+            if check_max
+            else ""
+        )
     )
 
 
@@ -99,4 +107,6 @@ def daily_profile_sql(
     summary.createOrReplaceTempView(summary_view)
     if max_count is None:
         max_count = spark.sql(LARGEST_COUNT, args={"summary": summary_view}).first()["m"]
-    return spark.sql(profile_statement(dynamic_buckets(max_count, cap)), args={"summary": summary_view})
+        return spark.sql(profile_statement(dynamic_buckets(max_count, cap)), args={"summary": summary_view})
+    statement_text = profile_statement(dynamic_buckets(max_count, cap), check_max=True)
+    return spark.sql(statement_text, args={"summary": summary_view, "max_count": max_count})

@@ -260,3 +260,20 @@ def test_steps_on_edge_rows(spark, edge):
         day("2020-01-01"),
         day("2020-01-02"),
     ]
+
+
+def test_fixed_width_below_the_data_fails(spark, edge):
+    from ridebuckets.plans.sql_reports import daily_profile_sql
+
+    for build in (
+        lambda: reports.daily_profile(edge, START, END, max_count=5),
+        lambda: reports.daily_trips_per_100_passengers(edge, START, END, max_count=5),
+        lambda: reports.pivot_dynamic_report(edge, START, END, max_count=5),
+        lambda: daily_profile_sql(spark, edge, START, END, max_count=5, view="edge_trips"),
+    ):
+        with pytest.raises(Exception, match="largest bucket 5: found 6"):
+            build().collect()
+    wide = by_date(reports.daily_profile(edge, START, END, max_count=7))
+    assert wide[day("2020-01-01")]["percentage_7p"] == 0.0
+    sql_wide = by_date(daily_profile_sql(spark, edge, START, END, max_count=6, view="edge_trips"))
+    assert float(sql_wide[day("2020-01-01")]["percentage_6p"]) == 11.11
