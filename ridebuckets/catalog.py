@@ -22,7 +22,7 @@ from ridebuckets.sources import tables
 from ridebuckets.sources.parquet_sink import write_report
 from ridebuckets.sources.scratch import fresh_dir
 from ridebuckets.sources.trip_csv import csv_scan as _csv_scan
-from ridebuckets.sources.trip_csv import ingest, read_ingest, write_ingest
+from ridebuckets.sources.trip_csv import ingest, quarantine_summary, read_ingest, write_ingest
 from ridebuckets.streaming import feed as feed_streams
 
 
@@ -270,6 +270,11 @@ def csv_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return ingest(tables.trip_csv(spark, folder))[1]
 
 
+def csv_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per CSV file: data lines, accepted lines and lines set aside per reason."""
+    return quarantine_summary(tables.trip_csv(spark, folder))
+
+
 def share_report_job(spark: SparkSession, folder: str, **kw) -> DataFrame:
     """Daily shares from the CSV files, written as two Parquet files."""
     return jobs.share_report_job(spark, tables.trip_csv(spark, folder), **kw)

@@ -285,6 +285,14 @@ PIVOT_FIXED = (
 CSV_SCAN = csv_scan_statement()
 TRIP_CSV_INGEST = csv_ingest_statement()
 CSV_LINE_QUARANTINE = csv_quarantine_statement()
+CSV_QUARANTINE_SUMMARY = (
+    f"WITH c AS ({csv_classified_statement()}) SELECT file_name, CAST(count(*) AS BIGINT) AS data_lines, "
+    "CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS accepted_lines, "
+    "CAST(count(*) FILTER (WHERE reason = 'field_count') AS BIGINT) AS field_count_lines, "
+    "CAST(count(*) FILTER (WHERE reason = 'pickup_time') AS BIGINT) AS pickup_time_lines, "
+    "CAST(count(*) FILTER (WHERE reason = 'bad_value') AS BIGINT) AS bad_value_lines "
+    "FROM c GROUP BY file_name"
+)
 SHARE_REPORT_JOB = over_csv(DAILY_SHARE)
 SHARE_REPORT_SENTINEL_JOB = over_csv(DAILY_SHARE_NULL_SENTINEL)
 EXTREMES_REPORT_JOB = over_csv(DAILY_SHARE_EXTREMES)

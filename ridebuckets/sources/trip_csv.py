@@ -350,6 +350,24 @@ def ingest(lines: DataFrame, file_col: str = "file_name") -> tuple[DataFrame, Da
     return accepted_trips(classified, file_col), quarantined_lines(classified, file_col)
 
 
+REASONS = ("field_count", "pickup_time", "bad_value")
+
+
+def quarantine_summary(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
+    """Per delivered file: its data lines, how many were accepted, and how many set aside per reason.
+
+    One aggregation over the classified lines, combined map-side, so a
+    file holding most lines costs no more shuffle than any other.
+    """
+    classified = classify_lines(lines, file_col)
+    reason = F.col("reason")
+    return classified.groupBy(F.col(file_col).alias("file_name")).agg(
+        F.count(F.lit(1)).alias("data_lines"),
+        F.count_if(reason.isNull()).alias("accepted_lines"),
+        *[F.count_if(reason == F.lit(r)).alias(f"{r}_lines") for r in REASONS],
+    )
+
+
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 

@@ -33,6 +33,7 @@ CASES = {
     "pivot_fixed": (catalog.pivot_fixed, expected.PIVOT_FIXED),
     "csv_scan": (catalog.csv_scan, expected.CSV_SCAN),
     "csv_line_quarantine": (catalog.csv_line_quarantine, expected.CSV_LINE_QUARANTINE),
+    "csv_quarantine_summary": (catalog.csv_quarantine_summary, expected.CSV_QUARANTINE_SUMMARY),
     "trip_csv_ingest": (catalog.trip_csv_ingest, expected.TRIP_CSV_INGEST),
     "share_report_job": (catalog.share_report_job, expected.SHARE_REPORT_JOB),
     "share_report_sentinel_job": (catalog.share_report_sentinel_job, expected.SHARE_REPORT_SENTINEL_JOB),
