@@ -61,11 +61,18 @@ def counts_writer(spark: SparkSession, run: StreamRun, spec: ProfileSpec, start,
     written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch_counts(batch, spec, start, end)
-        before = latest_version(spark, counts_dir, below=batch_id)
-        if before is not None:
-            counts = counts.unionByName(spark.read.parquet(before))
-        add_counts(counts).write.mode("overwrite").parquet(version_path(counts_dir, batch_id))
+        # Finding the headers and typing the lines read the batch twice; keep it
+        # for the length of this call (it is bounded by the files per batch, and
+        # a lost block is read again from the replayable file source).
+        batch = batch.persist()
+        try:
+            counts = batch_counts(batch, spec, start, end)
+            before = latest_version(spark, counts_dir, below=batch_id)
+            if before is not None:
+                counts = counts.unionByName(spark.read.parquet(before))
+            add_counts(counts).write.mode("overwrite").parquet(version_path(counts_dir, batch_id))
+        finally:
+            batch.unpersist()
         running = spark.read.parquet(version_path(counts_dir, batch_id))
         shape_profile(running, ("date",), spec).write.mode("overwrite").parquet(version_path(table_dir, batch_id))
         written.append(batch_id)
