@@ -211,7 +211,10 @@ def finalised_share_stream(
     stray far-future pickup cannot push it forward. A trip is then counted
     once while its de-duplication state lives (until the watermark passes
     its pickup by ``lateness``); messages for a day already finalised are
-    dropped, so all state stays bounded.
+    dropped, so all state stays bounded. As for any chain of stateful
+    operators in Spark, a micro-batch judges lateness by the watermark of
+    the batch before it: a message is dropped once the watermark has
+    passed its pickup for a whole batch.
     """
     trips = earliest_in_batch(feed, REPORT_COLUMNS)
     trips = _in_window(trips, start, end).withColumn("_event", event_time(PICKUP))

@@ -173,3 +173,41 @@ def test_first_message_values_win(spark, tmp_path):
     ]
     dedup = feed.feed_dedup(spark, str(folder), feed.StreamRun(str(tmp_path / "o2"), str(tmp_path / "c2")))
     assert sorted((r["trip_uid"], r["msg_id"]) for r in dedup.collect()) == [("a", 1), ("b", 3), ("c", 4)]
+
+
+def test_watermark_drops_messages_for_finalised_days(spark, tmp_path):
+    """Made-up feed in three deliveries: a day closes once event time passes it by the lateness."""
+    import datetime as dt
+
+    import pyarrow as pa
+
+    t = dt.datetime
+    schema = pq.read_schema(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "trip_feed.parquet"))
+
+    def message(msg_id, uid, pickup, count):
+        return {
+            "msg_id": msg_id, "trip_uid": uid, "received_at": pickup + dt.timedelta(hours=1), "vendor_id": 1,
+            "tpep_pickup_datetime": pickup, "tpep_dropoff_datetime": pickup + dt.timedelta(minutes=20),
+            "passenger_count": count, "pu_location_id": 1, "do_location_id": 2, "trip_distance": 1.0,
+            "total_amount": 10.0,
+        }
+
+    deliveries = [
+        [message(1, "a", t(2025, 1, 5, 10), 1), message(2, "b", t(2025, 1, 5, 11), 2)],
+        [message(3, "c", t(2025, 1, 8, 12), 1)],  # event time moves past 5 January by more than a day
+        [message(5, "e", t(2025, 1, 9, 12), 1)],  # the next batch closes 5 January
+        [message(4, "d", t(2025, 1, 5, 12), 3), message(6, "f", t(2025, 1, 20, 12), 1)],  # "d" is too late
+    ]
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    for i, rows in enumerate(deliveries):
+        path = folder / f"part-{i}.parquet"
+        pq.write_table(pa.Table.from_pylist(rows, schema), path)
+        os.utime(path, (BASE_MTIME + i, BASE_MTIME + i))
+    run = feed.StreamRun(str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = {r["date"]: r for r in feed.finalised_shares_from_feed(spark, str(folder), run, max_files_per_trigger=1).collect()}
+    fifth = got[dt.date(2025, 1, 5)]
+    assert (fifth["percentage_1p"], fifth["percentage_2p"], fifth["percentage_3p"]) == (50.0, 50.0, 0.0)
+    assert got[dt.date(2025, 1, 8)]["percentage_1p"] == 100.0
+    assert got[dt.date(2025, 1, 9)]["percentage_1p"] == 100.0
+    assert dt.date(2025, 1, 20) not in got  # still open: nothing has passed it yet
