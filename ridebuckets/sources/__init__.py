@@ -13,6 +13,7 @@ from ridebuckets.sources.trip_csv import (
     ingest,
     ingest_rows,
     quarantined_lines,
+    read_csv_files,
     read_ingest,
     text_lines,
     write_ingest,
@@ -31,6 +32,7 @@ __all__ = [
     "load_table",
     "path_exists",
     "quarantined_lines",
+    "read_csv_files",
     "read_ingest",
     "shared_dir",
     "table_path",

@@ -132,14 +132,30 @@ def cleaned_fields(line: str = "line") -> Column:
     return F.expr(cleaned_fields_sql(line))
 
 
+def header_lines(lines: DataFrame) -> DataFrame:
+    """The lines that hold their file's header.
+
+    Line 1 of each file; for lines without numbers (read straight from
+    files by :func:`read_csv_files`), a line naming only known columns.
+    The two cases are separate selections so that both reach the Parquet
+    reader as pushed filters (``line_no = 1`` and ``line_no IS NULL``); on
+    the numbered line table the second is skipped from row-group
+    statistics alone.
+    """
+    number = F.col("line_no")
+    numbered = lines.filter(number == F.lit(1))
+    unnumbered = lines.filter(number.isNull()).filter(looks_like_header("line"))
+    return numbered.unionByName(unnumbered)
+
+
 def header_table(lines: DataFrame, file_col: str = "file_name", first_line=None) -> DataFrame:
     """One row per file: its cleaned header and each column's 1-based position.
 
-    ``first_line`` selects header rows; by default line 1 of every file.
+    ``first_line`` selects header rows; by default :func:`header_lines`.
     Position 0 marks a column the header does not name.
     """
-    sel = first_line if first_line is not None else (F.col("line_no") == F.lit(1))
-    heads = lines.filter(sel).select(F.col(file_col).alias("_hfile"), cleaned_fields("line").alias("_header"))
+    chosen = lines.filter(first_line) if first_line is not None else header_lines(lines)
+    heads = chosen.select(F.col(file_col).alias("_hfile"), cleaned_fields("line").alias("_header"))
     heads = heads.groupBy("_hfile").agg(F.min("_header").alias("_header"))
     return heads.selectExpr(
         "_hfile",
@@ -299,6 +315,19 @@ def text_lines(text: DataFrame, file_col: str = "_metadata.file_path") -> DataFr
     )
 
 
+def read_csv_files(spark, path: str) -> DataFrame:
+    """Lines of delivered CSV files on storage, as (file_name, line_no, line).
+
+    Spark's text source splits large files across tasks; ``file_name`` is
+    each file's full path and ``line_no`` is NULL, since the text source
+    does not number lines. Headers are then recognised by their content
+    (:func:`header_lines`), so every query over the line table -- the
+    scan, the ingest and the report jobs -- runs on the files as they are.
+    """
+    text = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("_file"))
+    return text_lines(text, "_file")
+
+
 def file_headers(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
     """Header table for lines without numbers: a line naming only known columns."""
     return header_table(lines, file_col, first_line=looks_like_header("line"))

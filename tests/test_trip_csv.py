@@ -173,3 +173,28 @@ def test_method_limit_applied_only_over_the_default(spark):
         assert prefer_jit_sized_methods(spark) == "8000"
     finally:
         spark.conf.set(METHOD_LIMIT_KEY, old)
+
+
+def test_csv_files_on_storage(spark, lines, tmp_path):
+    """The same made-up lines written as files and read back with the text source."""
+    from ridebuckets.plans import jobs
+    from ridebuckets.sources.trip_csv import read_csv_files
+
+    folder = tmp_path / "delivered"
+    folder.mkdir()
+    for name, file_lines in FILES.items():
+        with open(folder / name, "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(text for _, text, _ in file_lines) + "\n")
+    from_files = read_csv_files(spark, str(folder))
+    assert from_files.filter("line_no IS NOT NULL").count() == 0
+    # Empty lines are not kept by the text source, and the same values come back.
+    from helpers import spark_rows
+
+    assert spark_rows(csv_scan(from_files)) == spark_rows(csv_scan(lines))
+    accepted, quarantined = ingest(from_files)
+    want_accepted, want_quarantined = ingest(lines)
+    assert accepted.count() == want_accepted.count()
+    assert sorted(r["reason"] for r in quarantined.collect()) == sorted(r["reason"] for r in want_quarantined.collect())
+    report = jobs.share_report_job(spark, from_files, "2025-01-01", "2025-03-31", output=str(tmp_path / "report"))
+    want = jobs.share_report_job(spark, lines, "2025-01-01", "2025-03-31", output=str(tmp_path / "report2"))
+    assert spark_rows(report) == spark_rows(want)
