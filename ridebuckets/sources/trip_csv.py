@@ -324,7 +324,8 @@ def read_csv_files(spark, path: str) -> DataFrame:
     (:func:`header_lines`), so every query over the line table -- the
     scan, the ingest and the report jobs -- runs on the files as they are.
     """
-    text = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("_file"))
+    # Lines end at a newline only; a trailing carriage return stays in the line and is trimmed later.
+    text = spark.read.option("lineSep", "\n").text(path).select("value", F.col("_metadata.file_path").alias("_file"))
     return text_lines(text, "_file")
 
 

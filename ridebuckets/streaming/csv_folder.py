@@ -33,10 +33,11 @@ def csv_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
     """Lines of CSV files landing in ``folder``, with the path of their file.
 
     A file is known by its name: one arriving again under a name already
-    read is skipped.
+    read is skipped. Lines end at a newline only, as in
+    :func:`ridebuckets.sources.trip_csv.read_csv_files`.
     """
     reader, path = stream_source(spark, folder, "text", files_per_batch)
-    return reader.option("fileNameOnly", "true").load(path).select("value", F.col("_metadata.file_path").alias("_file"))
+    return reader.option("fileNameOnly", "true").option("lineSep", "\n").load(path).select("value", F.col("_metadata.file_path").alias("_file"))
 
 
 def batch_counts(batch: DataFrame, spec: ProfileSpec, start, end) -> DataFrame:

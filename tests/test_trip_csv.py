@@ -185,7 +185,13 @@ def test_csv_files_on_storage(spark, lines, tmp_path):
     for name, file_lines in FILES.items():
         with open(folder / name, "w", encoding="utf-8", newline="") as f:
             f.write("\n".join(text for _, text, _ in file_lines) + "\n")
+    # A made-up junk line holding a carriage return in its middle stays one line.
+    with open(folder / "d.csv", "w", encoding="utf-8", newline="") as f:
+        f.write(HEADER + "\r\n" + "junk\rtext" + "\r\n")
     from_files = read_csv_files(spark, str(folder))
+    junk = from_files.filter("file_name LIKE '%d.csv'").collect()
+    assert [r["line"] for r in junk] == [HEADER + "\r", "junk\rtext\r"]
+    from_files = from_files.filter("file_name NOT LIKE '%d.csv'")
     assert from_files.filter("line_no IS NOT NULL").count() == 0
     # Empty lines are not kept by the text source, and the same values come back.
     from helpers import spark_rows
