@@ -1,18 +1,21 @@
 """Reports kept current over the at-least-once trip feed.
 
-The feed redelivers some messages: a redelivery has the same ``trip_uid``
-and trip values as an earlier message and a later ``received_at``. Every
-stream here counts each trip once:
-
-* the share and extreme streams drop repeated ``trip_uid`` values with
-  Spark's streaming de-duplication (its state store remembers every trip
-  seen), then aggregate per day in the same query; the result table is
-  rewritten completely at each micro-batch as a new version;
-* the de-duplicated trips table keeps, per trip, its first message
-  (earliest ``received_at``, then lowest ``msg_id``): a vectorised
-  per-partition step picks it within each micro-batch, streaming
-  de-duplication drops trips already emitted, and the exactly-once file
-  sink appends it;
+The feed redelivers some messages under the same ``trip_uid`` with a
+later ``received_at``; a redelivery's trip values usually repeat the
+first message's but need not. Every stream here counts each trip once,
+with the values of its first message (earliest ``received_at``, then
+lowest ``msg_id``):
+
+* each micro-batch is reduced to every trip's earliest message by a
+  vectorised pandas step -- first inside each input partition, so copies
+  of one trip never pile into one task, then over rows hash-partitioned
+  on the trip -- and Spark's streaming de-duplication drops trips already
+  seen in earlier batches (its state holds only the keys);
+* the share and extreme streams then aggregate per day in the same query;
+  the result table is rewritten completely at each micro-batch as a new
+  version;
+* the de-duplicated trips table appends each new trip once through the
+  exactly-once file sink;
 * the watermarked stream finalises each pickup day once event time has
   passed its end by a lateness limit, then drops messages for it; its
   de-duplication state expires with the watermark, so state stays bounded.
