@@ -74,9 +74,10 @@ def global_max(df: DataFrame, col: str = "passenger_count", name: str = "max_pas
 def largest_count(df: DataFrame, col: str = "passenger_count") -> int | None:
     """The largest category value as a Python int, for sizing a wide report.
 
-    This is the one eager step of the dynamic reports. Whole-valued
-    fractional counts (``2.0``) are accepted; a fraction such as ``1.5``
-    is an error, since it names no bucket.
+    The dynamic reports call it on their small materialised per-(day,
+    count) summary, so it reads a few hundred rows, not the trips.
+    Whole-valued fractional counts (``2.0``) are accepted; a fraction such
+    as ``1.5`` is an error, since it names no bucket.
     """
     c: Column = F.col(col)
     dtype = df.schema[col].dataType
