@@ -211,3 +211,41 @@ def test_watermark_drops_messages_for_finalised_days(spark, tmp_path):
     assert got[dt.date(2025, 1, 8)]["percentage_1p"] == 100.0
     assert got[dt.date(2025, 1, 9)]["percentage_1p"] == 100.0
     assert dt.date(2025, 1, 20) not in got  # still open: nothing has passed it yet
+
+
+def test_hot_trip_with_many_copies(spark, tmp_path):
+    """Made-up feed: one trip redelivered thousands of times across files keeps its first message."""
+    import datetime as dt
+    import random
+
+    import pyarrow as pa
+
+    schema = pq.read_schema(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "trip_feed.parquet"))
+    rng = random.Random(7)
+    base = dt.datetime(2025, 1, 10, 8)
+
+    def message(msg_id, uid, received, count):
+        return {
+            "msg_id": msg_id, "trip_uid": uid, "received_at": received, "vendor_id": 2,
+            "tpep_pickup_datetime": base, "tpep_dropoff_datetime": base + dt.timedelta(minutes=15),
+            "passenger_count": count, "pu_location_id": 132, "do_location_id": 7, "trip_distance": 2.0,
+            "total_amount": 12.0,
+        }
+
+    copies = [message(100 + i, "hot", base + dt.timedelta(minutes=30 + rng.randint(0, 5000)), 1) for i in range(6000)]
+    first = message(99_999, "hot", base + dt.timedelta(minutes=20), 1)
+    copies.insert(3000, first)  # the earliest message sits in the middle of the deliveries
+    others = [message(200_000 + i, f"t{i}", base + dt.timedelta(minutes=25), 2) for i in range(50)]
+    rows = copies + others
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    for i in range(4):
+        part = rows[i::4]
+        pq.write_table(pa.Table.from_pylist(part, schema), folder / f"part-{i}.parquet")
+    run = feed.StreamRun(str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = {r["trip_uid"]: r for r in feed.feed_dedup(spark, str(folder), run).collect()}
+    assert len(got) == 51
+    assert got["hot"]["msg_id"] == 99_999
+    shares = feed.daily_shares_from_feed(spark, str(folder), feed.StreamRun(str(tmp_path / "o2"), str(tmp_path / "c2")))
+    day = shares.collect()[0]
+    assert (day["percentage_1p"], day["percentage_2p"]) == (1.96, 98.04)
