@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from ridebuckets.functions.buckets import FIXED_BUCKETS, Bucket, check_bucket_cap
 from ridebuckets.functions.shares import cast_decimal, pct, percent_of_total, row_total
+from ridebuckets.sources.scratch import can_materialise
 
 EXTREMES = (None, "true", "summed")
 
@@ -323,11 +324,6 @@ def bucket_profile_long(
     )
 
 
-def can_materialise(spark) -> bool:
-    """Whether the session names a shared folder for checkpoints."""
-    return spark.sparkContext.getCheckpointDir() is not None
-
-
 def summary_and_width(
     df: DataFrame, keys, category: str, measure: str | None, max_count: int | None
 ) -> tuple[DataFrame, int | None]:

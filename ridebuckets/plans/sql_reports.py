@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridebuckets.functions.buckets import DEFAULT_BUCKET_CAP, dynamic_buckets
 from ridebuckets.functions.days import as_date
-from ridebuckets.operators.profile import can_materialise
+from ridebuckets.sources.scratch import can_materialise
 from ridebuckets.plans.reports import DEFAULT_END, DEFAULT_START
 
 

@@ -27,6 +27,11 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def can_materialise(spark: SparkSession) -> bool:
+    """Whether the session names a shared folder for checkpoints."""
+    return spark.sparkContext.getCheckpointDir() is not None
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, not yet existing folder path under the shared folder."""
     return f"{shared_dir(spark)}/ridebuckets/{purpose}-{uuid.uuid4().hex[:16]}"

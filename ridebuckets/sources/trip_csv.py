@@ -26,6 +26,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridebuckets.sources.scratch import can_materialise
+
 
 
 @dataclass(frozen=True)
@@ -225,7 +227,7 @@ def _join_headers(
     shuffles on the file name and adaptive execution splits files with
     very many lines.
     """
-    if materialise and heads.sparkSession.sparkContext.getCheckpointDir() is not None:
+    if materialise and can_materialise(heads.sparkSession):
         heads = heads.checkpoint(eager=True)
     size = heads.agg(
         F.count(F.lit(1)).alias("files"),

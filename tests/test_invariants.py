@@ -105,3 +105,25 @@ def test_session_time_zone_changes_nothing(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert after == before
+
+
+def test_without_a_checkpoint_folder_results_are_the_same(spark, monkeypatch):
+    """Sessions naming no shared folder recompute the small summaries instead of materialising them."""
+    import ridebuckets.operators.profile as profile
+    import ridebuckets.plans.sql_reports as sql_reports
+    import ridebuckets.sources.trip_csv as trip_csv
+    from ridebuckets import catalog
+
+    folder = data_dir("odd")
+    queries = (
+        catalog.daily_profile,
+        catalog.daily_profile_sql,
+        catalog.daily_bucket_profile_long,
+        catalog.pivot_dynamic,
+        catalog.csv_scan,
+    )
+    with_folder = {q.__name__: spark_rows(q(spark, folder)) for q in queries}
+    for module in (profile, sql_reports, trip_csv):
+        monkeypatch.setattr(module, "can_materialise", lambda session: False)
+    without = {q.__name__: spark_rows(q(spark, folder)) for q in queries}
+    assert without == with_folder
