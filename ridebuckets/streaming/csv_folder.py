@@ -25,7 +25,7 @@ from ridebuckets.operators.grouping import trips_in_window
 from ridebuckets.operators.profile import ProfileSpec, shape_profile, spread_rows
 from ridebuckets.plans.reports import DEFAULT_END, DEFAULT_START, SHARE
 from ridebuckets.sources.trip_csv import csv_scan, file_headers, text_lines
-from ridebuckets.streaming.feed import StreamRun, run_to_end
+from ridebuckets.streaming.feed import StreamRun, run_to_end, start_query
 from ridebuckets.streaming.tables import latest_version, prune_versions, read_latest, stream_source, version_path
 
 
@@ -101,7 +101,7 @@ def start_csv_folder_shares(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start_query(writer, spark, run)
 
 
 def current_shares(spark: SparkSession, run: StreamRun) -> DataFrame:

@@ -59,10 +59,16 @@ TRIP_COLUMNS = (
 
 @dataclass
 class StreamRun:
-    """Where a streaming report keeps its result and its checkpoint."""
+    """Where a streaming report keeps its result and its checkpoint.
+
+    ``state_partitions``, if set, is the number of parts the query's state
+    is split into. It only matters at the query's first start: the count
+    is kept in the checkpoint from then on.
+    """
 
     output: str
     checkpoint: str
+    state_partitions: int | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> StreamRun:
@@ -70,6 +76,26 @@ class StreamRun:
         return cls(f"{base}/result", f"{base}/checkpoint")
 
 
+SHUFFLE_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
+
+
+def start_query(writer, spark: SparkSession, run: StreamRun) -> StreamingQuery:
+    """Start a streaming query, with the run's number of state partitions if it names one.
+
+    A stream takes a copy of the session's settings when it starts, so the
+    partition count is set for the start only and the session's own value
+    is restored right after; other queries are not affected.
+    """
+    if run.state_partitions is None:
+        return writer.start()
+    previous = spark.conf.get(SHUFFLE_PARTITIONS_KEY)
+    spark.conf.set(SHUFFLE_PARTITIONS_KEY, str(run.state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS_KEY, previous)
+
+
 def _trigger(writer, available_now: bool, processing_time: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -117,7 +143,7 @@ def start_complete_report(
     writer = writer.option("checkpointLocation", run.checkpoint)
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, available_now, processing_time).start()
+    return start_query(_trigger(writer, available_now, processing_time), report.sparkSession, run)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -198,7 +224,7 @@ def start_first_messages(
         .option("path", run.output)
         .option("checkpointLocation", run.checkpoint)
     )
-    return _trigger(writer, available_now, processing_time).start()
+    return start_query(_trigger(writer, available_now, processing_time), feed.sparkSession, run)
 
 
 # --- watermarked daily shares -----------------------------------------------
@@ -240,7 +266,7 @@ def start_finalised_shares(
         .option("path", run.output)
         .option("checkpointLocation", run.checkpoint)
     )
-    return _trigger(writer, available_now, processing_time).start()
+    return start_query(_trigger(writer, available_now, processing_time), feed.sparkSession, run)
 
 
 # --- run to completion ------------------------------------------------------
@@ -297,6 +323,7 @@ __all__ = [
     "finalised_shares_from_feed",
     "first_messages",
     "run_to_end",
+    "start_query",
     "share_stream",
     "start_complete_report",
     "start_finalised_shares",

@@ -249,3 +249,15 @@ def test_hot_trip_with_many_copies(spark, tmp_path):
     shares = feed.daily_shares_from_feed(spark, str(folder), feed.StreamRun(str(tmp_path / "o2"), str(tmp_path / "c2")))
     day = shares.collect()[0]
     assert (day["percentage_1p"], day["percentage_2p"]) == (1.96, 98.04)
+
+
+def test_state_partitions_apply_to_the_stream_only(spark, small_dir, tmp_path):
+    staged = stage_feed(os.path.join(small_dir, "trip_feed.parquet"), str(tmp_path / "stage"), 2)
+    folder = str(tmp_path / "feed")
+    land(staged, folder)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    run = feed.StreamRun(str(tmp_path / "out"), str(tmp_path / "ck"), state_partitions=3)
+    feed.daily_shares_from_feed(spark, folder, run)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    parts = sorted(os.listdir(os.path.join(run.checkpoint, "state", "0")))
+    assert [p for p in parts if p.isdigit()] == ["0", "1", "2"]
