@@ -1,4 +1,4 @@
-"""A small hand-checked trips table with every awkward case the reports meet.
+"""A small hand-checked trips table, made up for the tests, with every awkward case the reports meet.
 
 Window 2020-01-01 to 2020-01-31. It holds a count outside the window that
 must not widen dynamic reports, NULL counts (alone on a day and mixed),
