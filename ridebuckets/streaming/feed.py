@@ -157,23 +157,27 @@ def run_to_end(query: StreamingQuery) -> None:
 # --- first message per trip --------------------------------------------------
 
 
+def _earliest(frame):
+    """Each trip's earliest row of a pandas frame: sort by (trip, arrival, message id), keep the first."""
+    ordered = frame.sort_values(["trip_uid", "received_at", "msg_id"], kind="mergesort")
+    return ordered.drop_duplicates("trip_uid", keep="first")
+
+
 def earliest_per_trip(pdfs):
     """``mapInPandas`` function: per partition, each trip's earliest message.
 
     Rows of one trip share a partition (the input is hash-partitioned on
-    ``trip_uid``), so one sort by (trip, arrival, message id) and keeping
-    the first row of each trip is the per-trip minimum -- vectorised, with
-    no Python call per trip. It holds one partition of one micro-batch,
-    which the stream source's per-batch limit keeps bounded.
+    ``trip_uid``), so the per-trip minimum is a sort and a keep-first --
+    vectorised, with no Python call per trip. Each Arrow batch is reduced
+    as it arrives and the reduced batches once more at the end, so memory
+    holds one row per trip of the partition, however many copies arrive.
     """
     import pandas as pd
 
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
+    reduced = [_earliest(p) for p in pdfs if len(p)]
+    if not reduced:
         return
-    part = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    part = part.sort_values(["trip_uid", "received_at", "msg_id"], kind="mergesort")
-    yield part.drop_duplicates("trip_uid", keep="first")
+    yield _earliest(reduced[0] if len(reduced) == 1 else pd.concat(reduced, ignore_index=True))
 
 
 ORDER_COLUMNS = ("trip_uid", "received_at", "msg_id")
