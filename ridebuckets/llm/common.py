@@ -63,7 +63,7 @@ ARROW_TYPES = {
 
 
 def text_slices(
-    batches: Iterable[pa.RecordBatch], chars: int = 4_000_000
+    batches: Iterable[pa.RecordBatch], chars: int = 2_000_000
 ) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """The rows of Arrow batches in order, with their texts, in slices of about ``chars`` characters.
 

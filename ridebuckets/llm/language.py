@@ -43,7 +43,7 @@ def ranked(text: str, size: int) -> np.ndarray:
 
 def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per language and slice of rows: how often each n-gram occurs."""
-    for rows, texts in text_slices(batches, chars=2_000_000):
+    for rows, texts in text_slices(batches, chars=500_000):
         by_language: dict[str, list[str]] = {}
         for lang, text in zip(rows.column("lang").to_pylist(), texts):
             by_language.setdefault(lang, []).append(text)

@@ -111,7 +111,7 @@ def pack_documents(
     A document's tokens are those of its text and then ``end_id``. ``start`` counts the document's
     tokens before the piece, ``doc_tokens`` all of them, ``offset`` the tokens before it in its
     sequence. Documents keep the order in which they are read within each partition, and sequences
-    don't cross partitions. They are packed in runs of a few million characters, so memory is bounded.
+    don't cross partitions. They are packed in runs of a million characters or two, so memory is bounded.
     A null or empty text is its end token alone; repeated rows are packed each; an empty table gives
     no piece.
     """

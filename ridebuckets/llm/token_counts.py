@@ -29,7 +29,7 @@ RESULT = "doc_id long, n_bytes long, n_tokens long"
 #: characters outside the ranges in which all supported Unicode versions class characters alike.
 IRREGULAR = re.compile("\0|\\s\\s|[^\0-\u0557\u2000-\u208e\u20a0-\ua7cd\uac00-\ud7a3\uff00-\uffef]")
 #: Remembered units a task; beyond that it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 
 def units(text: str) -> list[str]:
