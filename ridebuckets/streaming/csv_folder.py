@@ -1,16 +1,16 @@
 """Daily shares kept current as CSV trip files land in a folder.
 
-Files are read as text, one micro-batch per file by default; a file is
+Files are read as text, many to a micro-batch; a file is
 picked up once, by path, and the stream's checkpoint remembers which files
 are done. Every line of a file arrives in the same micro-batch, so each
 batch is parsed exactly like a batch of CSV lines -- header found by its
 content, columns bound by name -- and reduced to per-day bucket counts.
 
 Each batch adds its counts to the running counts of the batch before it
-and writes the sum as version ``<output>/counts/v<id>``, then the share
-table computed from it as ``<output>/table/v<id>``. A replayed batch
-reads the version before its own id again and overwrites its own
-version, so a restart never counts a file twice; each batch reads one
+and writes the sum as a version of ``<output>/counts``, then the share
+table computed from it as one of ``<output>/table``. A repeated batch
+starts from the version before its own id again, so a restart never
+counts a file twice; each batch reads one
 small table (a row per day), however many files came before. Days
 spanning several files add up their counts.
 """
@@ -25,11 +25,11 @@ from ridebuckets.operators.grouping import trips_in_window
 from ridebuckets.operators.profile import ProfileSpec, shape_profile, spread_rows
 from ridebuckets.plans.reports import DEFAULT_END, DEFAULT_START, SHARE
 from ridebuckets.sources.trip_csv import csv_scan, file_headers, text_lines
-from ridebuckets.streaming.feed import StreamRun, run_to_end, start_query
-from ridebuckets.streaming.tables import latest_version, prune_versions, read_latest, stream_source, version_path
+from ridebuckets.streaming.feed import StreamRun, run_to_end
+from ridebuckets.streaming.tables import latest_version, prune_versions, read_latest, stream_source, write_version
 
 
-def csv_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def csv_line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Lines of CSV files landing in ``folder``, with the path of their file.
 
     A file is known by its name: one arriving again under a name already
@@ -59,7 +59,8 @@ def counts_writer(spark: SparkSession, run: StreamRun, spec: ProfileSpec, start,
     """``foreachBatch`` function: add this batch's counts to the running ones, then refresh the result."""
     counts_dir = f"{run.output}/counts"
     table_dir = f"{run.output}/table"
-    written: list[int] = []
+    counted: list[str] = []
+    shaped: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Finding the headers and typing the lines read the batch twice; keep it
@@ -71,13 +72,13 @@ def counts_writer(spark: SparkSession, run: StreamRun, spec: ProfileSpec, start,
             before = latest_version(spark, counts_dir, below=batch_id)
             if before is not None:
                 counts = counts.unionByName(spark.read.parquet(before))
-            add_counts(counts).write.mode("overwrite").parquet(version_path(counts_dir, batch_id))
+            counted.append(write_version(add_counts(counts), counts_dir, batch_id))
         finally:
             batch.unpersist()
-        running = spark.read.parquet(version_path(counts_dir, batch_id))
-        shape_profile(running, ("date",), spec).write.mode("overwrite").parquet(version_path(table_dir, batch_id))
-        written.append(batch_id)
-        prune_versions(spark, (counts_dir, table_dir), written)
+        running = spark.read.parquet(counted[-1])
+        shaped.append(write_version(shape_profile(running, ("date",), spec), table_dir, batch_id))
+        prune_versions(spark, counted)
+        prune_versions(spark, shaped)
 
     return write
 
@@ -88,7 +89,7 @@ def start_csv_folder_shares(
     run: StreamRun,
     start=DEFAULT_START,
     end=DEFAULT_END,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -101,7 +102,7 @@ def start_csv_folder_shares(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return start_query(writer, spark, run)
+    return writer.start()
 
 
 def current_shares(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -111,7 +112,7 @@ def current_shares(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 def csv_folder_shares(
     spark: SparkSession, folder: str, run: StreamRun | None = None, start=DEFAULT_START, end=DEFAULT_END,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Process every file in ``folder`` so far; return the daily shares."""
     run = run or StreamRun.fresh(spark, "csv_folder_stream_share")

@@ -1,45 +1,55 @@
 """Reports kept current over the at-least-once trip feed.
 
-The feed redelivers some messages under the same ``trip_uid`` with a
-later ``received_at``; a redelivery's trip values usually repeat the
-first message's but need not. Every stream here counts each trip once,
-with the values of its first message (earliest ``received_at``, then
-lowest ``msg_id``):
-
-* each micro-batch is reduced to every trip's earliest message by a
-  vectorised pandas step -- first inside each input partition, so copies
-  of one trip never pile into one task, then over rows hash-partitioned
-  on the trip -- and Spark's streaming de-duplication drops trips already
-  seen in earlier batches (its state holds only the keys);
-* the share and extreme streams then aggregate per day in the same query;
-  the result table is rewritten completely at each micro-batch as a new
-  version;
-* the de-duplicated trips table appends each new trip once through the
-  exactly-once file sink;
-* the watermarked stream finalises each pickup day once event time has
-  passed its end by a lateness limit, then drops messages for it; its
-  de-duplication state expires with the watermark, so state stays bounded.
-
-All queries keep their progress and state under a checkpoint folder, so
-a stopped query resumes where it left off without losing or repeating a
-message. Nothing is dropped for lateness except in the watermarked stream.
+The feed redelivers some messages under the same ``trip_uid``; a copy's
+values usually repeat the first message's but need not. Every report here
+counts each trip once, with the values of its first message (earliest
+``received_at``, then lowest ``msg_id``), however messages are split into
+files and batches:
+
+* one streaming aggregation keeps each trip's first message as its state;
+* a trip is appended to a trips table when its first message is found, and
+  again only if an earlier message turns up in a later batch. Reading the
+  table keeps the earliest row of each trip;
+* a daily report is computed again only for the days that changed. A trip
+  that an earlier message moves to another day changes both days.
+
+The watermarked stream instead closes each pickup day once event time has
+passed its end by a lateness limit, and drops messages for closed days.
+
+All streams keep their progress and state under a checkpoint folder and
+resume where they stopped. The feed streams' state grows with the number of
+trips: set ``spark.sql.streaming.stateStore.providerClass`` to Spark's
+RocksDB provider for large feeds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridebuckets.functions.days import event_time, within_days
+from ridebuckets.functions.days import as_date, event_time, within_days
+from ridebuckets.operators.grouping import trips_in_window
 from ridebuckets.operators.profile import bucket_profile
-from ridebuckets.plans.reports import DEFAULT_END, DEFAULT_START, SHARE, SHARE_EXTREMES
-from ridebuckets.sources.scratch import fresh_dir
-from ridebuckets.streaming.tables import prefer_rocksdb_state, read_latest, read_parquet_stream, version_writer
+from ridebuckets.plans import reports
+from ridebuckets.plans.reports import DEFAULT_END, DEFAULT_START, SHARE
+from ridebuckets.sources.scratch import fresh_dir, path_exists
+from ridebuckets.streaming.tables import (
+    append_batch,
+    batch_path,
+    latest_version,
+    prune_versions,
+    read_latest,
+    read_parquet_stream,
+    write_version,
+)
 
 PICKUP = "tpep_pickup_datetime"
+ARRIVAL = ("received_at", "msg_id")
 
 # Columns of the de-duplicated trips table, in order.
 TRIP_COLUMNS = (
@@ -55,20 +65,15 @@ TRIP_COLUMNS = (
     "trip_distance",
     "total_amount",
 )
+REPORT_COLUMNS = ("trip_uid", "msg_id", "received_at", PICKUP, "passenger_count", "total_amount")
 
 
 @dataclass
 class StreamRun:
-    """Where a streaming report keeps its result and its checkpoint.
-
-    ``state_partitions``, if set, is the number of parts the query's state
-    is split into. It only matters at the query's first start: the count
-    is kept in the checkpoint from then on.
-    """
+    """Where a streaming report keeps its result and its checkpoint."""
 
     output: str
     checkpoint: str
-    state_partitions: int | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> StreamRun:
@@ -76,159 +81,122 @@ class StreamRun:
         return cls(f"{base}/result", f"{base}/checkpoint")
 
 
-SHUFFLE_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
+def _start(writer, run: StreamRun, available_now: bool, processing_time: str | None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", run.checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
 
 
-def start_query(writer, spark: SparkSession, run: StreamRun) -> StreamingQuery:
-    """Start a streaming query, with the run's number of state partitions if it names one.
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query to finish; re-raise its failure."""
+    query.awaitTermination()
+    err = query.exception()
+    if err is not None:
+        raise err
 
-    A stream takes a copy of the session's settings when it starts, so the
-    partition count is set for the start only and the session's own value
-    is restored right after; other queries are not affected.
-    """
-    if run.state_partitions is None:
-        return writer.start()
-    previous = spark.conf.get(SHUFFLE_PARTITIONS_KEY)
-    spark.conf.set(SHUFFLE_PARTITIONS_KEY, str(run.state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS_KEY, previous)
 
+# --- each trip's first message ------------------------------------------------
 
-def _trigger(writer, available_now: bool, processing_time: str | None):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    if processing_time:
-        return writer.trigger(processingTime=processing_time)
-    return writer
 
+def _message(columns, *more) -> F.Column:
+    """A message as a struct that sorts by arrival."""
+    rest = [c for c in columns if c not in ARRIVAL and c != "trip_uid"]
+    return F.struct(*ARRIVAL, *rest, *more)
 
-REPORT_COLUMNS = (PICKUP, "passenger_count", "total_amount")
 
+def first_messages(messages: DataFrame, columns=TRIP_COLUMNS) -> DataFrame:
+    """Each trip once, with the values of its earliest message among the rows given."""
+    first = messages.groupBy("trip_uid").agg(F.min(_message(columns)).alias("first"))
+    return first.select("trip_uid", "first.*").select(*columns)
 
-def unique_trips(feed: DataFrame) -> DataFrame:
-    """Each trip of the feed once, with the report columns of its first message."""
-    return first_messages(feed, REPORT_COLUMNS)
 
+def first_message_stream(feed: DataFrame, columns=TRIP_COLUMNS, start=None, end=None) -> DataFrame:
+    """The trips that a batch touches: their first message so far and whether this batch brought it.
 
-def _in_window(trips: DataFrame, start, end) -> DataFrame:
-    """Trips whose pickup day is in the window, with that day."""
-    return trips.filter(within_days(PICKUP, start, end)).withColumn("date", F.to_date(PICKUP))
+    ``seen`` is the batch's time, which Spark keeps when it repeats a batch. With a window, ``days``
+    holds the days in it that any message of the trip named, so a moved trip reaches its old day too.
+    """
+    found = [F.min(_message(columns, "seen")).alias("first"), F.max("seen").alias("now")]
+    if start is not None:
+        found.append(F.collect_set(F.when(within_days(PICKUP, start, end), F.to_date(PICKUP))).alias("days"))
+    return feed.withColumn("seen", F.current_timestamp()).groupBy("trip_uid").agg(*found)
 
 
-def share_stream(feed: DataFrame, start=DEFAULT_START, end=DEFAULT_END, extremes: bool = False) -> DataFrame:
-    """Streaming daily shares (and bucket extremes) over unique trips."""
-    spec = SHARE_EXTREMES if extremes else SHARE
-    trips = _in_window(unique_trips(feed), start, end)
-    return bucket_profile(trips, ("date",), spec, "passenger_count", "total_amount", strategy="direct")
+def new_first_messages(batch: DataFrame) -> DataFrame:
+    """The rows of a batch whose first message was not known before it."""
+    return batch.where("first.seen = now")
 
 
-def count_extremes_stream(feed: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Streaming trips and extreme amounts per (day, passenger count)."""
-    trips = _in_window(unique_trips(feed), start, end)
-    return trips.groupBy("date", "passenger_count").agg(
-        F.count(F.lit(1)).alias("trips_count"),
-        F.max("total_amount").alias("max_amount"),
-        F.min("total_amount").alias("min_amount"),
-    )
+def read_trips(spark: SparkSession, table: str, columns=TRIP_COLUMNS) -> DataFrame:
+    """The trips table as it stands: each trip once, with its first message."""
+    return first_messages(spark.read.parquet(table), columns)
 
 
-def start_complete_report(
-    report: DataFrame, run: StreamRun, available_now: bool = True, processing_time: str | None = None, name=None
+def start_first_messages(
+    feed: DataFrame, run: StreamRun, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Start a streaming aggregation whose result table is rewritten per batch."""
-    prefer_rocksdb_state(report.sparkSession)
-    writer = report.writeStream.outputMode("complete").foreachBatch(version_writer(run.output))
-    writer = writer.option("checkpointLocation", run.checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    return start_query(_trigger(writer, available_now, processing_time), report.sparkSession, run)
+    """Append each trip to the Parquet table ``run.output`` when its first message arrives."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_batch(new_first_messages(batch).select("trip_uid", "first.*").select(*TRIP_COLUMNS), run.output, batch_id)
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to finish; re-raise its failure."""
-    query.awaitTermination()
-    err = query.exception()
-    if err is not None:
-        raise err
-
-
-# --- first message per trip --------------------------------------------------
-
+    writer = first_message_stream(feed).writeStream.outputMode("update").foreachBatch(write)
+    return _start(writer, run, available_now, processing_time)
 
-def _earliest(frame):
-    """Each trip's earliest row of a pandas frame: sort by (trip, arrival, message id), keep the first."""
-    ordered = frame.sort_values(["trip_uid", "received_at", "msg_id"], kind="mergesort")
-    return ordered.drop_duplicates("trip_uid", keep="first")
 
+# --- daily reports over the trips ---------------------------------------------
 
-def earliest_per_trip(pdfs):
-    """``mapInPandas`` function: per partition, each trip's earliest message.
 
-    Rows of one trip share a partition (the input is hash-partitioned on
-    ``trip_uid``), so the per-trip minimum is a sort and a keep-first --
-    vectorised, with no Python call per trip. Each Arrow batch is reduced
-    as it arrives and the reduced batches once more at the end, so memory
-    holds one row per trip of the partition, however many copies arrive.
-    """
-    import pandas as pd
-
-    reduced = [_earliest(p) for p in pdfs if len(p)]
-    if not reduced:
-        return
-    yield _earliest(reduced[0] if len(reduced) == 1 else pd.concat(reduced, ignore_index=True))
+def count_extremes(trips: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Trips and extreme amounts per (day, passenger count)."""
+    return trips_in_window(trips, start, end).groupBy("date", "passenger_count").agg(
+        F.count(F.lit(1)).alias("trips_count"),
+        F.max("total_amount").alias("max_amount"),
+        F.min("total_amount").alias("min_amount"),
+    )
 
 
-ORDER_COLUMNS = ("trip_uid", "received_at", "msg_id")
+Report = Callable[[DataFrame, object, object], DataFrame]
 
 
-def earliest_in_batch(feed: DataFrame, columns=TRIP_COLUMNS, partitions: int | None = None) -> DataFrame:
-    """Each trip's earliest message within each micro-batch (stateless).
+def report_refresher(run: StreamRun, report: Report, start, end):
+    """``foreachBatch`` function: add the batch's trips, then compute the changed days again.
 
-    Each input partition is first reduced to its earliest message per
-    trip -- a map-side combine, so a trip redelivered very many times
-    sends one row per task, not all its copies, through the shuffle. The
-    rows are then hash-partitioned on ``trip_uid`` and reduced again by
-    :func:`earliest_per_trip` to each trip's earliest message (earliest
-    ``received_at``, then lowest ``msg_id``), keeping ``columns``.
+    Trips are kept once for each day they ever named, in day order within each file, so a refresh
+    reads only the row groups of the changed days. There are at most as many days as the window has.
     """
-    columns = [*columns, *[c for c in ORDER_COLUMNS if c not in columns]]
-    trips = feed.select(*columns)
-    local = trips.mapInPandas(earliest_per_trip, trips.schema)
-    spread = local.repartition(partitions, "trip_uid") if partitions else local.repartition("trip_uid")
-    return spread.mapInPandas(earliest_per_trip, trips.schema)
-
-
-def first_messages(feed: DataFrame, columns=TRIP_COLUMNS, partitions: int | None = None) -> DataFrame:
-    """Each trip's first message, emitted once, as the stream arrives.
-
-    Within a micro-batch each trip is reduced to its earliest message by
-    :func:`earliest_in_batch`. Across batches, Spark's streaming
-    de-duplication remembers every trip already emitted (its state holds
-    only the key), so a redelivery in a later batch adds nothing. The
-    first batch holding a trip therefore decides, which is the trip's
-    earliest message as long as batches follow arrival order, as a feed
-    is consumed; how messages are split into batches does not matter.
-    Redeliveries whose trip values differ from the first message's are
-    ignored too: every value comes from the first message.
-    """
-    return earliest_in_batch(feed, columns, partitions).dropDuplicates(["trip_uid"])
-
-
-def start_first_messages(
-    feed: DataFrame, run: StreamRun, available_now: bool = True, processing_time: str | None = None
+    trips_table, result = f"{run.output}/trips", f"{run.output}/table"
+    written: list[str] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = new_first_messages(batch).select(F.explode("days").alias("day"), "trip_uid", "first.*").drop("seen")
+        append_batch(rows.sortWithinPartitions("day"), trips_table, batch_id)
+        changed = [r["day"] for r in spark.read.parquet(batch_path(trips_table, batch_id)).select("day").distinct().collect()]
+        before = latest_version(spark, result, below=batch_id)
+        if before and not changed:
+            return
+        trips = first_messages(spark.read.parquet(trips_table).where(F.col("day").isin(changed)), REPORT_COLUMNS)
+        fresh = report(trips.where(F.to_date(PICKUP).isin(changed)), start, end)
+        if before:
+            fresh = fresh.unionByName(spark.read.parquet(before).where(~F.col("date").isin(changed)))
+        written.append(write_version(fresh, result, batch_id))
+        prune_versions(spark, written)
+
+    return write
+
+
+def start_report(
+    feed: DataFrame, run: StreamRun, report: Report, start=DEFAULT_START, end=DEFAULT_END,
+    available_now: bool = True, processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Append each new trip to a Parquet table once (exactly-once file sink)."""
-    prefer_rocksdb_state(feed.sparkSession)
-    writer = (
-        first_messages(feed)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", run.output)
-        .option("checkpointLocation", run.checkpoint)
-    )
-    return start_query(_trigger(writer, available_now, processing_time), feed.sparkSession, run)
+    """Keep ``report`` current over the feed; its table lies under ``run.output``."""
+    trips = first_message_stream(feed, REPORT_COLUMNS, start, end)
+    writer = trips.writeStream.outputMode("update").foreachBatch(report_refresher(run, report, start, end))
+    return _start(writer, run, available_now, processing_time)
 
 
 # --- watermarked daily shares -----------------------------------------------
@@ -239,22 +207,24 @@ def finalised_share_stream(
 ) -> DataFrame:
     """Daily shares emitted once per day, after event time passes it by ``lateness``.
 
-    Each micro-batch is first reduced to each trip's earliest message.
-    Pickups outside the window are removed before the watermark, so a
-    stray far-future pickup cannot push it forward. A trip is then counted
-    once while its de-duplication state lives (until the watermark passes
-    its pickup by ``lateness``); messages for a day already finalised are
-    dropped, so all state stays bounded. As for any chain of stateful
-    operators in Spark, a micro-batch judges lateness by the watermark of
-    the batch before it: a message is dropped once the watermark has
-    passed its pickup for a whole batch.
+    Each trip counts once for a day, with the first message that names the day. A redelivery that
+    names another day counts there too, since a closed day can't be corrected. Pickups after the
+    window move the watermark too, so that its last days are finalised, but only those up to
+    ``lateness`` and two days after it: a stray far-future pickup can't close every day at once.
     """
-    trips = earliest_in_batch(feed, REPORT_COLUMNS)
-    trips = _in_window(trips, start, end).withColumn("_event", event_time(PICKUP))
-    trips = trips.withWatermark("_event", lateness).dropDuplicatesWithinWatermark(["trip_uid"])
-    keyed = trips.withColumn("_day", F.window("_event", "1 day"))
+    first, after = as_date(start), as_date(end) + timedelta(days=1)
+    event = event_time(PICKUP)
+    near = (event >= event_time(F.lit(first).cast("timestamp_ntz"))) & (
+        event < event_time(F.lit(after).cast("timestamp_ntz")) + F.expr(f"INTERVAL 1 day + INTERVAL {lateness}")
+    )
+    messages = feed.withColumn("_event", event).where(near).withWatermark("_event", lateness)
+    trips = messages.groupBy(F.window("_event", "1 day").alias("_day"), "trip_uid").agg(
+        F.min(_message(REPORT_COLUMNS)).alias("first")
+    )
+    dated = trips.select(F.window_time("_day").alias("_time"), F.to_date(f"first.{PICKUP}").alias("date"), "first.*")
+    keyed = dated.withColumn("_day", F.window("_time", "1 day"))
     report = bucket_profile(keyed, ("_day", "date"), SHARE, "passenger_count", "total_amount", strategy="direct")
-    return report.drop("_day")
+    return report.drop("_day").where(F.col("date") < F.lit(after))
 
 
 def start_finalised_shares(
@@ -262,15 +232,9 @@ def start_finalised_shares(
     available_now: bool = True, processing_time: str | None = None,
 ) -> StreamingQuery:
     """Append each finalised day to a Parquet table once."""
-    prefer_rocksdb_state(feed.sparkSession)
-    writer = (
-        finalised_share_stream(feed, start, end, lateness)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", run.output)
-        .option("checkpointLocation", run.checkpoint)
-    )
-    return start_query(_trigger(writer, available_now, processing_time), feed.sparkSession, run)
+    days = finalised_share_stream(feed, start, end, lateness)
+    writer = days.writeStream.outputMode("append").format("parquet").option("path", run.output)
+    return _start(writer, run, available_now, processing_time)
 
 
 # --- run to completion ------------------------------------------------------
@@ -281,29 +245,32 @@ def feed_dedup(spark: SparkSession, source: str, run: StreamRun | None = None, m
     run = run or StreamRun.fresh(spark, "feed_dedup_stream")
     feed = read_parquet_stream(spark, source, max_files_per_trigger)
     run_to_end(start_first_messages(feed, run))
-    return spark.read.parquet(run.output)
+    if not path_exists(spark, run.output):
+        return spark.createDataFrame([], feed.select(*TRIP_COLUMNS).schema)
+    return read_trips(spark, run.output)
 
 
-def daily_shares_from_feed(
-    spark: SparkSession, source: str, run: StreamRun | None = None, extremes: bool = False,
+def report_from_feed(
+    spark: SparkSession, source: str, report: Report, run: StreamRun | None = None,
     start=DEFAULT_START, end=DEFAULT_END, max_files_per_trigger=None,
 ) -> DataFrame:
+    """Process the feed to its end; return ``report`` over its trips."""
+    run = run or StreamRun.fresh(spark, f"{report.__name__}_stream")
+    feed = read_parquet_stream(spark, source, max_files_per_trigger)
+    run_to_end(start_report(feed, run, report, start, end))
+    empty = spark.createDataFrame([], feed.select(*REPORT_COLUMNS).schema)
+    return read_latest(spark, f"{run.output}/table", report(empty, start, end).schema)
+
+
+def daily_shares_from_feed(spark: SparkSession, source: str, run=None, extremes: bool = False, **options) -> DataFrame:
     """Process the feed to its end; return the current daily share table."""
-    run = run or StreamRun.fresh(spark, "daily_extremes_stream" if extremes else "daily_share_stream")
-    report = share_stream(read_parquet_stream(spark, source, max_files_per_trigger), start, end, extremes)
-    run_to_end(start_complete_report(report, run))
-    return read_latest(spark, run.output, report.schema)
+    report = reports.daily_share_extremes if extremes else reports.daily_share
+    return report_from_feed(spark, source, report, run, **options)
 
 
-def daily_count_extremes_from_feed(
-    spark: SparkSession, source: str, run: StreamRun | None = None,
-    start=DEFAULT_START, end=DEFAULT_END, max_files_per_trigger=None,
-) -> DataFrame:
+def daily_count_extremes_from_feed(spark: SparkSession, source: str, run=None, **options) -> DataFrame:
     """Process the feed to its end; return trips and extremes per (day, count)."""
-    run = run or StreamRun.fresh(spark, "daily_count_extremes_stream")
-    report = count_extremes_stream(read_parquet_stream(spark, source, max_files_per_trigger), start, end)
-    run_to_end(start_complete_report(report, run))
-    return read_latest(spark, run.output, report.schema)
+    return report_from_feed(spark, source, count_extremes, run, **options)
 
 
 def finalised_shares_from_feed(
@@ -313,24 +280,6 @@ def finalised_shares_from_feed(
     """Process the feed to its end; return the days finalised so far."""
     run = run or StreamRun.fresh(spark, "daily_share_stream_watermark")
     feed = read_parquet_stream(spark, source, max_files_per_trigger)
-    run_to_end(start_finalised_shares(feed, run, lateness, start, end))
-    return spark.read.parquet(run.output)
-
-
-__all__ = [
-    "StreamRun",
-    "count_extremes_stream",
-    "daily_count_extremes_from_feed",
-    "daily_shares_from_feed",
-    "feed_dedup",
-    "finalised_share_stream",
-    "finalised_shares_from_feed",
-    "first_messages",
-    "run_to_end",
-    "start_query",
-    "share_stream",
-    "start_complete_report",
-    "start_finalised_shares",
-    "start_first_messages",
-    "unique_trips",
-]
+    query = start_finalised_shares(feed, run, lateness, start, end)
+    run_to_end(query)
+    return spark.read.schema(finalised_share_stream(feed, start, end, lateness).schema).parquet(run.output)

@@ -1,14 +1,17 @@
 """Stream sources and result tables.
 
-A report kept current by a streaming query is written, at every
-micro-batch, as a complete new version ``<table>/v<batch id>``. Replaying
-a batch after a failure overwrites the same version, so the table is
-exactly-once; readers take the newest version whose write committed
-(Spark's ``_SUCCESS`` marker), so they never see a half-written table.
+A report kept current by a streaming query is written as a complete new
+version ``<table>/v<batch id>-<attempt>``. A batch repeated after a failure
+writes another attempt from the same inputs; readers take the newest version
+whose write committed (Spark's ``_SUCCESS`` marker), so they never see a
+half-written table. A stream removes the older versions that it wrote since
+it started; those of earlier starts stay.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridebuckets.sources.scratch import path_exists
@@ -20,33 +23,16 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
-IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def prefer_rocksdb_state(spark: SparkSession) -> str:
-    """Keep streaming state in RocksDB unless the session chose a provider.
-
-    The de-duplication state of the feed streams holds every trip seen, so
-    it grows with the feed; the default provider keeps it on the executor
-    heap, RocksDB keeps it on local disk and checkpoints it incrementally.
-    A query records its provider in its checkpoint at first start, so
-    this only affects new queries. Returns the provider in effect.
-    """
-    current = spark.conf.get(STATE_PROVIDER_KEY, IN_MEMORY_STATE)
-    if current == IN_MEMORY_STATE:
-        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_STATE)
-        return ROCKSDB_STATE
-    return current
-
-
 # Input read per micro-batch when the caller sets no limit: a backlog is
 # then worked off in bounded batches, so per-batch work and memory stay
 # bounded however much has piled up.
 DEFAULT_BYTES_PER_TRIGGER = 4 * 1024**3
 
 
+# How long a stream remembers the files it has read: a hundred years.
+KEEP_FILE_NAMES = "36500d"
+
+
 def stream_source(
     spark: SparkSession,
     source: str,
@@ -62,7 +48,8 @@ def stream_source(
     ``max_bytes_per_trigger`` bytes (at least one file).
     """
     hpath, fs = _fs(spark, source)
-    reader = spark.readStream.format(fmt)
+    # By default Spark skips files a week older than the newest one, and forgets those it has read.
+    reader = spark.readStream.format(fmt).option("maxFileAge", KEEP_FILE_NAMES)
     folder = source
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         folder = hpath.getParent().toString()
@@ -88,36 +75,33 @@ def read_parquet_stream(
 KEEP_VERSIONS = 2
 
 
-def version_path(table: str, batch_id: int) -> str:
-    """Folder of the version of ``table`` written by micro-batch ``batch_id``."""
-    return f"{table}/v{batch_id:012d}"
+def write_version(df: DataFrame, table: str, batch_id: int) -> str:
+    """Write ``df`` as the version of ``table`` that micro-batch ``batch_id`` makes; return its path."""
+    path = f"{table}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
+    return path
 
 
-def version_writer(table: str):
-    """A ``foreachBatch`` function writing each batch as a new version of ``table``.
+def prune_versions(spark: SparkSession, written: list[str], keep: int = KEEP_VERSIONS) -> None:
+    """Remove the versions listed, which this process wrote, all but the newest ``keep``."""
+    while len(written) > keep:
+        hpath, fs = _fs(spark, written.pop(0))
+        fs.delete(hpath, True)
 
-    Versions this writer made, except the newest ``KEEP_VERSIONS``, are
-    removed after each commit so a long-running stream does not pile up
-    copies of its result.
-    """
-    written: list[int] = []
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(version_path(table, batch_id))
-        written.append(batch_id)
-        prune_versions(batch.sparkSession, (table,), written)
+def batch_path(table: str, batch_id: int) -> str:
+    """Where an appended table holds the rows of micro-batch ``batch_id``."""
+    return f"{table}/batch={batch_id}"
 
-    return write
 
+def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Append a micro-batch's rows to ``table``, unless an earlier attempt at the batch did so.
 
-def prune_versions(spark: SparkSession, tables, written: list[int], keep: int = KEEP_VERSIONS) -> None:
-    """Remove versions this process wrote, all but the newest ``keep``."""
-    while len(written) > keep:
-        old = written.pop(0)
-        for table in tables:
-            hpath, fs = _fs(spark, version_path(table, old))
-            if fs.exists(hpath):
-                fs.delete(hpath, True)
+    An attempt that failed halfway may leave some rows that the next one repeats.
+    """
+    path = batch_path(table, batch_id)
+    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.mode("append").parquet(path)
 
 
 def latest_version(spark: SparkSession, table: str, below: int | None = None) -> str | None:
@@ -134,7 +118,7 @@ def latest_version(spark: SparkSession, table: str, below: int | None = None) ->
         if st.isDirectory() and st.getPath().getName().startswith("v")
     )
     if below is not None:
-        versions = [v for v in versions if int(v[1:]) < below]
+        versions = [v for v in versions if int(v[1:13]) < below]
     for name in reversed(versions):
         if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/{name}/_SUCCESS")):
             return f"{table}/{name}"

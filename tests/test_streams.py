@@ -74,7 +74,7 @@ def test_share_stream_resumes_without_double_counting(spark, small_dir, duck_for
     statement = expected.DAILY_EXTREMES_FEED if extremes else expected.DAILY_SHARE_FEED
     assert spark_rows(got) == duck_rows(duck_for(small_dir), statement)
     # Only the newest versions this process wrote are kept.
-    assert len(os.listdir(run.output)) <= 3
+    assert len(os.listdir(os.path.join(run.output, "table"))) <= 4
 
 
 def test_watermarked_stream_finalises_days_once(spark, small_dir, tmp_path):
@@ -85,8 +85,10 @@ def test_watermarked_stream_finalises_days_once(spark, small_dir, tmp_path):
     got = feed.finalised_shares_from_feed(spark, folder, run, max_files_per_trigger=1).collect()
     days = [r["date"] for r in got]
     assert len(days) == len(set(days))
-    batch = {r["date"]: r for r in reports.daily_share(feed.unique_trips(spark.read.parquet(folder))).collect()}
+    batch = {r["date"]: r for r in reports.daily_share(feed.first_messages(spark.read.parquet(folder))).collect()}
     assert set(days) <= set(batch)
+    # The feed runs on past the window, so every day is finalised.
+    assert set(days) == set(batch)
     # Every finalised day that received no late message equals the batch report.
     assert any(r == batch[r["date"]] for r in got)
 
@@ -124,7 +126,8 @@ def test_csv_folder_stream(spark, small_dir, tmp_path):
         text = src.read()
     with open(path, "w") as dst:
         dst.write(text)
-    os.utime(path, (BASE_MTIME + 100, BASE_MTIME + 100))
+    month_later = BASE_MTIME + 35 * 86_400
+    os.utime(path, (month_later, month_later))
     got = csv_folder.csv_folder_shares(spark, folder, run)
     assert spark_rows(got) == want
 
@@ -251,13 +254,69 @@ def test_hot_trip_with_many_copies(spark, tmp_path):
     assert (day["percentage_1p"], day["percentage_2p"]) == (1.96, 98.04)
 
 
-def test_state_partitions_apply_to_the_stream_only(spark, small_dir, tmp_path):
-    staged = stage_feed(os.path.join(small_dir, "trip_feed.parquet"), str(tmp_path / "stage"), 2)
-    folder = str(tmp_path / "feed")
-    land(staged, folder)
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    run = feed.StreamRun(str(tmp_path / "out"), str(tmp_path / "ck"), state_partitions=3)
-    feed.daily_shares_from_feed(spark, folder, run)
-    assert spark.conf.get("spark.sql.shuffle.partitions") == before
-    parts = sorted(os.listdir(os.path.join(run.checkpoint, "state", "0")))
-    assert [p for p in parts if p.isdigit()] == ["0", "1", "2"]
+def test_files_in_any_order_with_a_stop(spark, small_dir, duck_for, tmp_path):
+    """A later message read first gives way to the earlier one, and its day is counted again."""
+    con = duck_for(small_dir)
+    source = os.path.join(small_dir, "trip_feed.parquet")
+    for order in ([3, 1, 2, 0],):
+        name = "-".join(map(str, order))
+        staged = stage_feed(source, str(tmp_path / "stage"), 4)
+        for at, i in enumerate(order):
+            os.utime(staged[i], (BASE_MTIME + at, BASE_MTIME + at))
+        folder = str(tmp_path / f"feed-{name}")
+        runs = [feed.StreamRun(str(tmp_path / f"o{k}-{name}"), str(tmp_path / f"c{k}-{name}")) for k in range(3)]
+        for part in (order[:2], order[2:]):
+            land([staged[i] for i in part], folder)
+            trips = feed.feed_dedup(spark, folder, runs[0], max_files_per_trigger=1)
+            shares = feed.daily_shares_from_feed(spark, folder, runs[1], extremes=True, max_files_per_trigger=1)
+            counts = feed.daily_count_extremes_from_feed(spark, folder, runs[2], max_files_per_trigger=1)
+        assert spark_rows(trips) == duck_rows(con, expected.FEED_DEDUP)
+        assert spark_rows(shares) == duck_rows(con, expected.DAILY_EXTREMES_FEED)
+        assert spark_rows(counts) == duck_rows(con, expected.DAILY_COUNT_EXTREMES_FEED)
+
+
+def made_up_message(msg_id, uid, received, pickup, count=1, amount=10.0):
+    return {
+        "msg_id": msg_id, "trip_uid": uid, "received_at": received, "vendor_id": 1, "tpep_pickup_datetime": pickup,
+        "tpep_dropoff_datetime": pickup, "passenger_count": count, "pu_location_id": 1, "do_location_id": 2,
+        "trip_distance": 1.0, "total_amount": amount,
+    }
+
+
+def test_moved_trips_strange_values_and_old_files(spark, tmp_path):
+    """Made-up feed: trips that move to another day or out of the window, in files of any age."""
+    import datetime as dt
+    import math
+
+    import pyarrow as pa
+
+    t = dt.datetime
+    schema = pq.read_schema(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "trip_feed.parquet"))
+    deliveries = [
+        [
+            made_up_message(10, "moved", t(2025, 1, 9), t(2025, 1, 6, 9)),
+            made_up_message(11, "leaves", t(2025, 1, 9), t(2025, 1, 6, 9), 2),
+            made_up_message(12, "far", t(2025, 1, 9), t(3000, 1, 1), 1, math.nan),
+            made_up_message(13, "stays", t(2025, 1, 9), t(2025, 1, 7, 9), 3),
+        ],
+        [
+            made_up_message(1, "moved", t(2025, 1, 8), t(2025, 1, 7, 9)),
+            made_up_message(2, "leaves", t(2025, 1, 8), t(2024, 1, 7, 9)),
+        ],
+    ]
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    runs = [feed.StreamRun(str(tmp_path / f"o{i}"), str(tmp_path / f"c{i}")) for i in range(2)]
+    for i, rows in enumerate(deliveries):
+        path = folder / f"part-{i}.parquet"
+        pq.write_table(pa.Table.from_pylist(rows, schema), path)
+        age = BASE_MTIME - i * 30 * 86_400  # the second file is dated a month before the first
+        os.utime(path, (age, age))
+        trips = {r["trip_uid"]: r for r in feed.feed_dedup(spark, str(folder), runs[0]).collect()}
+        counts = feed.daily_count_extremes_from_feed(spark, str(folder), runs[1]).collect()
+    assert {uid: r["msg_id"] for uid, r in trips.items()} == {"moved": 1, "leaves": 2, "far": 12, "stays": 13}
+    assert trips["far"]["tpep_pickup_datetime"] == t(3000, 1, 1) and math.isnan(trips["far"]["total_amount"])
+    assert sorted((r["date"], r["passenger_count"], r["trips_count"]) for r in counts) == [
+        (dt.date(2025, 1, 7), 1, 1),
+        (dt.date(2025, 1, 7), 3, 1),
+    ]
