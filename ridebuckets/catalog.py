@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridebuckets.plans import jobs, reports, sql_reports, steps
-from ridebuckets.sources import tables
+from ridebuckets.sources import any_header, tables
 from ridebuckets.sources.parquet_sink import write_report
 from ridebuckets.sources.scratch import fresh_dir
 from ridebuckets.sources.trip_csv import csv_scan as _csv_scan
@@ -256,9 +256,9 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 def trip_csv_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Accepted CSV lines as a typed trips table; quarantined lines go beside it.
 
-    Types every line once and writes ``<output>/status=accepted`` (the
-    trips) and ``<output>/status=quarantined`` (the lines set aside, with
-    their reason) as Parquet; returns the accepted rows read back.
+    Writes ``<output>/accepted`` (the trips) and ``<output>/quarantined``
+    (the lines set aside, with their reason) as Parquet; returns the
+    accepted rows read back.
     """
     out = (output or fresh_dir(spark, "trip_csv_ingest")).rstrip("/")
     write_ingest(tables.trip_csv(spark, folder), out)
@@ -275,6 +275,32 @@ def csv_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine_summary(tables.trip_csv(spark, folder))
 
 
+def any_header_ingest_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Trips from CSV files of any header in one typed table, further columns listed beside.
+
+    Writes ``<output>/trips``, ``<output>/set_aside`` (lines with their
+    reason) and ``<output>/files_without_header``; returns the trips.
+    """
+    out = output or fresh_dir(spark, "any_header_ingest")
+    any_header.write_any_header_ingest(tables.load_table(spark, folder, "trip_csv_mixed"), out)
+    return spark.read.parquet(f"{out}/trips")
+
+
+def csv_schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per CSV file and header field: its name, and how many of its values look like which type."""
+    return any_header.schema_drift(tables.load_table(spark, folder, "trip_csv_mixed"))
+
+
+def extreme_trip_trace_job(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """The CSV lines behind each day's and bucket's highest and lowest amount."""
+    return jobs.extreme_trip_trace(tables.trip_csv(spark, folder), **kw)
+
+
+def feed_file_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per day and passenger count in the feed and in the CSV files, and the difference."""
+    return jobs.feed_file_reconciliation(tables.trip_csv(spark, folder), tables.trip_feed(spark, folder))
+
+
 def share_report_job(spark: SparkSession, folder: str, **kw) -> DataFrame:
     """Daily shares from the CSV files, written as two Parquet files."""
     return jobs.share_report_job(spark, tables.trip_csv(spark, folder), **kw)

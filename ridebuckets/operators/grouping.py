@@ -89,3 +89,33 @@ def largest_count(df: DataFrame, col: str = "passenger_count") -> int | None:
         row = df.agg(F.max(c).alias("m")).first()
     m = row["m"]
     return None if m is None else int(m)
+
+
+ARRIVAL = ("received_at", "msg_id")
+
+# Columns of the de-duplicated trips table, in order.
+TRIP_COLUMNS = (
+    "trip_uid",
+    "msg_id",
+    "received_at",
+    "vendor_id",
+    "tpep_pickup_datetime",
+    "tpep_dropoff_datetime",
+    "passenger_count",
+    "pu_location_id",
+    "do_location_id",
+    "trip_distance",
+    "total_amount",
+)
+
+
+def message_struct(columns, *more) -> Column:
+    """A message as a struct that sorts by arrival."""
+    rest = [c for c in columns if c not in ARRIVAL and c != "trip_uid"]
+    return F.struct(*ARRIVAL, *rest, *more)
+
+
+def first_messages(messages: DataFrame, columns=TRIP_COLUMNS) -> DataFrame:
+    """Each trip once, with the values of its earliest message among the rows given."""
+    first = messages.groupBy("trip_uid").agg(F.min(message_struct(columns)).alias("first"))
+    return first.select("trip_uid", "first.*").select(*columns)

@@ -28,7 +28,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridebuckets.functions.buckets import FIXED_BUCKETS, Bucket, check_bucket_cap
@@ -98,13 +98,13 @@ def long_summary(df: DataFrame, keys, category: str, measure: str | None) -> Dat
     return df.groupBy(*keys, category).agg(*aggs)
 
 
-def _exact_sum(x: Column) -> Column:
-    """Sum doubles in decimal so the result does not depend on their order.
+def _sum_by_count(category: Column, x: Column) -> Column:
+    """Sum doubles in the order of their counts, so the result does not depend on partitioning.
 
-    Only a handful of values (one per distinct count) meet here; adding
-    them as decimals makes the total independent of partitioning.
+    Only a handful of values meet here, one per distinct count of a bucket.
     """
-    return F.sum(x.try_cast("decimal(38,18)")).cast("double")
+    values = F.array_sort(F.collect_list(F.when(x.isNotNull(), F.struct(category.alias("c"), x.alias("x")))))
+    return F.aggregate(values, F.lit(0.0), lambda total, v: total + v["x"])
 
 
 def spread_buckets(
@@ -121,7 +121,7 @@ def spread_buckets(
     Output columns: keys, ``_n{i}`` (bigint, 0 when empty), and with
     extremes ``_mx{i}``/``_mn{i}`` (NULL when empty), plus ``_catsum`` and
     ``_maxcat`` on request. Summed extremes add each distinct count's
-    extreme, a NULL extreme counting as 0, exactly (see :func:`_exact_sum`).
+    extreme as doubles, in count order, a NULL extreme counting as 0.
     """
     c = F.col(category)
     aggs: list[Column] = []
@@ -132,8 +132,8 @@ def spread_buckets(
             aggs.append(F.max(F.when(p, F.col("_mx"))).alias(f"_mx{i}"))
             aggs.append(F.min(F.when(p, F.col("_mn"))).alias(f"_mn{i}"))
         elif extremes == "summed":
-            aggs.append(_exact_sum(F.when(p, F.coalesce(F.col("_mx"), F.lit(0.0)))).alias(f"_mx{i}"))
-            aggs.append(_exact_sum(F.when(p, F.coalesce(F.col("_mn"), F.lit(0.0)))).alias(f"_mn{i}"))
+            aggs.append(_sum_by_count(c, F.when(p, F.coalesce(F.col("_mx"), F.lit(0.0)))).alias(f"_mx{i}"))
+            aggs.append(_sum_by_count(c, F.when(p, F.coalesce(F.col("_mn"), F.lit(0.0)))).alias(f"_mn{i}"))
     if with_category_sum:
         aggs.append(F.sum(c * F.col("_n")).alias("_catsum"))
     if with_max_category:
@@ -239,22 +239,15 @@ def bucket_profile(
 
 
 def fail_above(spread: DataFrame, category: str, max_allowed: int) -> DataFrame:
-    """Fail the job if a group's largest count (``_maxcat``) exceeds ``max_allowed``.
+    """Fail the job if the largest count (the highest ``_maxcat``) exceeds ``max_allowed``.
 
-    The check rides in the aggregation that already runs, so it costs no
-    scan; the error names the limit and the count found.
+    The check rides on the finished aggregation, a row per key, so it costs
+    no scan; the error names the limit and the largest count found.
     """
-    return spread.filter(
-        F.when(
-            F.col("_maxcat") > F.lit(max_allowed),
-            F.raise_error(
-                F.concat(
-                    F.lit(f"{category} above the largest bucket {max_allowed}: found "),
-                    F.col("_maxcat").cast("string"),
-                )
-            ),
-        ).otherwise(F.lit(True))
-    )
+    largest = F.max("_maxcat").over(Window.partitionBy(F.lit(0)))
+    found = F.concat(F.lit(f"{category} above the largest bucket {max_allowed}: found "), F.col("_largest").cast("string"))
+    within = F.when(F.col("_largest") > F.lit(max_allowed), F.raise_error(found)).otherwise(F.lit(True))
+    return spread.withColumn("_largest", largest).filter(within)
 
 
 def bucket_profile_long(

@@ -50,8 +50,8 @@ def share_statement(
         for s, e, p in _FIXED:
             aggs.append(f"CAST(coalesce(sum(n) FILTER (WHERE {p}), 0) AS BIGINT) AS n_{s}")
             for m in ("mx", "mn"):
-                exact = f"sum(CAST(coalesce({m}, 0.0) AS DECIMAL(38,10))) FILTER (WHERE {p})"
-                aggs.append(f"coalesce(CAST({exact} AS DOUBLE), 0.0) AS {m}_{s}")
+                in_order = f"list(coalesce({m}, 0.0) ORDER BY pc) FILTER (WHERE {p})"
+                aggs.append(f"coalesce(list_sum({in_order}), 0.0) AS {m}_{s}")
         counted = f"WITH w AS ({rows}), g AS ({inner}), d AS (SELECT {key_list}, {', '.join(aggs)} FROM g GROUP BY ALL)"
     else:
         aggs = []
@@ -286,12 +286,14 @@ CSV_SCAN = csv_scan_statement()
 TRIP_CSV_INGEST = csv_ingest_statement()
 CSV_LINE_QUARANTINE = csv_quarantine_statement()
 CSV_QUARANTINE_SUMMARY = (
-    f"WITH c AS ({csv_classified_statement()}) SELECT file_name, CAST(count(*) AS BIGINT) AS data_lines, "
-    "CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS accepted_lines, "
-    "CAST(count(*) FILTER (WHERE reason = 'field_count') AS BIGINT) AS field_count_lines, "
-    "CAST(count(*) FILTER (WHERE reason = 'pickup_time') AS BIGINT) AS pickup_time_lines, "
-    "CAST(count(*) FILTER (WHERE reason = 'bad_value') AS BIGINT) AS bad_value_lines "
-    "FROM c GROUP BY file_name"
+    f"WITH c AS ({csv_classified_statement()}), f AS (SELECT file_name, reason, 1 AS n FROM c "
+    "UNION ALL SELECT file_name, NULL, 0 FROM trip_csv WHERE line_no = 1) "
+    "SELECT file_name, CAST(sum(n) AS BIGINT) AS data_lines, "
+    "CAST(coalesce(sum(n) FILTER (WHERE reason IS NULL), 0) AS BIGINT) AS accepted_lines, CAST(0 AS BIGINT) AS no_header_lines, "
+    "CAST(coalesce(sum(n) FILTER (WHERE reason = 'field_count'), 0) AS BIGINT) AS field_count_lines, "
+    "CAST(coalesce(sum(n) FILTER (WHERE reason = 'pickup_time'), 0) AS BIGINT) AS pickup_time_lines, "
+    "CAST(coalesce(sum(n) FILTER (WHERE reason = 'bad_value'), 0) AS BIGINT) AS bad_value_lines "
+    "FROM f GROUP BY file_name"
 )
 SHARE_REPORT_JOB = over_csv(DAILY_SHARE)
 SHARE_REPORT_SENTINEL_JOB = over_csv(DAILY_SHARE_NULL_SENTINEL)
@@ -303,6 +305,14 @@ DAILY_SHARE_FEED = over_feed(DAILY_SHARE)
 DAILY_EXTREMES_FEED = over_feed(DAILY_SHARE_EXTREMES)
 DAILY_COUNT_EXTREMES_FEED = over_feed(GROUP_COUNT_EXTREMES)
 
+FEED_FILE_RECONCILIATION = (
+    f"WITH f AS ({csv_scan_statement()}), m AS ({first_messages_statement()}), "
+    "b AS (SELECT tpep_pickup_datetime AS t, passenger_count AS c, 1 AS f, 0 AS m FROM f "
+    "UNION ALL SELECT tpep_pickup_datetime, passenger_count, 0, 1 FROM m) "
+    "SELECT CAST(t AS DATE) AS date, c AS passenger_count, CAST(sum(f) AS BIGINT) AS file_trips, "
+    "CAST(sum(m) AS BIGINT) AS feed_trips, CAST(sum(m) - sum(f) AS BIGINT) AS difference FROM b GROUP BY 1, 2"
+)
+
 
 # --- the building steps, over the whole trips table ---------------------------
 

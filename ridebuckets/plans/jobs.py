@@ -16,13 +16,16 @@ import datetime as _dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ridebuckets.operators.grouping import first_messages, trips_in_window
+from ridebuckets.operators.quantiles import bucket_label
 from ridebuckets.plans import reports
 from ridebuckets.plans.reports import DEFAULT_END, DEFAULT_START
 from ridebuckets.plans.sql_reports import daily_profile_sql
 from ridebuckets.sources.parquet_sink import FAIL_MODES, write_report
 from ridebuckets.sources.scratch import fresh_dir, path_exists
-from ridebuckets.sources.trip_csv import csv_trips_for_reports
+from ridebuckets.sources.trip_csv import classify_lines, csv_trips_for_reports, header_columns
 
 Report = Callable[[DataFrame, object, object], DataFrame]
 
@@ -139,3 +142,34 @@ def monthly_share_reports_job(
         back = write_report(month_rows, f"{base}/{label}", files, mode)
         written = back if written is None else written.unionByName(back)
     return written
+
+
+def extreme_trip_trace(lines: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Every CSV line whose amount is its day's and bucket's highest or lowest, ties included.
+
+    The extremes are at most two values for each bucket of the window's
+    days, so they are broadcast to the lines instead of sorting the lines.
+    """
+    typed = classify_lines(lines).where("_n_fields = _width")
+    trips = typed.select("file_name", "line_no", "line", *header_columns())
+    trips = trips_in_window(trips, start, end).select(
+        "date", bucket_label().alias("bucket"), F.col("total_amount").alias("amount"), "file_name", "line_no", "line"
+    )
+    trips = trips.where("bucket IS NOT NULL AND amount IS NOT NULL")
+    ends = trips.groupBy("date", "bucket").agg(F.max("amount").alias("max"), F.min("amount").alias("min"))
+    extremes = ends.unpivot(["date", "bucket"], ["max", "min"], "extreme", "amount")
+    return trips.join(F.broadcast(extremes), ["date", "bucket", "amount"]).select(
+        "date", "bucket", "extreme", "file_name", F.col("line_no").cast("bigint").alias("line_no"), "amount", "line"
+    )
+
+
+def feed_file_reconciliation(lines: DataFrame, feed: DataFrame) -> DataFrame:
+    """Trips per (day, passenger count) in the CSV files and in the feed; ``difference`` is feed minus files."""
+    keys = [F.to_date("tpep_pickup_datetime").alias("date"), "passenger_count"]
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    files = csv_trips(lines).select(*keys, one.alias("file_trips"), none.alias("feed_trips"))
+    sent = first_messages(feed).select(*keys, none.alias("file_trips"), one.alias("feed_trips"))
+    both = files.unionByName(sent).groupBy("date", "passenger_count").agg(
+        F.sum("file_trips").alias("file_trips"), F.sum("feed_trips").alias("feed_trips")
+    )
+    return both.withColumn("difference", F.col("feed_trips") - F.col("file_trips"))

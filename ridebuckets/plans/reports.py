@@ -228,11 +228,6 @@ def daily_amount_quantiles(
     return bucket_quantiles(_window(trips, start, end), ("date",), COUNT, AMOUNT, accuracy=accuracy)
 
 
-def select_report_columns(df: DataFrame) -> DataFrame:
-    """The three input columns every report reads."""
-    return df.select(F.col(PICKUP), F.col(COUNT), F.col(AMOUNT))
-
-
 __all__ = [
     "DEFAULT_END",
     "DEFAULT_START",
@@ -256,7 +251,6 @@ __all__ = [
     "passenger_profile_preview",
     "pivot_dynamic_report",
     "pivot_fixed_report",
-    "select_report_columns",
     "vendor_daily_share",
     "zone_daily_share",
 ]

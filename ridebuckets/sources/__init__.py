@@ -11,7 +11,6 @@ from ridebuckets.sources.trip_csv import (
     file_headers,
     header_table,
     ingest,
-    ingest_rows,
     quarantined_lines,
     read_csv_files,
     read_ingest,
@@ -28,7 +27,6 @@ __all__ = [
     "fresh_dir",
     "header_table",
     "ingest",
-    "ingest_rows",
     "load_table",
     "path_exists",
     "quarantined_lines",

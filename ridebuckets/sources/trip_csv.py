@@ -7,8 +7,10 @@ entirely in Spark expressions:
 * a leading byte-order mark, a trailing carriage return and white space
   around fields are ignored, and a pair of double quotes around a field is
   removed;
-* columns are bound by the names in each file's own header, so files whose
-  headers order the columns differently still type correctly;
+* columns are bound by the names in each file's own header, whatever their
+  order and case. Columns that a header lacks are NULL, others that it has
+  are left out, and the lines of a file whose header does not name the
+  pickup time are set aside under the reason ``no_header``;
 * every field is validated against its column's type with a strict form
   (``yyyy-MM-dd HH:mm:ss`` wall-clock times, whole numbers, plain
   decimals) and ``try_cast``: a bad field never fails the job.
@@ -17,6 +19,10 @@ Each file's header row is joined to its lines. There is one header per
 file, so that table is tiny; it is broadcast after its size has been
 measured, and above the limit the join falls back to a shuffle in which
 adaptive execution splits files with many lines.
+
+Typing a line costs far more than reading it. A table of lines in few row
+groups is scanned in few tasks: call ``lines.repartition(n)`` first to use
+more cores.
 """
 
 from __future__ import annotations
@@ -103,14 +109,20 @@ def line_text_sql(line: str = "line") -> str:
     return f"CASE WHEN startswith({line}, '{_BOM}') THEN substring({line}, 2) ELSE {line} END"
 
 
-def raw_fields_sql(line: str = "line") -> str:
-    """The comma-separated fields of a line, uncleaned."""
+# A comma and the field after it, which in double quotes may hold commas.
+_QUOTED_FIELD = ',([ \t]*"[^"]*(?:""[^"]*)*"[ \t\r]*(?=,|$)|[^,]*)'
+
+
+def raw_fields_sql(line: str = "line", quoted_commas: bool = False) -> str:
+    """The comma-separated fields of a line, uncleaned; fields in double quotes may hold commas if asked."""
+    if quoted_commas:
+        return f"regexp_extract_all(concat(',', {line_text_sql(line)}), '{_QUOTED_FIELD}', 1)"
     return f"split({line_text_sql(line)}, ',', -1)"
 
 
-def cleaned_fields_sql(line: str = "line") -> str:
+def cleaned_fields_sql(line: str = "line", quoted_commas: bool = False) -> str:
     """All fields of a line, cleaned (used for headers and header copies)."""
-    return f"transform({raw_fields_sql(line)}, f -> {clean_field_sql('f')})"
+    return f"transform({raw_fields_sql(line, quoted_commas)}, f -> {clean_field_sql('f')})"
 
 
 def parse_field_sql(text: str, kind: str) -> str:
@@ -129,16 +141,11 @@ def parse_field_sql(text: str, kind: str) -> str:
     raise ValueError(f"unknown field kind {kind}")
 
 
-def cleaned_fields(line: str = "line") -> Column:
-    """All fields of a line, cleaned."""
-    return F.expr(cleaned_fields_sql(line))
-
-
 def header_lines(lines: DataFrame) -> DataFrame:
     """The lines that hold their file's header.
 
     Line 1 of each file; for lines without numbers (read straight from
-    files by :func:`read_csv_files`), a line naming only known columns.
+    files by :func:`read_csv_files`), a line naming the pickup time.
     The two cases are separate selections so that both reach the Parquet
     reader as pushed filters (``line_no = 1`` and ``line_no IS NULL``); on
     the numbered line table the second is skipped from row-group
@@ -150,69 +157,39 @@ def header_lines(lines: DataFrame) -> DataFrame:
     return numbered.unionByName(unnumbered)
 
 
-def header_table(lines: DataFrame, file_col: str = "file_name", first_line=None) -> DataFrame:
+def names_pickup(fields: str) -> str:
+    """Whether an array of cleaned fields names the pickup time, the one column that every trip needs."""
+    return f"array_contains(transform({fields}, f -> lower(f)), '{PICKUP}')"
+
+
+def header_table(
+    lines: DataFrame, file_col: str = "file_name", first_line=None, quoted_commas: bool = False, usable: bool = True
+) -> DataFrame:
     """One row per file: its cleaned header and each column's 1-based position.
 
     ``first_line`` selects header rows; by default :func:`header_lines`.
-    Position 0 marks a column the header does not name.
+    Position 0 marks a column the header does not name. ``usable`` keeps
+    only headers that name the pickup time.
     """
     chosen = lines.filter(first_line) if first_line is not None else header_lines(lines)
-    heads = chosen.select(F.col(file_col).alias("_hfile"), cleaned_fields("line").alias("_header"))
+    heads = chosen.select(F.col(file_col).alias("_hfile"), F.expr(cleaned_fields_sql("line", quoted_commas)).alias("_header"))
     heads = heads.groupBy("_hfile").agg(F.min("_header").alias("_header"))
-    return heads.selectExpr(
+    if usable:
+        heads = heads.filter(names_pickup("_header"))
+    named = heads.selectExpr("*", "transform(_header, f -> lower(f)) AS _names")
+    return named.selectExpr(
         "_hfile",
         "_header",
-        *[f"CAST(array_position(_header, '{c.header}') AS INT) AS _pos{i}" for i, c in enumerate(TRIP_CSV_COLUMNS)],
+        *[
+            f"CAST(array_position(_names, '{c.header.lower()}') AS INT) AS _pos{i}"
+            for i, c in enumerate(TRIP_CSV_COLUMNS)
+        ],
     )
 
 
 def looks_like_header(line: str = "line") -> Column:
-    """Whether a line names only known trip columns (for lines without numbers)."""
-    names = ", ".join(f"'{c.header}'" for c in TRIP_CSV_COLUMNS)
-    return F.expr(
-        f"CASE WHEN {line_text_sql(line)} RLIKE '^[ \t]*\"?[A-Za-z_]' "
-        f"THEN forall({cleaned_fields_sql(line)}, f -> array_contains(array({names}), f)) ELSE false END"
-    )
-
-
-METHOD_LIMIT_KEY = "spark.sql.codegen.hugeMethodLimit"
-DEFAULT_METHOD_LIMIT = "65535"
-# HotSpot does not compile methods above 8000 bytes of bytecode.
-HOTSPOT_METHOD_LIMIT = "8000"
-
-
-def prefer_jit_sized_methods(spark) -> str:
-    """Let Spark fall back from fused code too large for the JVM to compile.
-
-    Typing 18 fields generates one fused method per stage that exceeds
-    HotSpot's 8000-byte compile limit, so it would run interpreted. Spark
-    documents 8000 as the preferable method limit on HotSpot: above it a
-    subtree runs with per-operator generated code instead, which here is
-    about 1.7 times faster. Applied only while the session keeps Spark's
-    default. Returns the limit in effect.
-    """
-    current = spark.conf.get(METHOD_LIMIT_KEY, DEFAULT_METHOD_LIMIT)
-    if current == DEFAULT_METHOD_LIMIT:
-        spark.conf.set(METHOD_LIMIT_KEY, HOTSPOT_METHOD_LIMIT)
-        return HOTSPOT_METHOD_LIMIT
-    return current
-
-
-def spread_lines(lines: DataFrame, min_share: float = 0.25) -> DataFrame:
-    """Spread the lines over the cluster when their scan gives few tasks.
-
-    Parquet splits a table by row group, so a small table of lines may
-    scan in one or two tasks, while typing a line costs far more than
-    reading it. When the scan has fewer partitions than ``min_share`` of
-    Spark's default parallelism, the lines are spread round-robin over the
-    default parallelism. That shuffle is bounded: such a scan holds at
-    most that many partitions of ``spark.sql.files.maxPartitionBytes``
-    each. Large inputs already scan in enough tasks and are left alone.
-    """
-    target = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < max(2, int(target * min_share)):
-        return lines.repartition(target)
-    return lines
+    """Whether a line names the pickup time (for lines without numbers)."""
+    return F.expr(f"CASE WHEN lower({line}) LIKE '%{PICKUP}%' THEN {names_pickup(cleaned_fields_sql(line))} ELSE false END")
 
 
 def _join_headers(
@@ -235,7 +212,7 @@ def _join_headers(
     ).first()
     estimate = size["chars"] + 96 * size["files"]
     small = F.broadcast(heads) if estimate <= broadcast_bytes else heads
-    return lines.join(small, F.col(file_col) == F.col("_hfile"), "inner")
+    return lines.join(small, F.col(file_col) == F.col("_hfile"), "left")
 
 
 def classify_lines(
@@ -244,35 +221,38 @@ def classify_lines(
     heads: DataFrame | None = None,
     broadcast_bytes: int = BROADCAST_HEADER_BYTES,
     materialise_heads: bool = True,
+    quoted_commas: bool = False,
 ) -> DataFrame:
     """Every data line with its typed fields and the reason it cannot be read.
 
     Data lines are all lines except each file's header, empty lines and
     copies of the header. Output: the input columns, ``_v{i}`` typed
     values in :data:`TRIP_CSV_COLUMNS` order, and ``reason``: NULL for a
-    readable line, else ``field_count`` (not 18 fields), ``pickup_time``
+    readable line, else ``no_header`` (its file names no pickup time),
+    ``field_count`` (not as many fields as the header), ``pickup_time``
     (pickup missing or not ``yyyy-MM-dd HH:mm:ss``) or ``bad_value``
-    (another non-empty field unreadable as its type).
+    (another non-empty field unreadable as its type). ``_others`` lists the
+    header's further columns, or second ones of a name, with their text,
+    and ``_fields`` all fields as text.
 
     The work is staged in projections -- split the line once, clean each
     field once, type it, then judge the line -- so no expression is
     evaluated twice per line; Catalyst keeps the stages apart because each
     stage's columns are read several times by the next.
     """
-    prefer_jit_sized_methods(lines.sparkSession)
     if heads is None:
-        heads = header_table(lines, file_col)
+        heads = header_table(lines, file_col, quoted_commas=quoted_commas)
     keep = list(lines.columns)
     n_cols = len(TRIP_CSV_COLUMNS)
     pickup_i = next(i for i, c in enumerate(TRIP_CSV_COLUMNS) if c.header == PICKUP)
-    joined = _join_headers(spread_lines(lines), heads, file_col, broadcast_bytes, materialise_heads)
+    joined = _join_headers(lines, heads, file_col, broadcast_bytes, materialise_heads)
     quoted = [f"`{c}`" for c in keep]
 
     split = joined.selectExpr(
         *quoted,
         "_header",
         *[f"_pos{i}" for i in range(n_cols)],
-        f"{raw_fields_sql('line')} AS _raw",
+        f"{raw_fields_sql('line', quoted_commas)} AS _raw",
         f"{strip_sql(line_text_sql('line'))} AS _body",
     )
     is_copy = (
@@ -281,9 +261,17 @@ def classify_lines(
     )
     data = split.filter(f"_body <> '' AND NOT ({is_copy})")
 
+    known = ", ".join(f"_pos{i}" for i in range(n_cols))
+    others = (
+        f"transform(filter(sequence(1, size(_header)), i -> NOT array_contains(array({known}), i)), i -> named_struct("
+        f"'name', _header[i - 1], 'value', nullif({clean_field_sql('try_element_at(_raw, i)')}, ''))) AS _others"
+    )
     fields = data.selectExpr(
         *quoted,
         "size(_raw) AS _n_fields",
+        "size(_header) AS _width",
+        f"transform(_raw, f -> {clean_field_sql('f')}) AS _fields",
+        others,
         *[
             f"{clean_field_sql(f'try_element_at(_raw, nullif(_pos{i}, 0))')} AS _t{i}"
             for i in range(n_cols)
@@ -292,16 +280,19 @@ def classify_lines(
     typed = fields.selectExpr(
         *quoted,
         "_n_fields",
+        "_width",
+        "_fields",
+        "_others",
         *[f"_t{i}" for i in range(n_cols)],
         *[f"{parse_field_sql(f'_t{i}', c.kind)} AS _v{i}" for i, c in enumerate(TRIP_CSV_COLUMNS)],
     )
     bad = " OR ".join(f"(_t{i} <> '' AND _v{i} IS NULL)" for i in range(n_cols) if i != pickup_i)
     reason = (
-        f"CASE WHEN _n_fields <> {n_cols} THEN 'field_count' "
+        f"CASE WHEN _width IS NULL THEN 'no_header' WHEN _n_fields <> _width THEN 'field_count' "
         f"WHEN _v{pickup_i} IS NULL THEN 'pickup_time' "
         f"WHEN coalesce({bad}, false) THEN 'bad_value' END AS reason"
     )
-    return typed.selectExpr(*quoted, *[f"_v{i}" for i in range(n_cols)], reason, "_n_fields")
+    return typed.selectExpr(*quoted, *[f"_v{i}" for i in range(n_cols)], reason, "_n_fields", "_width", "_fields", "_others")
 
 
 def text_lines(text: DataFrame, file_col: str = "_metadata.file_path") -> DataFrame:
@@ -332,24 +323,27 @@ def read_csv_files(spark, path: str) -> DataFrame:
 
 
 def file_headers(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
-    """Header table for lines without numbers: a line naming only known columns."""
+    """Header table for lines without numbers: a line naming the pickup time."""
     return header_table(lines, file_col, first_line=looks_like_header("line"))
 
 
 def csv_scan(
     lines: DataFrame, file_col: str = "file_name", heads: DataFrame | None = None, materialise_heads: bool = True
 ) -> DataFrame:
-    """Typed trip rows from CSV lines, one per line with exactly 18 fields.
+    """Typed trip rows from CSV lines, one per line with as many fields as its file's header.
 
-    Columns keep the header's names and file order. A field that cannot be
+    Columns are the 18 known ones, under the header's names. A field that cannot be
     read as its column's type is NULL and the row stays; repeated lines
     give repeated rows.
     """
     parsed = classify_lines(lines, file_col, heads, materialise_heads=materialise_heads)
-    rows = parsed.filter(F.col("_n_fields") == F.lit(len(TRIP_CSV_COLUMNS)))
-    return rows.select(
-        *[F.col(f"_v{i}").cast(SPARK_TYPES[c.kind]).alias(c.header) for i, c in enumerate(TRIP_CSV_COLUMNS)]
-    )
+    rows = parsed.filter(F.col("_n_fields") == F.col("_width"))
+    return rows.select(*header_columns())
+
+
+def header_columns() -> list[Column]:
+    """The typed values of classified lines, under the header's names."""
+    return [F.col(f"_v{i}").cast(SPARK_TYPES[c.kind]).alias(c.header) for i, c in enumerate(TRIP_CSV_COLUMNS)]
 
 
 def accepted_trips(classified: DataFrame, file_col: str = "file_name") -> DataFrame:
@@ -382,69 +376,49 @@ def ingest(lines: DataFrame, file_col: str = "file_name") -> tuple[DataFrame, Da
     return accepted_trips(classified, file_col), quarantined_lines(classified, file_col)
 
 
-REASONS = ("field_count", "pickup_time", "bad_value")
+REASONS = ("no_header", "field_count", "pickup_time", "bad_value")
 
 
 def quarantine_summary(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
     """Per delivered file: its data lines, how many were accepted, and how many set aside per reason.
 
-    One aggregation over the classified lines, combined map-side, so a
-    file holding most lines costs no more shuffle than any other.
+    A file that holds only its header has a row of zeros. One aggregation
+    over the classified lines, combined map-side, so a file holding most
+    lines costs no more shuffle than any other.
     """
-    classified = classify_lines(lines, file_col)
-    reason = F.col("reason")
-    return classified.groupBy(F.col(file_col).alias("file_name")).agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count_if(reason.isNull()).alias("accepted_lines"),
-        *[F.count_if(reason == F.lit(r)).alias(f"{r}_lines") for r in REASONS],
+    heads = header_table(lines, file_col)
+    if can_materialise(lines.sparkSession):
+        heads = heads.checkpoint()
+    classified = classify_lines(lines, file_col, heads, materialise_heads=False)
+    counted = classified.select(F.col(file_col).alias("file_name"), "reason", F.lit(1).alias("n"))
+    files = heads.select(F.col("_hfile").alias("file_name"), F.lit(None).cast("string").alias("reason"), F.lit(0).alias("n"))
+    reason, count = F.col("reason"), lambda p: F.coalesce(F.sum(F.when(p, F.col("n"))), F.lit(0))
+    return counted.unionByName(files).groupBy("file_name").agg(
+        F.sum("n").alias("data_lines"),
+        count(reason.isNull()).alias("accepted_lines"),
+        *[count(reason == F.lit(r)).alias(f"{r}_lines") for r in REASONS],
     )
 
 
-ACCEPTED = "accepted"
-QUARANTINED = "quarantined"
+def write_ingest(lines: DataFrame, output: str, file_col: str = "file_name", mode: str = "errorifexists") -> None:
+    """Write the typed trips to ``<output>/accepted`` and the lines set aside to ``<output>/quarantined``.
 
-
-def ingest_rows(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
-    """Every data line once, as a row of either output, tagged by ``status``.
-
-    Accepted lines carry their typed values and a NULL ``line`` and
-    ``reason``; quarantined lines carry the original text and reason and
-    NULL values. Writing this one DataFrame partitioned by ``status`` types
-    each line once and yields both tables, instead of parsing the input
-    once per table.
+    Both are Parquet tables, also where they are empty. With a checkpoint
+    folder the lines are typed once, for both.
     """
     classified = classify_lines(lines, file_col)
     ok = F.col("reason").isNull()
-    return classified.select(
-        F.col(file_col).alias("file_name"),
-        F.col("line_no").cast("bigint").alias("line_no"),
-        *[
-            F.when(ok, F.col(f"_v{i}")).cast(SPARK_TYPES[c.kind]).alias(c.name)
-            for i, c in enumerate(TRIP_CSV_COLUMNS)
-        ],
-        F.when(~ok, F.col("line")).alias("line"),
-        F.col("reason"),
-        F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED)).alias("status"),
-    )
-
-
-def write_ingest(lines: DataFrame, output: str, file_col: str = "file_name", mode: str = "errorifexists"):
-    """Type the lines in one pass and write both tables under ``output``.
-
-    ``<output>/status=accepted`` holds the typed trips and
-    ``<output>/status=quarantined`` the unreadable lines with their reason;
-    each folder reads as a table of its own (see :func:`read_ingest`).
-    """
-    ingest_rows(lines, file_col).write.mode(mode).partitionBy("status").parquet(output)
+    kept = F.when(~ok, F.col("line")).alias("line")
+    rows = classified.select(file_col, "line_no", kept, "reason", *[f"_v{i}" for i in range(len(TRIP_CSV_COLUMNS))])
+    if can_materialise(lines.sparkSession):
+        rows = rows.checkpoint()
+    accepted_trips(rows, file_col).write.mode(mode).parquet(f"{output}/accepted")
+    quarantined_lines(rows, file_col).write.mode(mode).parquet(f"{output}/quarantined")
 
 
 def read_ingest(spark, output: str) -> tuple[DataFrame, DataFrame]:
     """The (accepted trips, quarantined lines) tables written by :func:`write_ingest`."""
-    out = output.rstrip("/")
-    trip_cols = ["file_name", "line_no", *[c.name for c in TRIP_CSV_COLUMNS]]
-    accepted = spark.read.parquet(f"{out}/status={ACCEPTED}").select(*trip_cols)
-    quarantined = spark.read.parquet(f"{out}/status={QUARANTINED}").select("file_name", "line_no", "line", "reason")
-    return accepted, quarantined
+    return spark.read.parquet(f"{output}/accepted"), spark.read.parquet(f"{output}/quarantined")
 
 
 def csv_trips_for_reports(lines: DataFrame, file_col: str = "file_name") -> DataFrame:

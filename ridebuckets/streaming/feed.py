@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridebuckets.functions.days import as_date, event_time, within_days
-from ridebuckets.operators.grouping import trips_in_window
+from ridebuckets.operators.grouping import TRIP_COLUMNS, first_messages, message_struct, trips_in_window
 from ridebuckets.operators.profile import bucket_profile
 from ridebuckets.plans import reports
 from ridebuckets.plans.reports import DEFAULT_END, DEFAULT_START, SHARE
@@ -49,22 +49,7 @@ from ridebuckets.streaming.tables import (
 )
 
 PICKUP = "tpep_pickup_datetime"
-ARRIVAL = ("received_at", "msg_id")
-
-# Columns of the de-duplicated trips table, in order.
-TRIP_COLUMNS = (
-    "trip_uid",
-    "msg_id",
-    "received_at",
-    "vendor_id",
-    "tpep_pickup_datetime",
-    "tpep_dropoff_datetime",
-    "passenger_count",
-    "pu_location_id",
-    "do_location_id",
-    "trip_distance",
-    "total_amount",
-)
+
 REPORT_COLUMNS = ("trip_uid", "msg_id", "received_at", PICKUP, "passenger_count", "total_amount")
 
 
@@ -101,25 +86,13 @@ def run_to_end(query: StreamingQuery) -> None:
 # --- each trip's first message ------------------------------------------------
 
 
-def _message(columns, *more) -> F.Column:
-    """A message as a struct that sorts by arrival."""
-    rest = [c for c in columns if c not in ARRIVAL and c != "trip_uid"]
-    return F.struct(*ARRIVAL, *rest, *more)
-
-
-def first_messages(messages: DataFrame, columns=TRIP_COLUMNS) -> DataFrame:
-    """Each trip once, with the values of its earliest message among the rows given."""
-    first = messages.groupBy("trip_uid").agg(F.min(_message(columns)).alias("first"))
-    return first.select("trip_uid", "first.*").select(*columns)
-
-
 def first_message_stream(feed: DataFrame, columns=TRIP_COLUMNS, start=None, end=None) -> DataFrame:
     """The trips that a batch touches: their first message so far and whether this batch brought it.
 
     ``seen`` is the batch's time, which Spark keeps when it repeats a batch. With a window, ``days``
     holds the days in it that any message of the trip named, so a moved trip reaches its old day too.
     """
-    found = [F.min(_message(columns, "seen")).alias("first"), F.max("seen").alias("now")]
+    found = [F.min(message_struct(columns, "seen")).alias("first"), F.max("seen").alias("now")]
     if start is not None:
         found.append(F.collect_set(F.when(within_days(PICKUP, start, end), F.to_date(PICKUP))).alias("days"))
     return feed.withColumn("seen", F.current_timestamp()).groupBy("trip_uid").agg(*found)
@@ -219,7 +192,7 @@ def finalised_share_stream(
     )
     messages = feed.withColumn("_event", event).where(near).withWatermark("_event", lateness)
     trips = messages.groupBy(F.window("_event", "1 day").alias("_day"), "trip_uid").agg(
-        F.min(_message(REPORT_COLUMNS)).alias("first")
+        F.min(message_struct(REPORT_COLUMNS)).alias("first")
     )
     dated = trips.select(F.window_time("_day").alias("_time"), F.to_date(f"first.{PICKUP}").alias("date"), "first.*")
     keyed = dated.withColumn("_day", F.window("_time", "1 day"))

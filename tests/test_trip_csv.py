@@ -14,6 +14,8 @@ from ridebuckets.sources.trip_csv import (
     TRIP_CSV_COLUMNS,
     csv_scan,
     ingest,
+    quarantine_summary,
+    read_csv_files,
     read_ingest,
     write_ingest,
 )
@@ -131,10 +133,83 @@ def test_write_ingest_round_trip(spark, lines, tmp_path):
     want_acc, want_q = ingest(lines)
     assert sorted(accepted.collect()) == sorted(want_acc.collect())
     assert sorted(quarantined.collect()) == sorted(want_q.collect())
+    assert "reason" not in accepted.columns
     with pytest.raises(Exception):
         write_ingest(lines, out)
 
 
+@pytest.mark.parametrize("texts", [[HEADER, GOOD], [HEADER, "made-up junk"], [HEADER]])
+def test_ingest_of_one_kind_of_line(spark, tmp_path, texts):
+    """All lines good, all bad, or a header alone: both tables are there, and the summary has the file."""
+    rows = [("one.csv", n, text) for n, text in enumerate(texts, 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    write_ingest(lines, str(tmp_path / "ingest"))
+    accepted, quarantined = read_ingest(spark, str(tmp_path / "ingest"))
+    good = int(GOOD in texts)
+    assert (accepted.count(), quarantined.count()) == (good, len(texts) - 1 - good)
+    summary = quarantine_summary(lines).first()
+    assert (summary["data_lines"], summary["accepted_lines"]) == (len(texts) - 1, good)
+
+
+def test_headers_that_differ(spark, tmp_path):
+    """Made-up files: one more column, one fewer, and no header; no line is lost, numbered or not."""
+    from ridebuckets.streaming import csv_folder, feed
+
+    fewer = lambda text: ",".join(text.split(",")[:-1])
+    files = {
+        "more.csv": ["note," + HEADER.upper(), "hello," + GOOD],
+        "fewer.csv": [fewer(HEADER), fewer(GOOD)],
+        "none.csv": [GOOD, GOOD],
+    }
+    rows = [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts, 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    folder = tmp_path / "delivered"
+    folder.mkdir()
+    for name, texts in files.items():
+        (folder / name).write_text("\n".join(texts) + "\n")
+    for given in (lines, read_csv_files(spark, str(folder))):
+        accepted, quarantined = ingest(given)
+        assert sorted(r["congestion_surcharge"] or 0 for r in accepted.collect()) == [0, 2.5]
+        assert [r["reason"] for r in quarantined.collect()] == ["no_header"] * 2
+    run = feed.StreamRun(str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert csv_folder.csv_folder_shares(spark, str(folder), run).first()["percentage_1p"] == 100.0
+
+
+def test_any_header_ingest_and_drift(spark, tmp_path):
+    """Made-up files with a free-text column, a second column of one name, and no header."""
+    from ridebuckets.sources.any_header import schema_drift, write_any_header_ingest
+
+    files = {
+        "a.csv": [
+            'Tpep_Pickup_Datetime, "note" ,passenger_count,passenger_count\r',
+            '2025-01-15 10:03:15,"one, two",1.0,7\r',
+            "2025-01-15T10:03:15,,x,\r",
+            "short\r",
+            "",
+            'tpep_pickup_datetime,"note",passenger_count,passenger_count',
+            'Tpep_Pickup_Datetime,note,passenger_count,passenger_count',
+        ],
+        "b.csv": ["1,2.5,2025-01-15 10:03:15", "-2,3,2025-01-16 10:03:15"],
+        "c.csv": ["tpep_pickup_datetime"],
+    }
+    rows = [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts, 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    write_any_header_ingest(lines, str(tmp_path / "out"))
+    read = lambda name: spark.read.parquet(str(tmp_path / "out" / name))
+    trips = {r["line_no"]: r for r in read("trips").collect()}
+    assert [tuple(o) for o in trips[2]["other_columns"]] == [("note", "one, two"), ("passenger_count", "7")]
+    assert [tuple(o) for o in trips[3]["other_columns"]] == [("note", None), ("passenger_count", None)]
+    assert trips[2]["passenger_count"] == 1 and trips[3]["tpep_pickup_datetime"] is None and trips[2]["VendorID"] is None
+    aside = sorted((r["file_name"], r["line_no"], r["reason"]) for r in read("set_aside").collect())
+    assert aside == [("a.csv", 4, "field_count"), ("b.csv", 1, "no_header"), ("b.csv", 2, "no_header")]
+    assert [r["file_name"] for r in read("files_without_header").collect()] == ["b.csv"]
+    drift = {(r["file_name"], r["position"]): tuple(r)[2:] for r in schema_drift(lines).collect()}
+    assert drift["b.csv", 1] == ("1", 1, 1, 1, 0, "int")
+    assert drift["b.csv", 3] == ("2025-01-15 10:03:15", 1, 0, 0, 1, "timestamp")
+    assert drift["c.csv", 1] == ("tpep_pickup_datetime", 0, 0, 0, 0, None)
+    assert len(drift) == 8 and drift["a.csv", 2][:2] == ("note", 2)
+
+
 def test_many_files_join_by_shuffle(lines):
     """Above the broadcast bound the header join shuffles and gives the same rows."""
     from ridebuckets.sources import trip_csv
@@ -146,35 +221,11 @@ def test_many_files_join_by_shuffle(lines):
     assert sorted(big.select(*cols).collect()) == sorted(small.select(*cols).collect())
 
 
-def test_spread_lines_only_when_few_tasks(spark, lines):
-    from ridebuckets.sources.trip_csv import spread_lines
-
-    one = lines.coalesce(1)
-    assert spread_lines(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    many = lines.repartition(spark.sparkContext.defaultParallelism)
-    assert spread_lines(many) is many
-    assert sorted(spread_lines(one).collect()) == sorted(lines.collect())
-
-
 def test_bom_only_at_line_start(lines):
     first = lines.filter(F.col("line_no") == 1).filter(F.col("file_name") == "a.csv").first()
     assert first["line"].startswith("﻿")
 
 
-def test_method_limit_applied_only_over_the_default(spark):
-    from ridebuckets.sources.trip_csv import METHOD_LIMIT_KEY, prefer_jit_sized_methods
-
-    old = spark.conf.get(METHOD_LIMIT_KEY)
-    try:
-        spark.conf.set(METHOD_LIMIT_KEY, "20000")
-        assert prefer_jit_sized_methods(spark) == "20000"
-        assert spark.conf.get(METHOD_LIMIT_KEY) == "20000"
-        spark.conf.set(METHOD_LIMIT_KEY, "65535")
-        assert prefer_jit_sized_methods(spark) == "8000"
-    finally:
-        spark.conf.set(METHOD_LIMIT_KEY, old)
-
-
 def test_csv_files_on_storage(spark, lines, tmp_path):
     """The same made-up lines written as files and read back with the text source."""
     from ridebuckets.plans import jobs
