@@ -4,7 +4,7 @@ Each module holds one operator as a function from DataFrames to a DataFrame:
 
 ``forest``        nearest neighbours through a forest of sorted hash strings
 ``licences``      licence notices found by word-bigram similarity
-``secrets``       credentials found through a trigram index
+``credentials``   credentials found through a trigram index
 ``simhash``       groups of near-duplicate documents
 ``language``      language identification by ranked n-gram profiles
 ``bpe``           byte-level BPE encoding and decoding of whole texts
