@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridebuckets.llm import credentials, language, packing, quality, simhash
@@ -35,23 +35,38 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates, once if it is repeated."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2).select("doc_id", "component_id")
-    others = checkpointed(groups.where("doc_id <> component_id").select("doc_id").distinct())
-    kept = docs.join(broadcast_if_small(others), "doc_id", "left_anti")
-    repeated = checkpointed(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    """One document of every group of near duplicates: that with the smallest id, once if it is repeated.
+
+    Rows are told apart by id and text, so different texts under one id are judged each for itself.
+    """
+    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
+
+    def listed(rows: DataFrame) -> tuple[DataFrame, Column]:
+        """``rows`` of the groups, written, and the condition that a document is among them."""
+        rows = checkpointed(rows.select(F.col("doc_id").alias("listed_id"), F.col("text_hash").alias("listed_hash")))
+        same_id = docs["doc_id"].cast("long").eqNullSafe(rows["listed_id"])
+        return broadcast_if_small(rows), same_id & (simhash.text_hash(docs["text"]) == rows["listed_hash"])
+
+    kept = docs.join(*listed(groups.where("not is_first").distinct()), "left_anti")
+    repeated, is_repeated = listed(groups.where("is_first").groupBy("doc_id", "text_hash").count().where("count > 1"))
     if repeated.isEmpty():
-        return kept.select(docs.columns)
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+        return kept
+    once = kept.join(repeated, is_repeated, "left_semi").select(
+        F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("row"),
+        docs["doc_id"].alias("id"),
+        simhash.text_hash(docs["text"]).alias("hash"),
+    )
+    return kept.join(repeated, is_repeated, "left_anti").unionByName(once.dropDuplicates(["id", "hash"]).select("row.*"))
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with ``[secret]`` in place of every credential and their length counted anew."""
     found = credentials.find_secrets(docs, whole_rows=True)
-    clean = F.when(F.size("spans") == 0, F.col("row.text")).otherwise(credentials.redact(F.col("text"), F.col("spans")))
-    rows = found.select("row.*", clean.alias("clean_text"))
-    return rows.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}).select(docs.columns)
+    blanked = F.when(F.size("spans") > 0, credentials.redact(F.col("text"), F.col("spans")))
+    rows = found.select("row", blanked.alias("blanked"))
+    new = {"text": F.col("blanked"), "n_chars": F.length("blanked").cast("long")}
+    old = lambda name: F.col("row")[name]
+    return rows.select(*[F.coalesce(new[n], old(n)).alias(n) if n in new else old(n).alias(n) for n in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

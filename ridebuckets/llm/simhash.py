@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ridebuckets.llm.common import checkpointed, record_batch, text_or_empty, text_slices
 
-FINGERPRINTS = "doc_id long, fingerprint long"
+FINGERPRINTS = "doc_id long, text_hash long, fingerprint long"
 #: The lower bit of each two-bit segment.
 LOW_BITS = 0x5555555555555555
 SEGMENTS = 32
@@ -54,14 +54,21 @@ def fingerprint(text: str, shingle: int) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<i8")[0])
 
 
+def text_hash(text: Column) -> Column:
+    """A hash by which rows of one id but different texts are told apart; a null text counts as empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id and fingerprint of every document."""
+    """doc_id, text_hash and fingerprint of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
-            yield record_batch(FINGERPRINTS, rows.column("doc_id"), [fingerprint(t, shingle) for t in texts])
+            prints = [fingerprint(t, shingle) for t in texts]
+            yield record_batch(FINGERPRINTS, rows.column("doc_id"), rows.column("text_hash"), prints)
 
-    return text_or_empty(docs, id_col, text_col).mapInArrow(run, FINGERPRINTS)
+    rows = text_or_empty(docs, id_col, text_col)
+    return rows.withColumn("text_hash", text_hash(rows["text"])).mapInArrow(run, FINGERPRINTS)
 
 
 def segment_counts(value: Column) -> Column:
@@ -160,17 +167,26 @@ def near_duplicates(
 ) -> DataFrame:
     """doc_id, fingerprint and component_id, the smallest doc_id of the group, for every row.
 
+    ``text_hash`` and ``is_first`` follow. The latter marks the one text that stands for its group: that
+    of the smallest id, or any text of that id if it has several in the group. Its repeated rows are
+    all marked.
+
     A null text counts as empty. Texts without a word have fingerprint zero and are linked like any
-    others. Repeated rows each get their result. An empty table gives an empty result.
+    others. Rows without an id are grouped too, but give a group its id, null, only if no other row
+    does. Repeated rows each get their result. An empty table gives an empty result.
     """
+    # The text of the smallest id; of rows that all lack an id, the smallest hash.
+    first_hash = lambda doc_id, text: F.coalesce(F.min_by(text, doc_id), F.min(text)).alias("first_hash")
     prints = checkpointed(fingerprints(docs, shingle, id_col, text_col))
-    values = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")))
+    values = checkpointed(
+        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"), first_hash("doc_id", "text_hash"))
+    )
     roots = checkpointed(components(near_pairs(values, max_bits)))
-    linked = values.join(roots, values["fingerprint"] == roots["node"])
-    least = linked.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    groups = (
-        values.join(roots, values["fingerprint"] == roots["node"], "left")
-        .join(least, "root", "left")
-        .select("fingerprint", F.coalesce("component_id", "first_doc").alias("component_id"))
+    rooted = values.join(roots, values["fingerprint"] == roots["node"])
+    linked = rooted.groupBy("root").agg(F.min("first_doc").alias("first_doc"), first_hash("first_doc", "first_hash"))
+    alone = values.join(roots, values["fingerprint"] == roots["node"], "left_anti")
+    groups = alone.unionByName(roots.join(linked, "root").select(F.col("node").alias("fingerprint"), "first_doc", "first_hash"))
+    is_first = F.col("doc_id").eqNullSafe(F.col("first_doc")) & (F.col("text_hash") == F.col("first_hash"))
+    return prints.join(checkpointed(groups), "fingerprint").select(
+        "doc_id", "fingerprint", F.col("first_doc").alias("component_id"), "text_hash", is_first.alias("is_first")
     )
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
