@@ -163,7 +163,13 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 2
+    docs: DataFrame,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle: int = 3,
+    max_bits: int = 2,
+    common_share: float = 1e-4,
 ) -> DataFrame:
     """doc_id, fingerprint and component_id, the smallest doc_id of the group, for every row.
 
@@ -174,19 +180,30 @@ def near_duplicates(
     A null text counts as empty. Texts without a word have fingerprint zero and are linked like any
     others. Rows without an id are grouped too, but give a group its id, null, only if no other row
     does. Repeated rows each get their result. An empty table gives an empty result.
+
+    Fingerprints that more than ``common_share`` of all rows have are broadcast to their rows, so a
+    large group of copies doesn't meet in one task. There are fewer than 1 / ``common_share`` of them.
     """
     # The text of the smallest id; of rows that all lack an id, the smallest hash.
     first_hash = lambda doc_id, text: F.coalesce(F.min_by(text, doc_id), F.min(text)).alias("first_hash")
     prints = checkpointed(fingerprints(docs, shingle, id_col, text_col))
     values = checkpointed(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"), first_hash("doc_id", "text_hash"))
+        prints.groupBy("fingerprint").agg(
+            F.min("doc_id").alias("first_doc"), first_hash("doc_id", "text_hash"), F.count("*").alias("copies")
+        )
     )
+    most = common_share * (values.agg(F.sum("copies")).first()[0] or 0)
+    common = F.broadcast(checkpointed(values.where(F.col("copies") > most).select("fingerprint")))
+    values = values.drop("copies")
     roots = checkpointed(components(near_pairs(values, max_bits)))
     rooted = values.join(roots, values["fingerprint"] == roots["node"])
     linked = rooted.groupBy("root").agg(F.min("first_doc").alias("first_doc"), first_hash("first_doc", "first_hash"))
     alone = values.join(roots, values["fingerprint"] == roots["node"], "left_anti")
     groups = alone.unionByName(roots.join(linked, "root").select(F.col("node").alias("fingerprint"), "first_doc", "first_hash"))
     is_first = F.col("doc_id").eqNullSafe(F.col("first_doc")) & (F.col("text_hash") == F.col("first_hash"))
-    return prints.join(checkpointed(groups), "fingerprint").select(
+    groups = checkpointed(groups)
+    rows = prints.join(common, "fingerprint", "left_anti").join(groups, "fingerprint")
+    rows = rows.unionByName(prints.join(F.broadcast(groups.join(common, "fingerprint", "left_semi")), "fingerprint"))
+    return rows.select(
         "doc_id", "fingerprint", F.col("first_doc").alias("component_id"), "text_hash", is_first.alias("is_first")
     )
