@@ -3,6 +3,8 @@
 The ratio compares two models of hashed words and word pairs: one learned from documents that people
 marked as good, the other from the whole corpus. A document's score is the logarithm of how much more
 likely its n-grams are under the first, divided by their number. Documents below a fixed score go.
+Each language has the same share in both models, so that a score tells nothing of how many documents
+of its language are marked.
 
 Everything is built from Spark's own functions. Word hashes are combined in pairs to hashes of two,
 four and eight words, so a window of eight costs three hashes a word.
@@ -14,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridebuckets.llm.common import text_or_empty, words
+from ridebuckets.llm.common import broadcast_if_small, checkpointed, text_or_empty, words
 
 #: Hash buckets of the n-gram models; their counts are what comes to the driver.
 BUCKETS = 1 << 14
@@ -59,19 +61,25 @@ def repeated_words(rows: DataFrame) -> DataFrame:
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> np.ndarray:
-    """For every bucket, the logarithm of its share among trusted documents over that in the corpus."""
-    marked = docs.join(F.broadcast(trusted), "doc_id", "left").select("text", F.col("trusted").isNotNull().alias("trusted"))
-    grams = with_hashes(marked).select("trusted", F.explode(F.concat("one", "two")).alias("gram"))
-    counted = (
-        grams.groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket"))
-        .agg(F.count("*").alias("all"), F.count_if("trusted").alias("trusted"))
-        .collect()
+    """For every bucket, the logarithm of its share among trusted documents over that in the corpus.
+
+    ``docs`` has doc_id, text and lang. A language's trusted n-grams are weighted to its share of the
+    corpus. They are joined by ``buckets`` n-grams dealt as in all its documents, so one with few
+    trusted documents is judged by little more than the corpus, and one with none not at all.
+    """
+    marked = docs.join(F.broadcast(trusted), "doc_id", "left").select("lang", "text", F.col("trusted").isNotNull().alias("trusted"))
+    grams = with_hashes(marked).select("lang", "trusted", F.explode(F.concat("one", "two")).alias("gram"))
+    counted = checkpointed(
+        grams.groupBy("lang", F.pmod("gram", F.lit(buckets)).alias("bucket")).agg(
+            F.count("*").alias("all"), F.count_if("trusted").alias("trusted")
+        )
     )
+    totals = checkpointed(counted.groupBy("lang").agg(F.sum("all").alias("lang_all"), F.sum("trusted").alias("lang_trusted")))
+    weighted = (F.col("trusted") * F.col("lang_all").cast("double") + F.col("all") * buckets) / (F.col("lang_trusted") + buckets)
+    summed = counted.join(broadcast_if_small(totals), "lang").groupBy("bucket").agg(F.sum(weighted).alias("good"), F.sum("all").alias("all"))
     counts = np.ones((2, buckets))
-    for row in counted:
-        counts[:, row["bucket"]] += row["trusted"], row["all"]
-    if counts[0].sum() == buckets:
-        return np.zeros(buckets)
+    for row in summed.collect():
+        counts[:, row["bucket"]] += row["good"], row["all"]
     shares = np.log(counts / counts.sum(axis=1, keepdims=True))
     return shares[0] - shares[1]
 
@@ -82,6 +90,7 @@ def score_quality(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
+    lang_col: str = "lang",
     trusted_rows: int = 20_000,
     least_score: float = -0.08,
     buckets: int = BUCKETS,
@@ -91,11 +100,12 @@ def score_quality(
 
     ``trusted`` holds the doc_id of documents marked as good; of more than ``trusted_rows``, those
     with the smallest hashes are used. The corpus model counts every document. Without any trusted
-    document all scores are 0. A null text counts as empty, has no words and fails the base rules, as
+    document all scores are 0. Rows without a language count as one language of their own. A null text counts as empty, has no words and fails the base rules, as
     do texts of under 20 words and those with over 30 % of their words in repeated windows. Repeated
     rows each get their result. ``whole_rows`` adds the input's columns as one struct, ``row``.
     """
-    rows = text_or_empty(docs, id_col, text_col)
+    lang = F.coalesce(F.col("row")[lang_col].cast("string"), F.lit("")).alias("lang")
+    rows = text_or_empty(docs, id_col, text_col, whole_rows=True).select("doc_id", "text", lang)
     ids = trusted.select(trusted["doc_id"].cast("long").alias("doc_id"), F.lit(True).alias("trusted")).distinct()
     ids = ids.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows)
     ratios = ",".join(f"{x:.5f}" for x in log_ratios(rows, ids, buckets))
