@@ -41,11 +41,20 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
 )
+#: What may stand between a key's lines: white space, written-out line ends, and marks of quotes and comments.
+BETWEEN = r"""(?:\s|\\[nrt]|["'>#*|,-]){1,99}"""
+#: A private key from its BEGIN to its END line, or without one, to the end of its base64 lines.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]*-{1,4}(?=[^-])){0,400}[^-]*-{5,6}END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"|(?:\s*[A-Z][A-Za-z-]+: [^\r\n]*){0,9}"
+    rf"(?:{BETWEEN}[A-Za-z0-9+/]{{20,}}={{0,2}}){{1,400}}(?:{BETWEEN}[A-Za-z0-9+/]+={{0,2}}(?![^\r\n]))?)?"
+)
 RULES = (
     *BASE_RULES,
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
 )
 

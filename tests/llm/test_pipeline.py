@@ -45,6 +45,19 @@ def test_secrets_are_blanked(spark):
     assert all(r["n_chars"] == len(r["text"] or "") and r["blanked"] == "x" for r in found)
 
 
+def test_private_keys_are_blanked_whole(spark):
+    # Made-up keys: repeated letters between the lines that mark a key.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = ["MIIEabcd" * 8] * 50 + ["Zm9v+/=="]
+    key, headers = "\n".join(lines), "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    texts = [f"{begin}\n{key}\n{end}", f"{begin}\n{headers}{key}\n{end}", f"{begin}\n{key}", f"{begin}\n{headers}{key}"]
+    texts += ["\\n".join([begin, *lines, end]), "\n-".join([begin, *lines, end])]
+    rows = [(n, f"before {text}\nand after") for n, text in enumerate(texts)]
+    rows += [(9, f"a {begin} b\n----- c {begin}\n{key}\n{end} d")]
+    want = [(n, "before [secret]\nand after") for n in range(len(texts))] + [(9, "a [secret] b\n----- c [secret] d")]
+    assert kept(pipeline.blank_secrets, spark, rows) == sorted(want, key=str)
+
+
 def test_documents_without_a_language_go(spark):
     rows = [(1, FIRST), (1, FIRST), (None, SECOND), (2, None), (3, ""), (4, "12 34 ...")]
     assert kept(pipeline.keep_known_languages, spark, rows) == sorted([(1, FIRST), (1, FIRST), (None, SECOND)], key=str)
