@@ -4,7 +4,9 @@ Passages and templates are normalised to lower-case words. Their likeness is the
 their word bigrams: twice the shared ones over all of both. Two texts of very different length cannot
 reach the threshold, so each passage meets only the templates whose size is within its bounds.
 
-A text's passages are its lines, its paragraphs (lines between blank ones) and the text as a whole.
+A text's passages are its lines, its paragraphs (lines between those without a word, such as an empty
+comment line), the text as a whole, and every window of a template's size, so that a notice is found
+among other words. Of passages that overlap, the one most like its template counts.
 """
 
 from __future__ import annotations
@@ -64,6 +66,10 @@ class Matcher:
         self.threshold = threshold
         self.known = sorted(((bigrams(text), name) for name, text in templates), key=lambda t: (t[0].total(), t[1]))
         self.sizes = [grams.total() for grams, _ in self.known]
+        self.holders: dict[tuple[str, str], list[int]] = {}
+        for n, (grams, _) in enumerate(self.known):
+            for gram in grams:
+                self.holders.setdefault(gram, []).append(n)
         # The shared bigrams are at least this part of either side's.
         self.part = threshold / (2 - threshold)
         self.anchors = sorted({word for grams, _ in self.known for word in self.needed(grams)})
@@ -78,9 +84,8 @@ class Matcher:
         longest = sorted(grams.elements(), key=lambda g: (-max(map(len, g)), g))
         return {max(gram, key=len) for gram in longest[: spare + 1]}
 
-    def passage(self, text: str) -> tuple[str, float] | None:
-        """The licence most like the passage, with its score, if one reaches the threshold."""
-        grams = bigrams(text)
+    def passage(self, grams: Counter) -> tuple[str, float] | None:
+        """The licence most like a passage of these bigrams, with its score, if one reaches the threshold."""
         size = grams.total()
         if not size:
             return None
@@ -90,16 +95,51 @@ class Matcher:
             return min(scores)[1], -min(scores)[0]
         return None
 
+    def windows(self, grams: list[tuple[str, str]]) -> Iterator[tuple[float, int, int, str]]:
+        """Score, first word, end and licence of the windows of a template's size that reach the threshold."""
+        places: dict[int, list[int]] = {}
+        for at, gram in enumerate(grams):
+            for n in self.holders.get(gram, ()):
+                places.setdefault(n, []).append(at)
+        for n, own in places.items():
+            (known, name), size = self.known[n], self.sizes[n]
+            counts, shared, end = Counter(), 0, 0
+            for at in own:
+                while end < len(own) and own[end] < at + size:
+                    gram = grams[own[end]]
+                    counts[gram] += 1
+                    shared += counts[gram] <= known[gram]
+                    end += 1
+                if shared / size >= self.threshold:
+                    yield shared / size, at, own[end - 1] + 2, name
+                shared -= counts[grams[at]] <= known[grams[at]]
+                counts[grams[at]] -= 1
+
     def document(self, text: str) -> list[tuple[str, float]]:
-        """The licence and score of every matching passage of a text."""
+        """The licence and score of every matching passage of a text, none of which overlap."""
         lowered = text.lower()
         if not any(word in lowered for word in self.anchors):
             return []
-        lines = text.split("\n")
-        blocks = re.split(r"\n[^\S\n]*\n", text)
-        passages = dict.fromkeys([text, *blocks])
-        found = [self.passage(p) for p in [*lines, *(p for p in passages if "\n" in p)]]
-        return [f for f in found if f]
+        words, spans, block = [], {}, 0
+        for line in [*lowered.split("\n"), ""]:
+            start = len(words)
+            words += WORD.findall(line)
+            if len(words) == start:
+                spans[block, start] = None
+                block = start
+            spans[start, len(words)] = None
+        spans[0, len(words)] = None
+        grams = list(zip(words, words[1:]))
+        found = list(self.windows(grams))
+        for start, stop in spans:
+            if match := self.passage(Counter(grams[start : max(start, stop - 1)])):
+                found.append((match[1], start, stop, match[0]))
+        taken, kept = bytearray(len(words)), []
+        for score, start, stop, name in sorted(found, key=lambda f: (-f[0], f[1] - f[2], f[1], f[3])):
+            if taken.find(1, start, stop) < 0:
+                taken[start:stop] = b"\1" * (stop - start)
+                kept.append((name, score))
+        return kept
 
 
 def scan_licences(
