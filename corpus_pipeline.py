@@ -19,8 +19,11 @@ from ridebuckets.llm.common import broadcast_if_small, checkpointed, shared_fold
 from ridebuckets.llm.queries import trusted_documents, vocabulary
 from ridebuckets.sources.tables import load_table
 
-#: Documents whose best language scores less are taken to be in none of the known ones.
-LEAST_LANGUAGE_SCORE = 0.1
+#: A document is taken to be in no known language if it scores less than this part of the median of
+#: labelled documents of its best language and length.
+LEAST_OF_USUAL_SCORE = 0.65
+#: Labelled documents of one length that give a median of their own; fewer go by their whole language.
+LEAST_LABELLED = 20
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,8 +33,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents written in one of the languages that the corpus names."""
-    found = language.learned_predictor(docs)(docs["text"])
-    return docs.where((found["lang_pred"] != language.UNKNOWN) & (found["score"] >= LEAST_LANGUAGE_SCORE))
+    found = language.learned_predictor(docs)(docs["text"]).alias("found")
+    size = F.floor(F.log2(F.length(docs["text"]) + 1)).alias("size")
+    row = F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("row")
+    # Written, so that the limits and the choice come from one prediction.
+    path = f"{shared_folder(spark)}/languages-{uuid.uuid4().hex[:16]}"
+    docs.select(row, found, size).write.parquet(path)
+    scored = spark.read.parquet(path).withColumn("lang", F.col("found.lang_pred")).where(F.col("lang") != language.UNKNOWN)
+
+    labelled = scored.where(F.col("row.lang") == F.col("lang"))
+    usual = F.percentile_approx("found.score", 0.5, 1000)
+    by_size = labelled.groupBy("lang", "size").agg(usual.alias("of_size"), F.count("*").alias("n")).where(F.col("n") >= LEAST_LABELLED)
+    by_language = labelled.groupBy("lang").agg(usual.alias("of_language"))
+    limited = scored.join(F.broadcast(by_size), ["lang", "size"], "left").join(F.broadcast(by_language), "lang", "left")
+    limit = LEAST_OF_USUAL_SCORE * F.coalesce("of_size", "of_language", F.lit(0))
+    return limited.where(F.col("found.score") >= limit).select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -63,6 +63,21 @@ def test_documents_without_a_language_go(spark):
     assert kept(pipeline.keep_known_languages, spark, rows) == sorted([(1, FIRST), (1, FIRST), (None, SECOND)], key=str)
 
 
+def test_documents_in_an_unknown_language_go(spark):
+    known = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").where("length(text) > 0 and lang is not null")
+    # Polish, Finnish, and made-up words of random letters.
+    texts = [
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+        "qwpz xkvj ufhg zzqo bnwk yxcv plmq jhgf wqtz vkxu gbyn rkzp fjdq mwxv cuzh tqpb xovk",
+    ]
+    rows = [(-1 - n, text, None, "s", len(text)) for n, text in enumerate(texts)]
+    unknown = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = pipeline.keep_known_languages(spark, known.select(unknown.columns).unionByName(unknown), data_dir("sf0.01"))
+    ids = [r["doc_id"] for r in found.select("doc_id").collect()]
+    assert min(ids) >= 0 and len(ids) == known.count()
+
+
 def test_poor_documents_go(spark):
     rows = [(1, FIRST), (1, FIRST), (None, SECOND), (2, None), (3, "too short"), (4, "again and " * 40)]
     found = kept(pipeline.keep_good, spark, rows, data_dir("odd"))
