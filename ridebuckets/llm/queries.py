@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridebuckets.llm import bpe, chat, copies, credentials, forest, language, licences, packing, quality, simhash, token_counts
+from ridebuckets.llm import bpe, chat, copies, credentials, forest, language, licences, packing, quality, search, simhash, token_counts
 from ridebuckets.llm.common import record_batch
 from ridebuckets.sources.tables import load_table
 
@@ -121,3 +121,8 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the copy of its text that stays, and a digest of the text in lower case."""
     found = copies.find_copies(load_table(spark, folder, "documents"))
     return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that score highest for every benchmark item."""
+    return search.search(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
