@@ -12,6 +12,9 @@ Each module holds one operator as a function from DataFrames to a DataFrame:
 ``chat``          chat rendering with a token-aligned loss mask
 ``quality``       repetition measures and n-gram likelihood-ratio filtering
 ``packing``       documents packed into fixed-length token sequences
+``phrases``       phrases whose words belong together, by relational mining
+``search``        the best documents for given texts, by matrix products
+``copies``        exact copies of texts, combined step by step
 
 ``queries`` applies each of them to the tables of a folder.
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +32,23 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def written(df: DataFrame, large_rows: bool = False) -> Iterator[DataFrame]:
+    """``df`` as a Parquet table in the shared folder, removed when the block ends.
+
+    A reader unpacks up to a whole row group at once, so ``large_rows`` of megabytes get small ones.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex[:16]}"
+    try:
+        sizes = {"parquet.block.size": 1 << 24, "parquet.page.size.row.check.min": 1} if large_rows else {}
+        df.write.options(**sizes).parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """``df``, marked for broadcast only if it is counted to hold at most ``BROADCAST_ROWS`` rows.
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridebuckets.llm import bpe, chat, copies, credentials, forest, language, licences, packing, quality, search, simhash, token_counts
+from ridebuckets.llm import bpe, chat, copies, credentials, forest, language, licences, packing, phrases, quality, search, simhash, token_counts
 from ridebuckets.llm.common import record_batch
 from ridebuckets.sources.tables import load_table
 
@@ -126,3 +126,8 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty documents that score highest for every benchmark item."""
     return search.search(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(load_table(spark, folder, "documents"))
