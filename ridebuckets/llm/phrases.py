@@ -214,16 +214,19 @@ def frequent_phrases(rows: DataFrame, words: DataFrame, seed: int, bits: int, le
     send = rows.sparkSession.sparkContext.broadcast
     groups = words.where(F.col("n") >= least).select(F.col("code").alias("c0"), "n")
     found = [groups]
-    with ExitStack() as tables:
-        keep = lambda relation: tables.enter_context(written(relation, large_rows=True))
-        relation = keep(rows.mapInArrow(occurrences(send(frequent_table(groups, 1)), seed, bits), BLOCKS))
+    with ExitStack() as last:
+        relation = rows.mapInArrow(occurrences(send(frequent_table(groups, 1)), seed, bits), BLOCKS)
+        relation = last.enter_context(written(relation, large_rows=True))
         for length in range(2, longest + 1):
             counted = relation.mapInArrow(count_phrases(length), phrase_schema(length))
             groups = counted.groupBy(*[f"c{at}" for at in range(length)]).agg(F.sum("n").alias("n"))
             groups = checkpointed(groups.where(F.col("n") >= least))
             found.append(groups)
             if length < longest:
-                relation = keep(relation.mapInArrow(keep_frequent(send(frequent_table(groups, length)), length), BLOCKS))
+                relation = relation.mapInArrow(keep_frequent(send(frequent_table(groups, length)), length), BLOCKS)
+                # The relation of shorter phrases is removed once the next one is written.
+                with last.pop_all():
+                    relation = last.enter_context(written(relation, large_rows=True))
     as_array = lambda df: df.select(F.array(*df.columns[:-1]).alias("codes"), "n")
     return reduce(DataFrame.unionByName, map(as_array, found))
 
