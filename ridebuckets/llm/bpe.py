@@ -12,8 +12,10 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -24,6 +26,10 @@ from ridebuckets.llm.common import record_batch, text_or_empty, text_slices
 
 #: The split pattern that the byte-level vocabularies were made for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The white space of that pattern, as the inside of a character class.
+SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Runs of white space that are cut out before the pattern is searched, since its search gives up on very long ones.
+LONG_SPACE = re.compile(f"[{SPACES}]{{4096,}}")
 #: Characters at a chunk's end that a match may still depend on.
 LOOK_AHEAD = 4
 
@@ -55,9 +61,27 @@ def ranks_of_json(vocabulary: str) -> dict[bytes, int]:
     return {bytes(map(of.__getitem__, t)): n for t, n in known["model"]["vocab"].items() if t not in added}
 
 
-def encoding(ranks: dict[bytes, int], pattern: str = PATTERN) -> tiktoken.Encoding:
-    """An encoder for the ranks, without special tokens."""
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+class TextEncoder:
+    """Encodes any text by the ranks, each match of the split pattern separately."""
+
+    def __init__(self, ranks: dict[bytes, int], long_space: re.Pattern = LONG_SPACE):
+        self.long_space = long_space
+        self.pieces = tiktoken.Encoding("pieces", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.whole = tiktoken.Encoding("whole", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text, without special tokens.
+
+        Of a run of white space, all but the last character is one match if a visible character
+        follows, and the whole run is one at the end of the text. Long runs are encoded as such.
+        """
+        ids, start = [], 0
+        for run in self.long_space.finditer(text):
+            stop = run.end() - (run.end() < len(text))
+            ids += self.pieces.encode_to_numpy(text[start : run.start()]), self.whole.encode_to_numpy(text[run.start() : stop])
+            start = stop
+        ids.append(self.pieces.encode_to_numpy(text[start:]))
+        return (ids[0] if len(ids) == 1 else np.concatenate(ids)).astype("<u4", copy=False)
 
 
 def boundaries(matcher: regex.Pattern, text: str, low: int, high: int, final: bool) -> list[int]:
@@ -75,11 +99,11 @@ def boundaries(matcher: regex.Pattern, text: str, low: int, high: int, final: bo
     return found
 
 
-def cut_texts(pattern: str, chunk: int, overlap: int):
+def cut_texts(chunk: int, overlap: int):
     """The function that cuts long texts into overlapping chunks and notes their pre-token boundaries."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = regex.compile(pattern)
+        matcher = regex.compile(PATTERN)
         for rows, texts in text_slices(batches, chars=chunk):
             for doc_id, row, text in zip(rows.column("doc_id").to_pylist(), rows.column("row").to_pylist(), texts):
                 for part, base in enumerate(range(0, len(text), chunk)):
@@ -116,23 +140,23 @@ def stitch(chunks: Iterator[dict], matcher: regex.Pattern, size: int) -> Iterato
         yield last, last["text"]
 
 
-def encode_whole(ranks, pattern: str):
+def encode_whole(ranks):
     """The function that encodes each text in one go; ``ranks`` is a broadcast."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding(ranks.value, pattern)
+        encoder = TextEncoder(ranks.value)
         for rows, texts in text_slices(batches):
-            ids = [encoder.encode_to_numpy(text).astype("<u4").tobytes() for text in texts]
+            ids = [encoder.encode(text).tobytes() for text in texts]
             yield record_batch(ENCODED, rows.column("doc_id"), ids)
 
     return run
 
 
-def encode_chunks(ranks, pattern: str, size: int):
+def encode_chunks(ranks, size: int):
     """The function that stitches sorted chunks and encodes the pieces; one row a text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, matcher = encoding(ranks.value, pattern), regex.compile(pattern)
+        encoder, matcher = TextEncoder(ranks.value), regex.compile(PATTERN)
         chunks = (row for batch in batches for at in range(len(batch)) for row in batch.slice(at, 1).to_pylist())
         row, doc_id, ids = None, None, []
         for chunk, piece in stitch(chunks, matcher, size):
@@ -140,7 +164,7 @@ def encode_chunks(ranks, pattern: str, size: int):
                 yield record_batch(ENCODED, [doc_id], [b"".join(ids)])
                 ids = []
             row, doc_id = chunk["row"], chunk["doc_id"]
-            ids.append(encoder.encode_to_numpy(piece).astype("<u4").tobytes())
+            ids.append(encoder.encode(piece).tobytes())
         if row is not None:
             yield record_batch(ENCODED, [doc_id], [b"".join(ids)])
 
@@ -153,7 +177,6 @@ def encode_texts(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
-    pattern: str = PATTERN,
     chunk_chars: int = 32_768,
     overlap_chars: int = 512,
 ) -> DataFrame:
@@ -167,12 +190,12 @@ def encode_texts(
     short = rows.where(F.length("text") <= chunk_chars).select("doc_id", "text")
     chunks = (
         rows.where(F.length("text") > chunk_chars)
-        .mapInArrow(cut_texts(pattern, chunk_chars, overlap_chars), CHUNKS)
+        .mapInArrow(cut_texts(chunk_chars, overlap_chars), CHUNKS)
         .repartition("row")
         .sortWithinPartitions("row", "part")
     )
-    return short.mapInArrow(encode_whole(shared, pattern), ENCODED).unionByName(
-        chunks.mapInArrow(encode_chunks(shared, pattern, chunk_chars), ENCODED)
+    return short.mapInArrow(encode_whole(shared), ENCODED).unionByName(
+        chunks.mapInArrow(encode_chunks(shared, chunk_chars), ENCODED)
     )
 
 

@@ -21,9 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from ridebuckets.llm.bpe import encoding, ranks_of_json
+from ridebuckets.llm.bpe import TextEncoder, ranks_of_json
 from ridebuckets.llm.common import record_batch, text_or_empty, text_slices
-from ridebuckets.llm.token_counts import IRREGULAR, Remembered, units
 
 RESULT = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
@@ -33,23 +32,22 @@ SENTENCE_ENDS = (".", "!", "?", "\n", "。", "！", "？")
 
 
 class Encoder:
-    """Token ids as the tokenizer of ``vocabulary`` gives them, most words by a lookup."""
+    """Token ids as the tokenizer of ``vocabulary`` gives them."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         ranks = ranks_of_json(vocabulary)
-        encoder = encoding(ranks)
-        self.remembered = Remembered(lambda unit: np.array(encoder.encode_ordinary(unit), "<u4").tobytes())
+        self.encoder = TextEncoder(ranks)
         self.ends_sentence = np.zeros(self.tokenizer.get_vocab_size(), bool)
         ends = tuple(e.encode() for e in SENTENCE_ENDS)
         self.ends_sentence[[n for token, n in ranks.items() if token.endswith(ends)]] = True
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without special tokens before or after it."""
-        if IRREGULAR.search(text) or any(s in text for s in self.special):
+        if any(s in text for s in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-        return np.frombuffer(b"".join(map(self.remembered.__getitem__, units(text))), "<u4")
+        return self.encoder.encode(text)
 
 
 def cut_places(ends: np.ndarray, sentences: np.ndarray, size: int, penalties: tuple[float, float]):
@@ -67,11 +65,24 @@ def cut_places(ends: np.ndarray, sentences: np.ndarray, size: int, penalties: tu
     return places[order], costs[order]
 
 
+def unpadded_sequences(places: np.ndarray, size: int) -> tuple[list[int], list[int]]:
+    """Ends and starts, as positions in ``places``, of all sequences whose length is a power of two; ends ascend."""
+    ends, starts = [], []
+    for power in (1 << n for n in range(size.bit_length())):
+        at = np.searchsorted(places, places - power)
+        found = np.flatnonzero(places[at] == places - power)
+        ends.append(found)
+        starts.append(at[found])
+    ends, starts = np.concatenate(ends), np.concatenate(starts)
+    order = np.argsort(ends, kind="stable")
+    return ends[order].tolist(), starts[order].tolist()
+
+
 def best_cuts(places: np.ndarray, costs: np.ndarray, size: int) -> list[int]:
     """The places at which sequences end, so that padding and penalties are least in sum."""
     at, cost = places.tolist(), costs.tolist()
-    powers = [1 << n for n in range(size.bit_length()) if 1 << n <= size]
-    index = {place: n for n, place in enumerate(at)}
+    unpadded = iter(zip(*unpadded_sequences(places, size)))
+    end, begin = next(unpadded, (0, 0))
     total, came_from = [0.0] * len(at), [0] * len(at)
     queue: deque[tuple[float, int]] = deque([(0.0, 0)])  # (cost so far plus position, index), ascending
     for j in range(1, len(at)):
@@ -79,10 +90,10 @@ def best_cuts(places: np.ndarray, costs: np.ndarray, size: int) -> list[int]:
         while at[queue[0][1]] < here - size:
             queue.popleft()
         best, start = queue[0][0] + size - here, queue[0][1]
-        for power in powers:
-            i = index.get(here - power)
-            if i is not None and total[i] < best:
-                best, start = total[i], i
+        while end == j:
+            if total[begin] < best:
+                best, start = total[begin], begin
+            end, begin = next(unpadded, (0, 0))
         total[j], came_from[j] = best + cost[j], start
         key = total[j] + here
         while queue and queue[-1][0] >= key:

@@ -4,10 +4,10 @@ Every vocabulary string is encoded once beforehand. Those that give one token ar
 pre-token equal to one of them counts as one token without merging. Only other pre-tokens are merged,
 once each while remembered.
 
-Texts are split at single spaces and line breaks first. A space before a visible character always
-begins a pre-token, and a single line break is one, so the units between such places can be counted
-alone and added up. Texts with longer runs of white space, or with characters that Unicode versions
-class differently, are counted by the tokenizer itself.
+A text is cut into units at places where a pre-token must begin: before a single space, around a single
+line break, and before a longer run of white space, which stays together with the word after it. Units
+are counted alone and added up. Only texts that hold the string of a special token are counted by the
+tokenizer itself, and texts that hold NUL are encoded whole.
 """
 
 from __future__ import annotations
@@ -16,25 +16,28 @@ import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ridebuckets.llm.bpe import PATTERN, encoding, ranks_of_json
+from ridebuckets.llm.bpe import SPACES, TextEncoder, ranks_of_json
 from ridebuckets.llm.common import record_batch, text_slices
 
 RESULT = "doc_id long, n_bytes long, n_tokens long"
-#: What keeps a text from being counted unit by unit: NUL (the separator), runs of white space, and
-#: characters outside the ranges in which all supported Unicode versions class characters alike.
-IRREGULAR = re.compile("\0|\\s\\s|[^\0-\u0557\u2000-\u208e\u20a0-\ua7cd\uac00-\ud7a3\uff00-\uffef]")
-#: Remembered units a task; beyond that it starts anew.
+#: A run of white space with the word after it.
+SPACED = re.compile(f"([{SPACES}]{{2,}}[^{SPACES}]*)")
+#: Remembered units a task, beyond which it starts anew, and the longest of them.
 REMEMBERED = 250_000
+LONGEST = 100
 
 
 def units(text: str) -> list[str]:
-    """A regular text cut before every space and around every line break."""
-    return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
+    """A text without NUL, cut where pre-tokens begin; some units are empty."""
+    if not SPACED.search(text):
+        return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
+    parts = SPACED.split(text)
+    parts[::2] = (part.replace("\n", "\0\n\0").replace(" ", "\0 ") for part in parts[::2])
+    return "\0".join(parts).split("\0")
 
 
 def whole_tokens(vocabulary: str) -> frozenset[str]:
@@ -53,13 +56,15 @@ def whole_tokens(vocabulary: str) -> frozenset[str]:
 
 
 class Remembered(dict):
-    """Results of a function of one unit, kept up to a number of units."""
+    """Results of a function of one unit, kept for short units and up to a number of them."""
 
     def __init__(self, compute: Callable[[str], object]):
         super().__init__()
         self.compute = compute
 
     def __missing__(self, unit: str):
+        if len(unit) > LONGEST:
+            return self.compute(unit)
         if len(self) >= REMEMBERED:
             self.clear()
         value = self[unit] = self.compute(unit)
@@ -72,17 +77,15 @@ class Counter:
     def __init__(self, vocabulary: str, whole: frozenset[str]):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        encoder, matcher = encoding(ranks_of_json(vocabulary)), regex.compile(PATTERN)
-
-        def count(unit: str) -> int:
-            return sum(1 if t in whole else len(encoder.encode_ordinary(t)) for t in matcher.findall(unit))
-
-        self.remembered = Remembered(count)
+        self.encoder = TextEncoder(ranks_of_json(vocabulary))
+        self.remembered = Remembered(lambda unit: 1 if unit in whole else len(self.encoder.encode(unit)))
 
     def count(self, text: str) -> int:
         """The number of tokens; added tokens' strings count as the tokenizer's default has them."""
-        if IRREGULAR.search(text) or any(s in text for s in self.special):
+        if any(s in text for s in self.special):
             return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if "\0" in text:  # it separates the units
+            return len(self.encoder.encode(text))
         return sum(map(self.remembered.__getitem__, units(text)))
 
 
