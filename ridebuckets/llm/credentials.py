@@ -42,13 +42,18 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 #: What may stand between a key's lines: white space, written-out line ends, and marks of quotes and comments.
-BETWEEN = r"""(?:\s|\\[nrt]|["'>#*|,-]){1,99}"""
-#: A private key from its BEGIN to its END line, or without one, to the end of its base64 lines.
+BETWEEN = r"""(?:\\[nrt]|[\s\\"'>#*|,-])"""
+#: Header lines, full lines and the short last lines of a key. Repeats never give back what they took, so
+#: a key of any length is matched in one go.
+KEY_HEADERS = rf"(?:{BETWEEN}++[A-Z][A-Za-z-]*+: [^\r\n\\]*+)*+"
+KEY_LINES = rf"(?:{BETWEEN}++[A-Za-z0-9+/]{{20,}}+={{0,2}}+)"
+KEY_TAIL = rf"""(?:{BETWEEN}++=?[A-Za-z0-9+/]++={{0,2}}+(?![^\r\n\\"'])){{0,2}}+"""
+KEY_NAME = r"[A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+#: A private key from its BEGIN to its END line, if only its own lines lie between; without an END, to
+#: the end of its lines; and the BEGIN mark alone where no key follows.
 PRIVATE_KEY = (
-    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
-    r"(?:(?:[^-]*-{1,4}(?=[^-])){0,400}[^-]*-{5,6}END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
-    r"|(?:\s*[A-Z][A-Za-z-]+: [^\r\n]*){0,9}"
-    rf"(?:{BETWEEN}[A-Za-z0-9+/]{{20,}}={{0,2}}){{1,400}}(?:{BETWEEN}[A-Za-z0-9+/]+={{0,2}}(?![^\r\n]))?)?"
+    rf"-----BEGIN {KEY_NAME}(?:{KEY_HEADERS}{KEY_LINES}*+{KEY_TAIL}{BETWEEN}++(?<=-----)END {KEY_NAME}"
+    rf"|{KEY_HEADERS}{KEY_LINES}++{KEY_TAIL})?+"
 )
 RULES = (
     *BASE_RULES,
@@ -116,20 +121,28 @@ def may_match(rule: Rule, held: Column) -> Column:
     return reduce(Column.__and__, clauses)
 
 
+def row_key(doc_id: Column, text: Column) -> Column:
+    """What a row goes by in the index: its id, or a hash of its text if it has none.
+
+    Rows that share a key share candidates, which costs a search but changes no result.
+    """
+    return F.coalesce(doc_id, F.xxhash64(text))
+
+
 def trigram_index(docs: DataFrame, wanted: Iterable[str]) -> DataFrame:
-    """Postings (trigram, doc_id): which documents hold each of the ``wanted`` lower-case trigrams."""
-    lowered = docs.select("doc_id", F.lower("text").alias("lowered"))
+    """Postings (key, trigram): which rows hold each of the ``wanted`` lower-case trigrams."""
+    lowered = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("key"), F.lower("text").alias("lowered"))
     held = F.array_compact(F.array(*[F.when(F.contains("lowered", F.lit(g)), F.lit(g)) for g in sorted(wanted)]))
-    return lowered.select("doc_id", F.explode(held).alias("trigram"))
+    return lowered.select("key", F.explode(held).alias("trigram"))
 
 
 def candidates(docs: DataFrame, rules: Iterable[Rule]) -> DataFrame:
-    """Per document that some rule may match by its trigrams: doc_id and the kinds of these rules."""
+    """Per row that some rule may match by its trigrams: its key and the kinds of these rules."""
     rules = list(rules)
     wanted = {g for r in rules for clause in needed_strings(r.pattern) for s in clause for g in trigrams(s)}
-    held = trigram_index(docs, wanted).groupBy("doc_id").agg(F.collect_set("trigram").alias("held"))
+    held = trigram_index(docs, wanted).groupBy("key").agg(F.collect_set("trigram").alias("held"))
     kinds = F.array_compact(F.array(*[F.when(may_match(r, F.col("held")), F.lit(r.kind)) for r in rules]))
-    return held.select("doc_id", kinds.alias("kinds")).where(F.size("kinds") > 0)
+    return held.select("key", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
 def matches(text: Column, rule: Rule) -> Column:
@@ -175,9 +188,9 @@ def find_secrets(
     rules = list(rules)
     indexed = [r for r in rules if needed_strings(r.pattern)]
     rows = text_or_empty(docs, id_col, text_col)
-    chosen = broadcast_if_small(checkpointed(candidates(rows, indexed)).withColumnRenamed("doc_id", "candidate"))
+    chosen = broadcast_if_small(checkpointed(candidates(rows, indexed)))
     rows = text_or_empty(docs, id_col, text_col, whole_rows)
-    rows = rows.join(chosen, rows["doc_id"].eqNullSafe(chosen["candidate"]), "left")
+    rows = rows.join(chosen, row_key(rows["doc_id"], rows["text"]) == chosen["key"], "left")
 
     none = F.array().cast("array<struct<start:int,kind_order:int,stop:int,kind:string>>")
 

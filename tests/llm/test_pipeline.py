@@ -52,12 +52,23 @@ def test_private_keys_are_blanked_whole(spark):
     key, headers = "\n".join(lines), "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
     texts = [f"{begin}\n{key}\n{end}", f"{begin}\n{headers}{key}\n{end}", f"{begin}\n{key}", f"{begin}\n{headers}{key}"]
     texts += ["\\n".join([begin, *lines, end]), "\n-".join([begin, *lines, end])]
+    texts += ["\\n".join([begin, "Proc-Type: 4,ENCRYPTED", "", *lines, end]), f"{begin}\nshort\n{end}"]
+    texts += [("\n" + " " * 60).join([begin, *lines[:-1] * 100, lines[-1], end]), ("\n" + " " * 60).join([begin, *lines[:-1] * 100])]
     rows = [(n, f"before {text}\nand after") for n, text in enumerate(texts)]
-    rows += [(9, f"a {begin} b\n----- c {begin}\n{key}\n{end} d")]
-    want = [(n, "before [secret]\nand after") for n in range(len(texts))] + [(9, "a [secret] b\n----- c [secret] d")]
+    rows += [(99, f"a {begin} b\n----- c {begin}\n{key}\n{end} d")]
+    want = [(n, "before [secret]\nand after") for n in range(len(texts))] + [(99, "a [secret] b\n----- c [secret] d")]
     assert kept(pipeline.blank_secrets, spark, rows) == sorted(want, key=str)
 
 
+def test_prose_between_key_marks_stays(spark):
+    # Made-up prose about the marks; it holds no key.
+    begin, end = "-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"
+    prose = "Such a file is read line by line. " * 40
+    want = [(1, f"It begins with [secret]. {prose} It ends with {end}, they say."), (2, f"[secret]\nNote: {prose}")]
+    rows = [(1, want[0][1].replace("[secret]", begin)), (2, want[1][1].replace("[secret]", begin))]
+    assert kept(pipeline.blank_secrets, spark, rows) == want
+
+
 def test_documents_without_a_language_go(spark):
     rows = [(1, FIRST), (1, FIRST), (None, SECOND), (2, None), (3, ""), (4, "12 34 ...")]
     assert kept(pipeline.keep_known_languages, spark, rows) == sorted([(1, FIRST), (1, FIRST), (None, SECOND)], key=str)
