@@ -4,6 +4,9 @@ Passages and templates are normalised to lower-case words. Their likeness is the
 their word bigrams: twice the shared ones over all of both. Two texts of very different length cannot
 reach the threshold, so each passage meets only the templates whose size is within its bounds.
 
+Licences of one family differ by few words: a version, "ShareAlike", or a clause. A passage therefore counts
+only if it holds the template's own deciding words and none of the others of its family.
+
 A text's passages are its lines, its paragraphs (lines between those without a word, such as an empty
 comment line), the text as a whole, and every window of a template's size, so that a notice is found
 among other words. Of passages that overlap, the one most like its template counts.
@@ -15,6 +18,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,6 +43,23 @@ GNU_NOTICES = (
     "GNU {} Public License v{}.0",
 )
 
+#: The parts of Creative Commons licences: in identifiers, and as the notices spell them out.
+CREATIVE_COMMONS = (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+CREATIVE_COMMONS_NOTICES = (
+    ("4.0", "Licensed under CC {0} 4.0."),
+    ("4.0", "This work is licensed under a Creative Commons {1} 4.0 International License."),
+    ("3.0", "Licensed under CC {0} 3.0."),
+    ("3.0", "This work is licensed under a Creative Commons {1} 3.0 Unported License."),
+)
+BSD_NOTICE = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+
 #: SPDX identifiers and the notices or opening paragraphs by which texts carry the licence.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -53,21 +74,60 @@ TEMPLATES = (
     *((name, notice.format(kind, version)) for name, kind, version in GNU for notice in GNU_NOTICES),
     ("BSD-3-Clause", "Released under the 3-clause BSD License."),
     ("BSD-3-Clause", "under the 3-clause BSD License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSD-3-Clause", BSD_NOTICE),
+    ("BSD-2-Clause", BSD_NOTICE),
+    ("BSD-2-Clause", "Released under the 2-clause BSD License."),
+    ("BSD-2-Clause", "under the 2-clause BSD License"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    *((f"CC-{short}-{version}", notice.format(short, long)) for short, long in CREATIVE_COMMONS for version, notice in CREATIVE_COMMONS_NOTICES),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
+TEMPLATES += tuple((name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in TEMPLATES}))
+
+#: Words that tell the licences of a family apart, by how the family's identifiers begin.
+DECIDING = {
+    "CC-BY": {"noncommercial", "nc", "sharealike", "sa", "noderivatives", "noderivs", "nd"},
+    "BSD": {"2", "3"},
+}
+#: The third clause of the BSD licences, which follows the notice within so many words, speaks of endorsing.
+THIRD_CLAUSE, CLAUSES_WITHIN = "endorse", 150
 
 WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
+VERSION = re.compile(r"v?\d(?:\.\d+)*")
 RESULT = "doc_id long, licences array<string>, best_score double, n_passages long"
 
 
+@dataclass(frozen=True)
+class Decision:
+    """Words that a passage must hold and must not hold, and how many words after it count too."""
+
+    needed: frozenset[str]
+    barred: frozenset[str]
+    beyond: int = 0
+
+    @classmethod
+    def of(cls, name: str, text: str) -> Decision:
+        """What decides for a template: its version and its family's deciding words."""
+        if text == BSD_NOTICE:
+            third = frozenset([THIRD_CLAUSE])
+            return cls(third, frozenset(), CLAUSES_WITHIN) if name == "BSD-3-Clause" else cls(frozenset(), third, CLAUSES_WITHIN)
+        own = set(map(version, WORD.findall(text.lower())))
+        family = next((words for start, words in DECIDING.items() if name.startswith(start)), set())
+        return cls(frozenset(own & family | set(filter(VERSION.fullmatch, own))), frozenset(family - own))
+
+    def allows(self, words: list[str], start: int, stop: int) -> bool:
+        """Whether the passage from ``start`` to ``stop`` has what it needs and nothing that bars it."""
+        held = set(map(version, words[start : stop + self.beyond]))
+        return self.needed <= held and not self.barred & held
+
+
+def version(word: str) -> str:
+    """``word``; if it is a version number, without a leading v and final zeros."""
+    return re.sub(r"(\.0)+$", "", word.removeprefix("v")) if VERSION.fullmatch(word) else word
+
+
 def bigrams(text: str) -> Counter:
     """The word bigrams of a normalised text, with how often each occurs."""
     found = WORD.findall(text.lower())
@@ -85,15 +145,16 @@ class Matcher:
 
     def __init__(self, templates: Iterable[tuple[str, str]], threshold: float):
         self.threshold = threshold
-        self.known = sorted(((bigrams(text), name) for name, text in templates), key=lambda t: (t[0].total(), t[1]))
-        self.sizes = [grams.total() for grams, _ in self.known]
+        known = ((bigrams(text), name, Decision.of(name, text)) for name, text in templates)
+        self.known = sorted(known, key=lambda t: (t[0].total(), t[1]))
+        self.sizes = [grams.total() for grams, *_ in self.known]
         self.holders: dict[tuple[str, str], list[int]] = {}
-        for n, (grams, _) in enumerate(self.known):
+        for n, (grams, *_) in enumerate(self.known):
             for gram in grams:
                 self.holders.setdefault(gram, []).append(n)
         # The shared bigrams are at least this part of either side's.
         self.part = threshold / (2 - threshold)
-        self.anchors = sorted({word for grams, _ in self.known for word in self.needed(grams)})
+        self.anchors = sorted({word for grams, *_ in self.known for word in self.needed(grams)})
 
     def needed(self, grams: Counter) -> set[str]:
         """Words of which a matching passage holds one or more.
@@ -105,25 +166,28 @@ class Matcher:
         longest = sorted(grams.elements(), key=lambda g: (-max(map(len, g)), g))
         return {max(gram, key=len) for gram in longest[: spare + 1]}
 
-    def passage(self, grams: Counter) -> tuple[str, float] | None:
-        """The licence most like a passage of these bigrams, with its score, if one reaches the threshold."""
+    def passage(self, words: list[str], start: int, stop: int) -> tuple[str, float] | None:
+        """The licence most like the words from ``start`` to ``stop``, with its score, if one reaches the threshold."""
+        grams = Counter(zip(words[start : stop - 1], words[start + 1 : stop])) if stop > start else Counter()
         size = grams.total()
         if not size:
             return None
         near = self.known[bisect_left(self.sizes, size * self.part) : bisect_right(self.sizes, size / self.part)]
-        scores = [(-dice(grams, known), name) for known, name in near]
-        if scores and -min(scores)[0] >= self.threshold:
-            return min(scores)[1], -min(scores)[0]
+        for score, name, decision in sorted(((-dice(grams, known), name, d) for known, name, d in near), key=lambda s: s[:2]):
+            if -score < self.threshold:
+                break
+            if decision.allows(words, start, stop):
+                return name, -score
         return None
 
-    def windows(self, grams: list[tuple[str, str]]) -> Iterator[tuple[float, int, int, str]]:
+    def windows(self, words: list[str]) -> Iterator[tuple[float, int, int, str]]:
         """Score, first word, end and licence of the windows of a template's size that reach the threshold."""
-        places: dict[int, list[int]] = {}
+        grams, places = list(zip(words, words[1:])), {}
         for at, gram in enumerate(grams):
             for n in self.holders.get(gram, ()):
                 places.setdefault(n, []).append(at)
         for n, own in places.items():
-            (known, name), size = self.known[n], self.sizes[n]
+            (known, name, decision), size = self.known[n], self.sizes[n]
             counts, shared, end = Counter(), 0, 0
             for at in own:
                 while end < len(own) and own[end] < at + size:
@@ -131,7 +195,7 @@ class Matcher:
                     counts[gram] += 1
                     shared += counts[gram] <= known[gram]
                     end += 1
-                if shared / size >= self.threshold:
+                if shared / size >= self.threshold and decision.allows(words, at, own[end - 1] + 2):
                     yield shared / size, at, own[end - 1] + 2, name
                 shared -= counts[grams[at]] <= known[grams[at]]
                 counts[grams[at]] -= 1
@@ -150,10 +214,9 @@ class Matcher:
                 block = start
             spans[start, len(words)] = None
         spans[0, len(words)] = None
-        grams = list(zip(words, words[1:]))
-        found = list(self.windows(grams))
+        found = list(self.windows(words))
         for start, stop in spans:
-            if match := self.passage(Counter(grams[start : max(start, stop - 1)])):
+            if match := self.passage(words, start, stop):
                 found.append((match[1], start, stop, match[0]))
         taken, kept = bytearray(len(words)), []
         for score, start, stop, name in sorted(found, key=lambda f: (-f[0], f[1] - f[2], f[1], f[3])):
