@@ -19,14 +19,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from ridebuckets.llm.bpe import TextEncoder, ranks_of_json
 from ridebuckets.llm.common import record_batch
 
 RESULT = (
     "conv_id long, formatted string, ids array<int>, token_starts array<int>, token_ends array<int>, "
     "loss_tokens array<int>, loss_starts array<int>, loss_ends array<int>"
 )
+#: Conversations are handed back together once they hold so many characters.
+CHARS_TOGETHER = 500_000
 MARK = re.compile(r"<(\\*)(?=/?turn)")
 ESCAPED_MARK = re.compile(r"<\\(\\*)(?=/?turn)")
 TURN = re.compile(r"<turn ([^ >]*)>\n(.*?)</turn>\n", re.DOTALL)
@@ -59,6 +61,28 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unquote(role), unescape(text)) for role, text in TURN.findall(formatted)]
 
 
+class PlacedEncoder:
+    """Token ids of a text, with the characters that each token covers."""
+
+    def __init__(self, vocabulary: str):
+        ranks = ranks_of_json(vocabulary)
+        self.encoder = TextEncoder(ranks)
+        self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        for token, n in ranks.items():
+            self.lengths[n] = len(token)
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, first characters and ends; a token of part of a character covers all of it."""
+        ids = self.encoder.encode(text)
+        ends = np.cumsum(self.lengths[ids])
+        starts = ends - self.lengths[ids]
+        if not text.isascii():
+            # Every byte but those that continue a character begins one.
+            character = np.cumsum(np.frombuffer(text.encode(), np.int8) >= -64) - 1
+            starts, ends = character[starts], character[ends - 1] + 1
+        return ids, starts, ends
+
+
 def loss_mask(starts: np.ndarray, ends: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tokens that lie in ``spans``, and the part of the text each of them answers for.
 
@@ -99,31 +123,34 @@ def format_conversations(
     ``loss_ends`` the characters each answers for. Rows go by turn, then role, then text; null turns
     come first, null roles and texts count as empty, and repeated rows are repeated turns. Rows with
     a null conversation form one conversation. Turns are sorted by Spark and read as a stream, so only
-    a conversation's own text has to fit in memory.
+    a few conversations have to fit in memory.
     """
     shared = turns.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True
+        encoder = PlacedEncoder(shared.value)
 
-        def formatted(conv_id: int | None, own: list[tuple[str, str]]) -> pa.RecordBatch:
+        def formatted(conv_id: int | None, own: list[tuple[str, str]]) -> tuple:
             text, spans = render(own, learn_from)
-            encoded = tokenizer.encode(text, add_special_tokens=False)
-            starts, ends = np.array(encoded.offsets, np.int64).reshape(-1, 2).T
-            mask = loss_mask(starts, ends, spans)
-            return record_batch(RESULT, [conv_id], [text], [encoded.ids], [starts], [ends], *([m] for m in mask))
+            ids, starts, ends = encoder.encode(text)
+            return conv_id, text, ids, starts, ends, *loss_mask(starts, ends, spans)
 
-        last, own = None, []
+        last, own, done, size = None, [], [], 0
         for batch in batches:
             for conv_id, begins, role, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if begins and own:
-                    yield formatted(last, own)
+                    done.append(formatted(last, own))
                     own = []
+                if done and size >= CHARS_TOGETHER:
+                    yield record_batch(RESULT, *zip(*done))
+                    done, size = [], 0
                 last = conv_id
                 own.append((role, text))
+                size += len(text)
         if own:
-            yield formatted(last, own)
+            done.append(formatted(last, own))
+        if done:
+            yield record_batch(RESULT, *zip(*done))
 
     rows = turns.select(
         turns[conv_col].cast("long").alias("conv_id"),

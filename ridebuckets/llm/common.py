@@ -10,19 +10,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridebuckets.sources.scratch import shared_dir
+
 #: Largest table, in rows, that is broadcast; the tables concerned hold a few dozen bytes a row.
 BROADCAST_ROWS = 200_000
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which all executors share.
-
-    ``spark.checkpoint.dir`` names it. A session without one gets a folder beside its warehouse.
-    """
+    """The session's checkpoint folder, which all executors share; an error if ``spark.checkpoint.dir`` names none."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        context.setCheckpointDir(f"{warehouse}/checkpoints")
+        context.setCheckpointDir(shared_dir(spark))
     return context.getCheckpointDir()
 
 

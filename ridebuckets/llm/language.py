@@ -8,27 +8,31 @@ The nearest profile's language is predicted.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridebuckets.llm.common import record_batch, text_slices
 
 UNKNOWN = "und"
+#: N-grams in a profile, and those of a text that are compared with it.
+PROFILE_SIZE = 400
 COUNTS = "lang string, gram long, n long"
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Letters and the marks written on them.
+NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
+LETTER = regex.compile(r"\p{L}")
 SPACE = ord(" ")
 
 
 def grams(text: str) -> np.ndarray:
     """All n-grams of a text's words as integers, 21 bits a letter; empty if it has no letter."""
     letters = NOT_LETTERS.sub(" ", text.lower()).strip()
-    if not letters:
+    if not LETTER.search(letters):
         return np.empty(0, np.int64)
     points = np.frombuffer(f" {letters} ".encode("utf-32-le"), np.uint32).astype(np.int64)
     pairs = points[:-1] << 21 | points[1:]
@@ -52,7 +56,7 @@ def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield record_batch(COUNTS, [lang] * len(values), values, counts)
 
 
-def learn_profiles(docs: DataFrame, size: int) -> dict[str, np.ndarray]:
+def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> dict[str, np.ndarray]:
     """The ``size`` most frequent n-grams of every language in ``docs`` (text, lang), most frequent first.
 
     Counted over every row given. Only the profiles come to the driver: ``size`` numbers a language.
@@ -90,7 +94,7 @@ class Identifier:
         return self.languages[best], float(1 - distances[best] / (self.size * len(own)))
 
 
-def predictor(profiles: dict[str, np.ndarray], size: int):
+def predictor(profiles: dict[str, np.ndarray], size: int = PROFILE_SIZE):
     """A function of a text column: the predicted language and its score, as a struct."""
 
     @F.pandas_udf("lang_pred string, score double")
@@ -102,7 +106,7 @@ def predictor(profiles: dict[str, np.ndarray], size: int):
     return predict
 
 
-def learned_predictor(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", profile_size: int = 400):
+def learned_predictor(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", profile_size: int = PROFILE_SIZE):
     """The predictor learned from the text and language of ``docs``; rows lacking either teach nothing."""
     known = docs.select(docs[text_col].alias("text"), docs[lang_col].alias("lang"))
     return predictor(learn_profiles(known, profile_size), profile_size)

@@ -74,6 +74,12 @@ def test_documents_without_a_language_go(spark):
     assert kept(pipeline.keep_known_languages, spark, rows) == sorted([(1, FIRST), (1, FIRST), (None, SECOND)], key=str)
 
 
+def test_without_language_labels_all_documents_stay(spark):
+    docs = table(spark, [(1, FIRST), (2, "12 34"), (3, None)]).withColumn("lang", F.lit(None).cast("string"))
+    found = pipeline.keep_known_languages(spark, docs, data_dir("odd"))
+    assert sorted(r["doc_id"] for r in found.collect()) == [1, 2, 3]
+
+
 def test_documents_in_an_unknown_language_go(spark):
     known = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").where("length(text) > 0 and lang is not null")
     # Polish, Finnish, and made-up words of random letters.
