@@ -27,13 +27,20 @@ LEAST_LABELLED = 20
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the quality rules keep."""
+    """The documents that the quality rules keep; null and empty texts go, and repeated rows are judged alike."""
     return quality.score_quality(docs, trusted_documents(spark, folder), whole_rows=True).where("kept").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents written in one of the languages that the corpus names."""
-    found = language.learned_predictor(docs)(docs["text"]).alias("found")
+    """The documents written in one of the languages that the corpus names.
+
+    If it names none, there is nothing to judge by and all stay. Otherwise null and empty texts go, and
+    repeated rows are judged alike.
+    """
+    profiles = language.learn_profiles(docs)
+    if not profiles:
+        return docs
+    found = language.predictor(profiles)(docs["text"]).alias("found")
     size = F.floor(F.log2(F.length(docs["text"]) + 1)).alias("size")
     row = F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("row")
     # Written, so that the limits and the choice come from one prediction.
@@ -86,7 +93,10 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The pieces of all documents in sequences of up to 1024 tokens."""
+    """The pieces of all documents in sequences of up to 1024 tokens.
+
+    A null or empty text is one end token, and repeated rows are packed each.
+    """
     return packing.pack_documents(docs, vocabulary())
 
 
