@@ -96,14 +96,13 @@ def loss_mask(starts: np.ndarray, ends: np.ndarray, spans: np.ndarray) -> tuple[
     return chosen, np.maximum(starts[chosen], spans[owner, 0]), np.minimum(ends[chosen], spans[owner, 1])
 
 
-def text_under_mask(formatted: str, starts: Iterable[int], ends: Iterable[int]) -> str:
+def text_under_mask(formatted: str, starts: np.ndarray, ends: np.ndarray) -> str:
     """The unescaped text that masked tokens answer for, characters of several tokens taken once."""
-    runs: list[list[int]] = []
-    for start, end in zip(starts, ends):
-        if runs and start <= runs[-1][1]:
-            runs[-1][1] = max(end, runs[-1][1])
-        else:
-            runs.append([start, end])
+    if not len(starts):
+        return ""
+    starts, reached = np.asarray(starts), np.maximum.accumulate(ends)
+    first = np.flatnonzero(np.append(True, starts[1:] > reached[:-1]))
+    runs = zip(starts[first].tolist(), reached[np.append(first[1:] - 1, len(starts) - 1)].tolist())
     return "".join(unescape(formatted[a:b]) for a, b in runs)
 
 

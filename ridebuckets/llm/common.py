@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,10 +96,21 @@ def text_slices(
                 start, size = at, 0
 
 
+def arrow_array(values, kind: pa.DataType) -> pa.Array:
+    """``values`` as an Arrow array; numpy arrays within a list column are copied as a whole."""
+    if isinstance(values, pa.Array):
+        return values
+    if pa.types.is_list(kind) and len(values) and all(isinstance(v, np.ndarray) for v in values):
+        places = np.cumsum([0, *map(len, values)], dtype=np.int32)
+        inner = np.concatenate(values).astype(kind.value_type.to_pandas_dtype())
+        return pa.ListArray.from_arrays(pa.array(places), pa.array(inner))
+    return pa.array(values, kind)
+
+
 def record_batch(schema: str, *columns) -> pa.RecordBatch:
     """An Arrow batch of ``columns``, in the order of a schema string such as ``doc_id long, n int``."""
     names, kinds = zip(*(field.split(" ") for field in schema.split(", ")))
-    arrays = [c if isinstance(c, pa.Array) else pa.array(c, ARROW_TYPES[k]) for c, k in zip(columns, kinds)]
+    arrays = [arrow_array(column, ARROW_TYPES[kind]) for column, kind in zip(columns, kinds)]
     return pa.RecordBatch.from_arrays(arrays, names=list(names))
 
 

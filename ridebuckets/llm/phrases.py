@@ -285,7 +285,10 @@ def mine_phrases(
     named = own.select("*", F.posexplode("codes").alias("at", "code")).join(words.where(F.col("n") >= least).select("code", "lang", "word"), "code")
     in_order = F.transform(F.array_sort(F.collect_list(F.struct("at", "word"))), lambda w: w["word"])
     named = named.groupBy("codes", "lang", "a", "l", "r", "score").agg(F.array_join(in_order, " ").alias("phrase"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = named.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    # The best of every partition first, so that no language has to be ranked in one task.
+    best = named.withColumn("part", F.spark_partition_id())
+    for groups in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*groups).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -88,8 +88,10 @@ def conversation_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
     for batch in batches:
         read = []
-        for conv_id, text, starts, ends in zip(*(column.to_pylist() for column in batch.columns)):
-            turns, learned = chat.read_turns(text), chat.text_under_mask(text, starts, ends)
+        ids, texts, starts, ends = batch.columns
+        for n, (conv_id, text) in enumerate(zip(ids.to_pylist(), texts.to_pylist())):
+            turns = chat.read_turns(text)
+            learned = chat.text_under_mask(text, starts[n].values.to_numpy(), ends[n].values.to_numpy())
             said = "".join(f"{role}\n{words}\n" for role, words in turns)
             read.append((conv_id, len(turns), sha(said), len(learned), sha(learned), len(text)))
         yield record_batch(READ_BACK, *zip(*read))
