@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridebuckets.plans import jobs, reports, sql_reports, steps
+from ridebuckets.plans import archive, jobs, lateness, reports, sql_reports, steps
 from ridebuckets.sources import any_header, tables
 from ridebuckets.sources.parquet_sink import write_report
 from ridebuckets.sources.scratch import fresh_dir
@@ -286,6 +286,17 @@ def any_header_ingest_job(spark: SparkSession, folder: str, output: str | None =
     return spark.read.parquet(f"{out}/trips")
 
 
+def trip_archive_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """All deliveries in one trips table without repeats, a folder per pickup day under ``output``."""
+    deliveries = (tables.load_table(spark, folder, name) for name in ("trips", "trip_csv", "trip_csv_mixed"))
+    return archive.write_trip_archive(*deliveries, output or fresh_dir(spark, "trip_archive"))
+
+
+def feed_lateness_report(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """How complete each pickup day is after each day of waiting, for choosing the feed's lateness limit."""
+    return lateness.feed_lateness(tables.trip_feed(spark, folder), **kw)
+
+
 def csv_schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per CSV file and header field: its name, and how many of its values look like which type."""
     return any_header.schema_drift(tables.load_table(spark, folder, "trip_csv_mixed"))

@@ -305,6 +305,26 @@ DAILY_SHARE_FEED = over_feed(DAILY_SHARE)
 DAILY_EXTREMES_FEED = over_feed(DAILY_SHARE_EXTREMES)
 DAILY_COUNT_EXTREMES_FEED = over_feed(GROUP_COUNT_EXTREMES)
 
+
+
+def feed_lateness_statement(start: str = "2025-01-01", end: str = "2025-01-31") -> str:
+    """Every day's trips joined to each of its waits, so far and in all."""
+    day, n = "CAST(tpep_pickup_datetime AS DATE)", "count(*) FILTER (WHERE {})"
+    total = {late: n.format(f"{late} AND (pc IS NULL OR pc >= 0)") for late in ("m.w <= k.w", "true")}
+    errors = [
+        f"abs({_pct(n.format(f'm.w <= k.w AND {p}'), total['m.w <= k.w'])} - ({_pct(n.format(p), total['true'])}))"
+        for _, _, p in _FIXED
+    ]
+    return (
+        f"WITH f AS ({first_messages_statement()}), m AS (SELECT {day} AS date, passenger_count AS pc, "
+        f"date_diff('day', {day}, CAST(received_at AS DATE)) AS w FROM f WHERE {day} BETWEEN DATE '{start}' AND DATE '{end}'), "
+        "k AS (SELECT DISTINCT date, w FROM m) SELECT k.date, CAST(k.w AS INT) AS days_waited, "
+        f"{n.format('m.w <= k.w')} AS trips_so_far, {_pct(n.format('m.w <= k.w'), 'count(*)')} AS percentage_so_far, "
+        f"greatest({', '.join(errors)}) AS largest_share_error FROM k JOIN m USING (date) GROUP BY k.date, k.w"
+    )
+
+
+FEED_LATENESS = feed_lateness_statement()
 FEED_FILE_RECONCILIATION = (
     f"WITH f AS ({csv_scan_statement()}), m AS ({first_messages_statement()}), "
     "b AS (SELECT tpep_pickup_datetime AS t, passenger_count AS c, 1 AS f, 0 AS m FROM f "

@@ -20,16 +20,15 @@ def write_any_header_ingest(lines: DataFrame, output: str) -> None:
     lines of a file whose header names no pickup time; such files are
     listed in ``files_without_header``.
     """
-    rows = classify_lines(lines, quoted_commas=True).withColumn(
-        "why", F.when(F.col("reason").isin("no_header", "field_count"), F.col("reason"))
-    )
-    typed = rows.where("why IS NULL").select("file_name", "line_no", *header_columns(), F.col("_others").alias("other_columns"))
+    # Lines are split by their number of fields alone, which is known before any field is typed.
+    rows = classify_lines(lines, quoted_commas=True)
+    typed = rows.where("_n_fields = _width").select("file_name", "line_no", *header_columns(), F.col("_others").alias("other_columns"))
     typed.write.parquet(f"{output}/trips")
-    rows.where("why IS NOT NULL").select("file_name", "line_no", "line", F.col("why").alias("reason")).write.parquet(
-        f"{output}/set_aside"
-    )
-    aside = lines.sparkSession.read.parquet(f"{output}/set_aside")
-    aside.where("reason = 'no_header'").select("file_name").distinct().write.parquet(f"{output}/files_without_header")
+    reason = F.when(F.col("_width").isNull(), "no_header").otherwise("field_count").alias("reason")
+    aside = rows.where("_width IS NULL OR _n_fields <> _width").select("file_name", "line_no", "line", reason)
+    aside.write.parquet(f"{output}/set_aside")
+    usable = header_table(lines, quoted_commas=True).select(F.col("_hfile").alias("file_name"))
+    lines.select("file_name").distinct().join(usable, "file_name", "left_anti").write.parquet(f"{output}/files_without_header")
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:

@@ -191,6 +191,7 @@ def test_any_header_ingest_and_drift(spark, tmp_path):
         ],
         "b.csv": ["1,2.5,2025-01-15 10:03:15", "-2,3,2025-01-16 10:03:15"],
         "c.csv": ["tpep_pickup_datetime"],
+        "d.csv": [""],
     }
     rows = [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts, 1)]
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
@@ -202,11 +203,12 @@ def test_any_header_ingest_and_drift(spark, tmp_path):
     assert trips[2]["passenger_count"] == 1 and trips[3]["tpep_pickup_datetime"] is None and trips[2]["VendorID"] is None
     aside = sorted((r["file_name"], r["line_no"], r["reason"]) for r in read("set_aside").collect())
     assert aside == [("a.csv", 4, "field_count"), ("b.csv", 1, "no_header"), ("b.csv", 2, "no_header")]
-    assert [r["file_name"] for r in read("files_without_header").collect()] == ["b.csv"]
+    assert sorted(r["file_name"] for r in read("files_without_header").collect()) == ["b.csv", "d.csv"]
     drift = {(r["file_name"], r["position"]): tuple(r)[2:] for r in schema_drift(lines).collect()}
     assert drift["b.csv", 1] == ("1", 1, 1, 1, 0, "int")
     assert drift["b.csv", 3] == ("2025-01-15 10:03:15", 1, 0, 0, 1, "timestamp")
     assert drift["c.csv", 1] == ("tpep_pickup_datetime", 0, 0, 0, 0, None)
+    drift.pop(("d.csv", 1), None)
     assert len(drift) == 8 and drift["a.csv", 2][:2] == ("note", 2)
 
 
