@@ -92,10 +92,11 @@ def first_message_stream(feed: DataFrame, columns=TRIP_COLUMNS, start=None, end=
     ``seen`` is the batch's time, which Spark keeps when it repeats a batch. With a window, ``days``
     holds the days in it that any message of the trip named, so a moved trip reaches its old day too.
     """
-    found = [F.min(message_struct(columns, "seen")).alias("first"), F.max("seen").alias("now")]
+    found = [F.min(message_struct(columns, "seen")).alias("first")]
     if start is not None:
         found.append(F.collect_set(F.when(within_days(PICKUP, start, end), F.to_date(PICKUP))).alias("days"))
-    return feed.withColumn("seen", F.current_timestamp()).groupBy("trip_uid").agg(*found)
+    # The batch's own time, so that a restart on a machine with a slower clock loses nothing.
+    return feed.withColumn("seen", F.current_timestamp()).groupBy("trip_uid").agg(*found).withColumn("now", F.current_timestamp())
 
 
 def new_first_messages(batch: DataFrame) -> DataFrame:
