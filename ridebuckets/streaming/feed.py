@@ -10,8 +10,10 @@ files and batches:
 * a trip is appended to a trips table when its first message is found, and
   again only if an earlier message turns up in a later batch. Reading the
   table keeps the earliest row of each trip;
-* a daily report is computed again only for the days that changed. A trip
-  that an earlier message moves to another day changes both days.
+* a daily report follows from a small table of trips and extreme amounts per
+  day and passenger count, to which each batch adds its new trips. Only if
+  an earlier message changes what a known trip counted as are the trip's
+  days counted again from the trips table.
 
 The watermarked stream instead closes each pickup day once event time has
 passed its end by a lateness limit, and drops messages for closed days.
@@ -24,23 +26,21 @@ RocksDB provider for large feeds.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridebuckets.functions.days import as_date, event_time, within_days
-from ridebuckets.operators.grouping import TRIP_COLUMNS, first_messages, message_struct, trips_in_window
-from ridebuckets.operators.profile import bucket_profile
-from ridebuckets.plans import reports
-from ridebuckets.plans.reports import DEFAULT_END, DEFAULT_START, SHARE
+from ridebuckets.operators.grouping import TRIP_COLUMNS, first_messages, group_count_extremes, message_struct, trips_in_window
+from ridebuckets.operators.profile import ProfileSpec, bucket_profile, shape_profile, spread_buckets
+from ridebuckets.plans.reports import DEFAULT_END, DEFAULT_START, SHARE, SHARE_EXTREMES
 from ridebuckets.sources.scratch import fresh_dir, path_exists
 from ridebuckets.streaming.tables import (
-    append_batch,
-    batch_path,
+    AppendedTable,
     latest_version,
     prune_versions,
     read_latest,
@@ -89,12 +89,15 @@ def run_to_end(query: StreamingQuery) -> None:
 def first_message_stream(feed: DataFrame, columns=TRIP_COLUMNS, start=None, end=None) -> DataFrame:
     """The trips that a batch touches: their first message so far and whether this batch brought it.
 
-    ``seen`` is the batch's time, which Spark keeps when it repeats a batch. With a window, ``days``
-    holds the days in it that any message of the trip named, so a moved trip reaches its old day too.
+    ``seen`` is the batch's time, which Spark keeps when it repeats a batch, and ``since`` the time of
+    the trip's first batch. With a window, ``days`` holds the days in it that any message of the trip
+    named, and ``alike`` tells whether all of them count as the same.
     """
-    found = [F.min(message_struct(columns, "seen")).alias("first")]
+    found = [F.min(message_struct(columns, "seen")).alias("first"), F.min("seen").alias("since")]
     if start is not None:
-        found.append(F.collect_set(F.when(within_days(PICKUP, start, end), F.to_date(PICKUP))).alias("days"))
+        day = F.when(within_days(PICKUP, start, end), F.to_date(PICKUP))
+        counted = F.struct(day.alias("day"), "passenger_count", "total_amount")
+        found += [F.collect_set(day).alias("days"), F.min(counted).eqNullSafe(F.max(counted)).alias("alike")]
     # The batch's own time, so that a restart on a machine with a slower clock loses nothing.
     return feed.withColumn("seen", F.current_timestamp()).groupBy("trip_uid").agg(*found).withColumn("now", F.current_timestamp())
 
@@ -114,8 +117,10 @@ def start_first_messages(
 ) -> StreamingQuery:
     """Append each trip to the Parquet table ``run.output`` when its first message arrives."""
 
+    table = AppendedTable(run.output)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(new_first_messages(batch).select("trip_uid", "first.*").select(*TRIP_COLUMNS), run.output, batch_id)
+        table.append(new_first_messages(batch).select("trip_uid", "first.*").select(*TRIP_COLUMNS), batch_id)
 
     writer = first_message_stream(feed).writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, run, available_now, processing_time)
@@ -124,52 +129,78 @@ def start_first_messages(
 # --- daily reports over the trips ---------------------------------------------
 
 
+COUNTS = ("trips_count", "max_amount", "min_amount")
+
+
 def count_extremes(trips: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Trips and extreme amounts per (day, passenger count)."""
-    return trips_in_window(trips, start, end).groupBy("date", "passenger_count").agg(
-        F.count(F.lit(1)).alias("trips_count"),
-        F.max("total_amount").alias("max_amount"),
-        F.min("total_amount").alias("min_amount"),
-    )
+    return group_count_extremes(trips_in_window(trips, start, end), names=COUNTS)
+
 
+def added_counts(parts: list[DataFrame]) -> DataFrame:
+    """Counts of different trips put together: one row per (day, passenger count)."""
+    n, most, least = COUNTS
+    rows = reduce(DataFrame.unionByName, parts)
+    return rows.groupBy("date", "passenger_count").agg(F.sum(n).alias(n), F.max(most).alias(most), F.min(least).alias(least))
 
-Report = Callable[[DataFrame, object, object], DataFrame]
 
+def shares_of_counts(counts: DataFrame, spec: ProfileSpec) -> DataFrame:
+    """The daily share report that belongs to a table of counts."""
+    summary = counts.withColumnsRenamed(dict(zip(COUNTS, ("_n", "_mx", "_mn"))))
+    spread = spread_buckets(summary, ["date"], "passenger_count", spec.buckets, spec.extremes)
+    return shape_profile(spread, ["date"], spec)
 
-def report_refresher(run: StreamRun, report: Report, start, end):
-    """``foreachBatch`` function: add the batch's trips, then compute the changed days again.
 
-    Trips are kept once for each day they ever named, in day order within each file, so a refresh
-    reads only the row groups of the changed days. There are at most as many days as the window has.
+def report_refresher(run: StreamRun, spec: ProfileSpec | None, start, end):
+    """``foreachBatch`` function: add the batch's new trips to the counts and write the report anew.
+
+    The work follows the size of the batch and of the counts, a few rows a day. The trips table is
+    read only for days that a changed trip named. It keeps a trip once for each day it ever named, in
+    day order within each file, so such a reading skips the row groups of other days.
     """
-    trips_table, result = f"{run.output}/trips", f"{run.output}/table"
-    written: list[str] = []
+    trips = AppendedTable(f"{run.output}/trips", order="day")
+    written: dict[str, list[str]] = {"counts": [], "table": []}
+
+    def replace(name: str, rows: DataFrame, batch_id: int) -> str:
+        written[name].append(write_version(rows.coalesce(1), f"{run.output}/{name}", batch_id))
+        prune_versions(rows.sparkSession, written[name])
+        return written[name][-1]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = new_first_messages(batch).select(F.explode("days").alias("day"), "trip_uid", "first.*").drop("seen")
-        append_batch(rows.sortWithinPartitions("day"), trips_table, batch_id)
-        changed = [r["day"] for r in spark.read.parquet(batch_path(trips_table, batch_id)).select("day").distinct().collect()]
-        before = latest_version(spark, result, below=batch_id)
-        if before and not changed:
-            return
-        trips = first_messages(spark.read.parquet(trips_table).where(F.col("day").isin(changed)), REPORT_COLUMNS)
-        fresh = report(trips.where(F.to_date(PICKUP).isin(changed)), start, end)
+        known = F.col("since") < F.col("now")
+        rows = new_first_messages(batch).select(
+            F.explode("days").alias("day"), "trip_uid", "first.*", known.alias("known"), (known & ~F.col("alike")).alias("changed")
+        )
+        added = spark.read.parquet(trips.append(rows.drop("seen"), batch_id))
+        # At most as many days as the window has.
+        again = [r["day"] for r in added.where("changed").select("day").distinct().collect()]
+        new = added.where(~F.col("known") & (F.col("day") == F.to_date(PICKUP)) & ~F.col("day").isin(again))
+        parts = [count_extremes(new, start, end)]
+        before = latest_version(spark, f"{run.output}/counts", below=batch_id)
         if before:
-            fresh = fresh.unionByName(spark.read.parquet(before).where(~F.col("date").isin(changed)))
-        written.append(write_version(fresh, result, batch_id))
-        prune_versions(spark, written)
+            parts.append(spark.read.parquet(before).where(~F.col("date").isin(again)))
+        if again:
+            named = first_messages(spark.read.parquet(trips.path).where(F.col("day").isin(again)), REPORT_COLUMNS)
+            parts.append(count_extremes(named.where(F.to_date(PICKUP).isin(again)), start, end))
+        counts = replace("counts", added_counts(parts), batch_id)
+        if spec:
+            replace("table", shares_of_counts(spark.read.parquet(counts), spec), batch_id)
 
     return write
 
 
 def start_report(
-    feed: DataFrame, run: StreamRun, report: Report, start=DEFAULT_START, end=DEFAULT_END,
+    feed: DataFrame, run: StreamRun, spec: ProfileSpec | None = None, start=DEFAULT_START, end=DEFAULT_END,
     available_now: bool = True, processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``report`` current over the feed; its table lies under ``run.output``."""
+    """Keep a daily report current over the feed.
+
+    ``run.output`` gets the versioned table ``counts``, trips and extreme amounts per day and passenger
+    count, and with a ``spec`` the share report it describes as ``table``.
+    """
     trips = first_message_stream(feed, REPORT_COLUMNS, start, end)
-    writer = trips.writeStream.outputMode("update").foreachBatch(report_refresher(run, report, start, end))
+    writer = trips.writeStream.outputMode("update").foreachBatch(report_refresher(run, spec, start, end))
     return _start(writer, run, available_now, processing_time)
 
 
@@ -225,26 +256,28 @@ def feed_dedup(spark: SparkSession, source: str, run: StreamRun | None = None, m
 
 
 def report_from_feed(
-    spark: SparkSession, source: str, report: Report, run: StreamRun | None = None,
+    spark: SparkSession, source: str, name: str, spec: ProfileSpec | None, run: StreamRun | None = None,
     start=DEFAULT_START, end=DEFAULT_END, max_files_per_trigger=None,
 ) -> DataFrame:
-    """Process the feed to its end; return ``report`` over its trips."""
-    run = run or StreamRun.fresh(spark, f"{report.__name__}_stream")
+    """Process the feed to its end; return the report as it stands (see :func:`start_report`)."""
+    run = run or StreamRun.fresh(spark, name)
     feed = read_parquet_stream(spark, source, max_files_per_trigger)
-    run_to_end(start_report(feed, run, report, start, end))
-    empty = spark.createDataFrame([], feed.select(*REPORT_COLUMNS).schema)
-    return read_latest(spark, f"{run.output}/table", report(empty, start, end).schema)
+    run_to_end(start_report(feed, run, spec, start, end))
+    empty = count_extremes(spark.createDataFrame([], feed.select(*REPORT_COLUMNS).schema), start, end)
+    if spec is None:
+        return read_latest(spark, f"{run.output}/counts", empty.schema)
+    return read_latest(spark, f"{run.output}/table", shares_of_counts(empty, spec).schema)
 
 
 def daily_shares_from_feed(spark: SparkSession, source: str, run=None, extremes: bool = False, **options) -> DataFrame:
     """Process the feed to its end; return the current daily share table."""
-    report = reports.daily_share_extremes if extremes else reports.daily_share
-    return report_from_feed(spark, source, report, run, **options)
+    name, spec = ("daily_extremes_stream", SHARE_EXTREMES) if extremes else ("daily_share_stream", SHARE)
+    return report_from_feed(spark, source, name, spec, run, **options)
 
 
 def daily_count_extremes_from_feed(spark: SparkSession, source: str, run=None, **options) -> DataFrame:
     """Process the feed to its end; return trips and extremes per (day, count)."""
-    return report_from_feed(spark, source, count_extremes, run, **options)
+    return report_from_feed(spark, source, "daily_count_extremes_stream", None, run, **options)
 
 
 def finalised_shares_from_feed(

@@ -89,19 +89,46 @@ def prune_versions(spark: SparkSession, written: list[str], keep: int = KEEP_VER
         fs.delete(hpath, True)
 
 
-def batch_path(table: str, batch_id: int) -> str:
-    """Where an appended table holds the rows of micro-batch ``batch_id``."""
-    return f"{table}/batch={batch_id}"
+# So many folders of an appended table are merged into one, and so many merged ones again.
+MERGED_PARTS = 16
 
 
-def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Append a micro-batch's rows to ``table``, unless an earlier attempt at the batch did so.
+class AppendedTable:
+    """A Parquet table to which every micro-batch adds a folder, merged as they add up.
 
-    An attempt that failed halfway may leave some rows that the next one repeats.
+    The number of folders grows with the logarithm of the number of batches. Merged folders stay until
+    the next merge, for readers that have begun with them, and a repeated batch adds its rows again:
+    readers must expect repeated rows. Only folders that this object wrote are merged and removed.
     """
-    path = batch_path(table, batch_id)
-    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
-        df.write.mode("append").parquet(path)
+
+    def __init__(self, path: str, order: str | None = None):
+        self.path, self.order = path, order
+        self._levels: list[list[str]] = [[]]
+        self._merged: list[str] = []
+
+    def _write(self, df: DataFrame, name: str) -> str:
+        path = f"{self.path}/batch={name}-{uuid.uuid4().hex[:8]}"
+        (df.sortWithinPartitions(self.order) if self.order else df).write.parquet(path)
+        return path
+
+    def append(self, df: DataFrame, batch_id: int) -> str:
+        """Add the rows of a micro-batch; return the folder that holds just them until the next call."""
+        self._merge(df.sparkSession)
+        path = self._write(df, str(batch_id))
+        self._levels[0].append(path)
+        return path
+
+    def _merge(self, spark: SparkSession) -> None:
+        for level, parts in enumerate(self._levels):
+            if len(parts) < MERGED_PARTS:
+                return
+            prune_versions(spark, self._merged, keep=0)
+            if level + 1 == len(self._levels):
+                self._levels.append([])
+            # The folders are read by name, so their rows come without a column for it.
+            self._levels[level + 1].append(self._write(spark.read.parquet(*parts), f"merged{level + 1}"))
+            self._merged += parts
+            parts.clear()
 
 
 def latest_version(spark: SparkSession, table: str, below: int | None = None) -> str | None:

@@ -12,7 +12,7 @@ from helpers import duck_rows, spark_rows
 from ridebuckets.plans import expected, reports
 from ridebuckets.sources.tables import trip_csv
 from ridebuckets.sources.trip_csv import csv_trips_for_reports
-from ridebuckets.streaming import csv_folder, feed
+from ridebuckets.streaming import csv_folder, feed, tables
 
 BASE_MTIME = 1_700_000_000
 
@@ -320,3 +320,35 @@ def test_moved_trips_strange_values_and_old_files(spark, tmp_path):
         (dt.date(2025, 1, 7), 1, 1),
         (dt.date(2025, 1, 7), 3, 1),
     ]
+
+
+def test_folders_are_merged_and_results_kept(spark, small_dir, duck_for, tmp_path, monkeypatch):
+    """Many small batches out of order leave few folders, and the reports of one big batch."""
+    monkeypatch.setattr(tables, "MERGED_PARTS", 2)
+    staged = stage_feed(os.path.join(small_dir, "trip_feed.parquet"), str(tmp_path / "stage"), 9)
+    for at, i in enumerate([4, 0, 8, 2, 6, 1, 7, 3, 5]):
+        os.utime(staged[i], (BASE_MTIME + at, BASE_MTIME + at))
+    folder = str(tmp_path / "feed")
+    land(staged, folder)
+    runs = [feed.StreamRun(str(tmp_path / f"o{k}"), str(tmp_path / f"c{k}")) for k in range(2)]
+    trips = feed.feed_dedup(spark, folder, runs[0], max_files_per_trigger=1)
+    shares = feed.daily_shares_from_feed(spark, folder, runs[1], extremes=True, max_files_per_trigger=1)
+    con = duck_for(small_dir)
+    assert spark_rows(trips) == duck_rows(con, expected.FEED_DEDUP)
+    assert spark_rows(shares) == duck_rows(con, expected.DAILY_EXTREMES_FEED)
+    for table in (runs[0].output, os.path.join(runs[1].output, "trips")):
+        assert len([name for name in os.listdir(table) if name.startswith("batch=")]) <= 6
+
+
+def test_repeated_batch_counts_once(spark, small_dir, duck_for, tmp_path):
+    """A batch that Spark repeats after a failure replaces what its first attempt counted."""
+    messages = spark.read.parquet(os.path.join(small_dir, "trip_feed.parquet"))
+    run = feed.StreamRun(str(tmp_path / "out"), str(tmp_path / "ck"))
+    window = (reports.DEFAULT_START, reports.DEFAULT_END)
+    batch = feed.first_message_stream(messages, feed.REPORT_COLUMNS, *window)
+    write = feed.report_refresher(run, None, *window)
+    write(batch, 0)
+    write(batch, 0)
+    write(batch.limit(0), 1)
+    got = tables.read_latest(spark, f"{run.output}/counts")
+    assert spark_rows(got) == duck_rows(duck_for(small_dir), expected.DAILY_COUNT_EXTREMES_FEED)
