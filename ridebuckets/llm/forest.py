@@ -3,8 +3,13 @@
 The vectors are dealt into shards of a bounded number of rows. Each shard keeps, for each tree, its
 vectors' long hash strings as one sorted array; a string's bits say on which side of a random
 hyperplane through the shard's middle a vector lies. A query descends every tree to its longest
-prefix matches, then all trees ascend together, one prefix length at a time, until enough different
-candidates have been met. Those are measured exactly, and the nearest of all shards are kept.
+prefix matches, then all trees ascend together, one prefix length at a time, and measure the new
+candidates exactly. The nearest of all shards are kept.
+
+How far to ascend follows from what was found: the share of hyperplanes that have a neighbour and the
+query on one side gives the chance that some tree meets such a neighbour at this prefix length. The
+ascent ends once that chance, on average over the nearest found, reaches the recall asked for. Vectors
+with close neighbours are thus searched in a small part of a shard, evenly spread ones in a larger.
 
 Shards are formed by a hash of the id and queries come in blocks, so a task holds one shard and one
 block whatever the data are. Equal vectors are indexed once, with their ids beside them, so a vector
@@ -20,6 +25,9 @@ from pyspark.sql import functions as F
 
 RESULT = "query_id long, vec_id long, score double"
 
+#: Length of a tree's hash strings.
+HASH_BITS = 32
+
 
 def usable(vec: Column) -> Column:
     """Whether a vector takes part: not null, not all zero, every component present and finite."""
@@ -28,47 +36,85 @@ def usable(vec: Column) -> Column:
     return finite & F.exists(values, lambda x: x != 0)
 
 
-def hash_strings(bits: np.ndarray, picks: np.ndarray) -> np.ndarray:
-    """One hash string per tree (rows) and vector (columns), packed into an integer, first bit highest."""
-    weights = np.uint64(1) << np.arange(picks.shape[1] - 1, -1, -1, dtype=np.uint64)
-    return np.stack([bits[:, pick] @ weights for pick in picks])
+def hash_strings(sides: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """One hash string per tree (rows) and vector (columns) as an integer, first bit highest.
 
+    ``sides`` holds a row per hyperplane and ``picks`` the 32 hyperplanes of each tree.
+    """
+    packed = np.packbits(sides[picks], axis=1)  # (trees, 4 bytes, vectors)
+    return np.ascontiguousarray(packed.transpose(0, 2, 1)).view(">u4")[:, :, 0].astype(np.uint32)
 
-def candidates(keys: np.ndarray, queries: np.ndarray, length: int, wanted: int) -> np.ndarray:
-    """Which vectors each query meets, as a (queries, vectors) mask with ``wanted`` or more set per row.
 
-    ``keys`` and ``queries`` are (trees, vectors) and (trees, queries) hash strings of ``length`` bits.
-    """
-    order = np.argsort(keys, axis=1, kind="stable")
-    ordered = np.take_along_axis(keys, order, axis=1)
-    met = np.zeros((queries.shape[1], keys.shape[1]), bool)
-    open_ = np.arange(queries.shape[1])
-    for depth in range(length, -1, -1):
-        rest = np.uint64((1 << (length - depth)) - 1)
-        asked = queries[:, open_]
-        low = np.stack([np.searchsorted(o, q & ~rest) for o, q in zip(ordered, asked)])
-        high = np.stack([np.searchsorted(o, q | rest, side="right") for o, q in zip(ordered, asked)])
-        left = []
-        for at in range(len(open_)):
-            mask = met[open_[at]]
-            # Matches of this length hold all longer ones; too few in sum are too few different ones.
-            if (high[:, at] - low[:, at]).sum() >= wanted:
-                for tree, (a, b) in enumerate(zip(low[:, at], high[:, at])):
-                    mask[order[tree, a:b]] = True
-            if mask.sum() < wanted:
-                left.append(open_[at])
-        open_ = np.array(left, dtype=int)
-        if not len(open_):
-            break
-    return met
-
-
-def search_shard(k: int, trees: int, length: int, share: float, least: int):
+class Forest:
+    """The trees over one shard's distinct vectors."""
+
+    def __init__(self, vectors: np.ndarray, trees: int):
+        random = np.random.default_rng(20)
+        self.vectors, self.trees = vectors, trees
+        self.planes = random.standard_normal((2 * trees, vectors.shape[1]))
+        self.picks = np.stack([random.permutation(2 * trees)[:HASH_BITS] for _ in range(trees)])
+        sides = self.planes @ vectors.T
+        self.middle = np.median(sides, axis=1, keepdims=True)
+        sides = sides > self.middle
+        self.sides = np.ascontiguousarray(sides.T)
+        self.order = np.empty((trees, len(vectors)), np.int32)
+        self.keys = np.empty((trees, len(vectors)), np.uint32)
+        for tree in range(trees):
+            keys = hash_strings(sides, self.picks[tree : tree + 1])[0]
+            self.order[tree] = np.argsort(keys)
+            self.keys[tree] = keys[self.order[tree]]
+
+    def search(self, queries: np.ndarray, wanted: int, recall: float) -> list[tuple[np.ndarray, np.ndarray, int]]:
+        """Per query the ``wanted`` nearest vectors found and all that tie with the last, their distances,
+        and how many vectors were measured."""
+        sides = self.planes @ queries.T > self.middle
+        strings = hash_strings(sides, self.picks)
+        met = np.zeros((len(queries), len(self.vectors)), bool)
+        found = [(np.empty(0, int), np.empty(0)) for _ in queries]
+        alike = [np.empty(0)] * len(queries)
+        matches = np.zeros(len(queries), int)
+        order, first = self.order.ravel(), np.arange(self.trees) * len(self.vectors)
+        open_ = np.arange(len(queries))
+        for depth in range(HASH_BITS, -1, -1):
+            rest = np.uint32((1 << (HASH_BITS - depth)) - 1)
+            asked = strings[:, open_]
+            low = np.stack([np.searchsorted(k, q) for k, q in zip(self.keys, asked & ~rest)])
+            high = np.stack([np.searchsorted(k, q, side="right") for k, q in zip(self.keys, asked | rest)])
+            count = high - low
+            more = count.sum(axis=0) > matches[open_]
+            matches[open_] = count.sum(axis=0)
+            left = []
+            for at, query in enumerate(open_):
+                if more[at]:
+                    new = np.zeros(len(self.vectors), bool)
+                    ends = np.cumsum(count[:, at])
+                    places = np.arange(ends[-1]) + np.repeat(low[:, at] + first - ends + count[:, at], count[:, at])
+                    new[order[places]] = True
+                    new = np.flatnonzero(new & ~met[query])
+                    met[query, new] = True
+                    apart = self.vectors[new] - queries[query]
+                    near = np.append(found[query][0], new)
+                    distance = np.append(found[query][1], np.sqrt(np.einsum("ij,ij->i", apart, apart)))
+                    if len(near) > wanted:
+                        keep = distance <= np.partition(distance, wanted - 1)[wanted - 1]
+                        near, distance = near[keep], distance[keep]
+                    found[query] = near, distance
+                    # The nearest may be the query itself, which tells nothing about the others.
+                    alike[query] = np.sort((self.sides[near] == sides[:, query]).mean(axis=1))[: wanted - 1]
+                if len(found[query][0]) < wanted or np.mean(1 - (1 - alike[query] ** depth) ** self.trees) < recall:
+                    left.append(query)
+            open_ = np.array(left, dtype=int)
+            if not len(open_):
+                break
+        return [(*pair, int(n)) for pair, n in zip(found, met.sum(axis=1))]
+
+
+def search_shard(k: int, trees: int, recall: float):
     """The function that searches one shard for one block of queries."""
 
     def one_row_per_id(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         ids = frame["vec_id"].to_numpy()
-        vectors = np.array(frame["vec"].tolist(), dtype=np.float64)
+        vectors = np.stack(frame["vec"].to_numpy()).astype(np.float64)
         order = np.lexsort((*vectors.T[::-1], ids))
         ids, vectors = ids[order], vectors[order]
         first = np.append(True, ids[1:] != ids[:-1])
@@ -84,23 +130,9 @@ def search_shard(k: int, trees: int, length: int, share: float, least: int):
         by_owner = np.argsort(owner.ravel(), kind="stable")  # ids ascend within each distinct vector
         starts = np.searchsorted(owner.ravel()[by_owner], np.arange(len(distinct) + 1))
 
-        random = np.random.default_rng(20)
-        planes = random.standard_normal((distinct.shape[1], 2 * trees))
-        picks = np.stack([random.permutation(2 * trees)[:length] for _ in range(trees)])
-        sides = distinct @ planes
-        middle = np.median(sides, axis=0)
-        keys = hash_strings(sides > middle, picks)
-        wanted = min(len(distinct), max(least, int(np.ceil(share * len(distinct)))))
-        met = candidates(keys, hash_strings(queries @ planes > middle, picks), length, wanted)
-
         found = []
-        for query_id, query, mask in zip(query_ids, queries, met):
-            near = np.flatnonzero(mask)
-            distance = np.sqrt(((distinct[near] - query) ** 2).sum(axis=1))
-            # The k + 1 nearest and all that tie with the last of them; one may be the query itself.
-            if len(near) > k + 1:
-                keep = distance <= np.partition(distance, k)[k]
-                near, distance = near[keep], distance[keep]
+        # One more than asked for, since the query itself may be among them.
+        for query_id, (near, distance, _) in zip(query_ids, Forest(distinct, trees).search(queries, k + 1, recall)):
             rows = [by_owner[starts[n] : starts[n + 1]][: k + 1] for n in near]
             found_ids = ids[np.concatenate(rows)]
             score = np.repeat(distance, [len(r) for r in rows])
@@ -121,18 +153,16 @@ def nearest_neighbours(
     vec_col: str = "embedding",
     k: int = 10,
     trees: int = 256,
-    hash_bits: int = 32,
-    candidate_share: float = 0.35,
-    least_candidates: int = 1000,
-    shard_rows: int = 4096,
-    block_rows: int = 1024,
+    recall: float = 0.93,
+    shard_rows: int = 32768,
+    block_rows: int = 256,
 ) -> DataFrame:
     """The ``k`` nearest found for every query row, by Euclidean distance: query_id, rank, vec_id, score.
 
     ``is_query`` marks the query rows; all rows but the query's own are candidates. Ties go to the
-    smaller id. In each shard a query measures at least ``candidate_share`` of the vectors and at
-    least ``least_candidates``. How large a share good recall needs depends on the vectors: clustered
-    ones need little, evenly spread ones about a third.
+    smaller id. ``recall`` is the share of true neighbours that a search aims to find (see the module's
+    text); more ``trees`` reach it with fewer vectors measured, for a larger index. A shard's index takes
+    about 10 bytes a row and tree.
 
     Rows whose id is null or whose vector is null, zero, or holds null or non-finite components take
     no part. Of several rows with one id, the one with the smallest vector counts. Vectors are
@@ -152,7 +182,7 @@ def nearest_neighbours(
     found = (
         index.unionByName(queries)
         .groupBy("shard", "block", F.size("vec").alias("length"))
-        .applyInPandas(search_shard(k, trees, hash_bits, candidate_share, least_candidates), RESULT)
+        .applyInPandas(search_shard(k, trees, recall), RESULT)
     )
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
