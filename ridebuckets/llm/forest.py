@@ -18,6 +18,8 @@ that a third of all rows share fills neither a bucket nor a candidate list.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -130,9 +132,10 @@ def search_shard(k: int, trees: int, recall: float):
         by_owner = np.argsort(owner.ravel(), kind="stable")  # ids ascend within each distinct vector
         starts = np.searchsorted(owner.ravel()[by_owner], np.arange(len(distinct) + 1))
 
-        found = []
-        # One more than asked for, since the query itself may be among them.
-        for query_id, (near, distance, _) in zip(query_ids, Forest(distinct, trees).search(queries, k + 1, recall)):
+        forest, found = Forest(distinct, trees), []
+        # One more than asked for, since the query itself may be among them. A search keeps a mark per query and vector.
+        parts = (forest.search(queries[at : at + 256], k + 1, recall) for at in range(0, len(queries), 256))
+        for query_id, (near, distance, _) in zip(query_ids, chain.from_iterable(parts)):
             rows = [by_owner[starts[n] : starts[n + 1]][: k + 1] for n in near]
             found_ids = ids[np.concatenate(rows)]
             score = np.repeat(distance, [len(r) for r in rows])
@@ -155,14 +158,15 @@ def nearest_neighbours(
     trees: int = 256,
     recall: float = 0.93,
     shard_rows: int = 32768,
-    block_rows: int = 256,
+    block_rows: int = 8192,
 ) -> DataFrame:
     """The ``k`` nearest found for every query row, by Euclidean distance: query_id, rank, vec_id, score.
 
     ``is_query`` marks the query rows; all rows but the query's own are candidates. Ties go to the
     smaller id. ``recall`` is the share of true neighbours that a search aims to find (see the module's
     text); more ``trees`` reach it with fewer vectors measured, for a larger index. A shard's index takes
-    about 10 bytes a row and tree.
+    about 10 bytes a row and tree. The index rows are sent once for every ``block_rows`` queries, and the
+    queries once for every ``shard_rows`` vectors.
 
     Rows whose id is null or whose vector is null, zero, or holds null or non-finite components take
     no part. Of several rows with one id, the one with the smallest vector counts. Vectors are
