@@ -185,6 +185,8 @@ def nearest_neighbours(
     queries = rows.where("is_query").select("vec_id", "vec", "is_query", every(shards).alias("shard"), block.alias("block"))
     found = (
         index.unionByName(queries)
+        # A group is small in bytes but takes long, so groups get partitions of their own.
+        .repartition(min(4 * shards * blocks, 10_000), "shard", "block")
         .groupBy("shard", "block", F.size("vec").alias("length"))
         .applyInPandas(search_shard(k, trees, recall), RESULT)
     )
