@@ -162,7 +162,8 @@ def report_refresher(run: StreamRun, spec: ProfileSpec | None, start, end):
     written: dict[str, list[str]] = {"counts": [], "table": []}
 
     def replace(name: str, rows: DataFrame, batch_id: int) -> str:
-        written[name].append(write_version(rows.coalesce(1), f"{run.output}/{name}", batch_id))
+        # One file, by a shuffle of the finished rows: coalesce would have one task aggregate every partition.
+        written[name].append(write_version(rows.repartition(1), f"{run.output}/{name}", batch_id))
         prune_versions(rows.sparkSession, written[name])
         return written[name][-1]
 

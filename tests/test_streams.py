@@ -352,3 +352,26 @@ def test_repeated_batch_counts_once(spark, small_dir, duck_for, tmp_path):
     write(batch.limit(0), 1)
     got = tables.read_latest(spark, f"{run.output}/counts")
     assert spark_rows(got) == duck_rows(duck_for(small_dir), expected.DAILY_COUNT_EXTREMES_FEED)
+
+
+@pytest.mark.parametrize("spec", [None])
+def test_report_tables_are_not_aggregated_by_the_writing_task(spark, small_dir, tmp_path, monkeypatch, spec):
+    """A table's one file is written from finished rows, so no task holds the aggregates of all partitions."""
+    writing = []
+
+    def write_version(rows, table, batch_id):
+        # What the writing task runs itself stands above the first exchange.
+        writing.append(rows._jdf.queryExecution().executedPlan().toString().split("Exchange")[0])
+        return tables.write_version(rows, table, batch_id)
+
+    monkeypatch.setattr(feed, "write_version", write_version)
+    folder = str(tmp_path / "feed")
+    land(stage_feed(os.path.join(small_dir, "trip_feed.parquet"), str(tmp_path / "stage"), 2), folder)
+    run = feed.StreamRun(str(tmp_path / "out"), str(tmp_path / "ck"))
+    feed.report_from_feed(spark, folder, "report", spec, run, max_files_per_trigger=1)
+    assert len(writing) == (4 if spec else 2)
+    assert not [plan for plan in writing if "Aggregate" in plan]
+    for name in os.listdir(run.output):
+        if name != "trips":
+            latest = tables.latest_version(spark, os.path.join(run.output, name))
+            assert len([file for file in os.listdir(latest) if file.endswith(".parquet")]) == 1
