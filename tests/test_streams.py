@@ -354,7 +354,7 @@ def test_repeated_batch_counts_once(spark, small_dir, duck_for, tmp_path):
     assert spark_rows(got) == duck_rows(duck_for(small_dir), expected.DAILY_COUNT_EXTREMES_FEED)
 
 
-@pytest.mark.parametrize("spec", [None, reports.SHARE_EXTREMES], ids=["counts", "extremes"])
+@pytest.mark.parametrize("spec", [None, reports.SHARE_EXTREMES, reports.SHARE], ids=["counts", "extremes", "shares"])
 def test_report_tables_are_not_aggregated_by_the_writing_task(spark, small_dir, tmp_path, monkeypatch, spec):
     """A table's one file is written from finished rows, so no task holds the aggregates of all partitions."""
     writing = []
